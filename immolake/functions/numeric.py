@@ -1,12 +1,13 @@
 """Arithmetic that gives null, never an error, on odd values."""
 
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from immolake.functions.columns import ColumnOrName, as_column, first_label
+from immolake.functions.columns import ColumnOrName, as_column, first_label, is_true
 
 
 def finite_or_null(number: ColumnOrName) -> Column:
@@ -33,7 +34,11 @@ def to_decimal(number: ColumnOrName, decimal_type: str) -> Column:
 
 def overflows(number: ColumnOrName, decimal_type: str) -> Column:
     """Whether a finite number is too large for the decimal type once rounded."""
-    return finite_or_null(number).isNotNull() & to_decimal(number, decimal_type).isNull()
+    precision, scale = map(int, re.findall(r"\d+", decimal_type))
+    size = F.abs(number)
+    # The cast is slow, so it only decides for numbers that are near the limit or beyond it.
+    suspect = (size > 10.0 ** (precision - scale) / 2) & (size < math.inf)
+    return is_true(suspect & to_decimal(number, decimal_type).isNull())
 
 
 def unit_price(price: ColumnOrName, area: ColumnOrName) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from immolake.functions.columns import ColumnOrName
+from immolake.functions.columns import ColumnOrName, as_column
 from immolake.functions.numeric import finite_or_null
 from immolake.functions.text import trim
 
@@ -15,9 +15,16 @@ _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 
-def _whole_match(text: ColumnOrName, pattern: str) -> Column:
-    """The pattern's first group if it matches all of the trimmed text, else empty text."""
-    return F.regexp_extract(text, rf"(?U)\A\s*+{pattern}\s*+\z", 1)
+def _well_formed(text: ColumnOrName, pattern: str, ignored_suffix: str = "") -> Column:
+    """The trimmed text if all of it matches the pattern, else null.
+
+    A cast that fails throws inside the JVM and costs as much as a hundred that succeed, so only
+    well-formed text may reach one. Text without padding, which is nearly all, is not copied.
+    """
+    text = as_column(text)
+    padded = rf"(?U)\A\s*+({pattern}){ignored_suffix}\s*+\z"
+    exact = F.when(text.rlike(rf"\A{pattern}\z"), text)
+    return exact.when(text.rlike(padded), F.regexp_extract(text, padded, 1))
 
 
 def parse_number(text: ColumnOrName) -> Column:
@@ -25,16 +32,16 @@ def parse_number(text: ColumnOrName) -> Column:
 
     A bare cast would also accept ``12d``, ``0x1p3``, ``NaN`` and ``Infinity``.
     """
-    return finite_or_null(_whole_match(text, f"({_NUMBER})").try_cast("double"))
+    return finite_or_null(_well_formed(text, _NUMBER).cast("double"))
 
 
 def parse_integer(text: ColumnOrName) -> Column:
     """An optional sign and digits, within 64 bits."""
-    return _whole_match(text, f"({_INTEGER})").try_cast("bigint")
+    return _well_formed(text, _INTEGER).try_cast("bigint")
 
 
 def parse_date(text: ColumnOrName, other_formats: Sequence[str] = ()) -> Column:
     """The day of ``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss``, or else of one of ``other_formats``."""
-    iso = _whole_match(text, f"({_DATE})(?: {_TIME})?+").try_cast("date")
+    iso = _well_formed(text, _DATE, f"(?: {_TIME})?+").try_cast("date")
     others = [F.try_to_date(trim(text), pattern) for pattern in other_formats]
     return F.coalesce(iso, *others) if others else iso

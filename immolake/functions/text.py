@@ -1,8 +1,6 @@
 """Unicode-aware text clean-up."""
 
-import unicodedata
 from collections.abc import Mapping, Sequence
-from functools import cache
 from itertools import chain
 
 from pyspark.sql import Column
@@ -12,17 +10,17 @@ from immolake.functions.columns import ColumnOrName, as_column, first_label
 
 # The characters with the Unicode White_Space property.
 WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
+    "\t\n\v\f\r \x85\xa0            "
+    "    　"
 )
 
-# No character beyond this one has a canonical decomposition.
-_LAST_COMPOSED = 0x2FA1D
-
 
 def trim(text: ColumnOrName) -> Column:
     """Remove Unicode white space, tabs and no-break spaces included, at both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text, blanks = as_column(text), F.lit(WHITE_SPACE)
+    # Trimming by a set of characters is slow, and most values have nothing to lose.
+    padded = blanks.contains(text.substr(1, 1)) | blanks.contains(text.substr(-1, 1))
+    return F.when(padded, F.btrim(text, blanks)).otherwise(text)
 
 
 def normalize_text(text: ColumnOrName) -> Column:
@@ -33,45 +31,12 @@ def normalize_text(text: ColumnOrName) -> Column:
 def strip_accents(text: ColumnOrName) -> Column:
     """Decompose canonically (NFD) and drop the non-spacing marks.
 
-    Spark has no normalization function, so letters are mapped by tables taken from Python's
-    Unicode data. Only the rare text in which one letter becomes several is taken apart.
+    Spark has no normalization function, so this calls the ICU library that Spark 4 ships with.
     """
-    single, multiple = _base_letters()
-    unmarked = F.regexp_replace(text, r"\p{Mn}+", "")
-    table = F.str_to_map(F.lit(",".join(f"{letter}:{parts}" for letter, parts in multiple.items())))
-    letters = F.transform(
-        F.split(unmarked, ""),
-        lambda letter: F.coalesce(_hangul_letters(letter), table[letter], letter),
-    )
-    expands = as_column(text).rlike(f"[\uac00-\ud7a3{min(multiple)}-{max(multiple)}]")
-    expanded = F.when(expands, F.array_join(letters, "")).otherwise(unmarked)
-    return F.translate(expanded, "".join(single), "".join(single.values()))
-
-
-@cache
-def _base_letters() -> tuple[dict[str, str], dict[str, str]]:
-    """What is left of each composed letter without its marks: one letter, or several."""
-    single, multiple = {}, {}
-    for letter in filter(unicodedata.decomposition, map(chr, range(_LAST_COMPOSED + 1))):
-        parts = unicodedata.normalize("NFD", letter)
-        base = "".join(part for part in parts if unicodedata.category(part) != "Mn")
-        if base and base != letter:
-            (single if len(base) == 1 else multiple)[letter] = base
-    return single, multiple
-
-
-def _hangul_letters(syllable: Column) -> Column:
-    """The two or three letters of a Hangul syllable, which Unicode defines by arithmetic."""
-
-    def pick(first: int, count: int, index: Column) -> Column:
-        alphabet = "".join(map(chr, range(first, first + count)))
-        return F.get(F.split(F.lit(alphabet), ""), index.cast("int"))
-
-    index = F.ascii(syllable) - 0xAC00
-    lead = pick(0x1100, 19, index / 588)
-    vowel = pick(0x1161, 21, index % 588 / 28)
-    tail = pick(0x11A8, 27, index % 28 - 1)
-    return F.when(index.between(0, 11171), F.concat_ws("", lead, vowel, tail))
+    text = as_column(text)
+    normalizer, compatibility = F.lit("com.ibm.icu.text.Normalizer"), F.lit(False)
+    decomposed = F.java_method(normalizer, F.lit("decompose"), text, compatibility)
+    return F.when(text.isNotNull(), F.regexp_replace(decomposed, r"\p{Mn}+", ""))
 
 
 def map_aliases(text: ColumnOrName, aliases: Mapping[str, str]) -> Column:
@@ -98,4 +63,7 @@ def first_keyword(text: ColumnOrName, keywords: Sequence[str]) -> Column:
 
 def fingerprint(*texts: ColumnOrName) -> Column:
     """A 32-byte SHA-256 digest of text columns that tells null from empty text."""
-    return F.unhex(F.sha2(F.to_json(F.array(*texts)), 256))
+    # Neither byte can occur in UTF-8, so different rows never join into the same text.
+    separator, null_marker = F.expr("string(X'FE')"), F.expr("string(X'FF')")
+    joined = F.call_function("array_join", F.array(*texts), separator, null_marker)
+    return F.unhex(F.sha2(joined, 256))

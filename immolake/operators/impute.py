@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from immolake.operators.joins import lookup
 from immolake.operators.quantiles import exact_quantiles
-from immolake.sources.scratch import materialize
+from immolake.sources.sizing import sized
 
 
 def group_modes(
@@ -31,7 +31,7 @@ def group_medians(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
 
 
 def fill_from_groups(df: DataFrame, statistics: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Fill nulls from the same-named columns of a stored table that has one row per group."""
+    """Fill nulls from the same-named columns of a table that has one row per group."""
     if not by:
         only_row = statistics.first().asDict()
         return df.withColumns({name: F.coalesce(name, F.lit(x)) for name, x in only_row.items()})
@@ -45,9 +45,9 @@ def impute_mode(
     df: DataFrame, column: str, by: Sequence[str] = (), default: object = None
 ) -> DataFrame:
     """Fill nulls with the mode of their group, or of the whole column without ``by``."""
-    return fill_from_groups(df, materialize(group_modes(df, column, by, default)), by)
+    return fill_from_groups(df, sized(group_modes(df, column, by, default)), by)
 
 
 def impute_median(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Fill nulls with the median of their group, or of the whole column without ``by``."""
-    return fill_from_groups(df, materialize(group_medians(df, columns, by)), by)
+    return fill_from_groups(df, sized(group_medians(df, columns, by)), by)

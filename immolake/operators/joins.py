@@ -6,18 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from immolake.functions.columns import quoted
-from immolake.sources.files import stored_bytes
-
-# Compressed bytes on storage; the table takes several times as much in memory.
-BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
+from immolake.sources.sizing import is_small
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if it is small enough.
+    """Mark a table for broadcast if the files behind it are small enough.
 
     A larger one is joined by shuffle, where adaptive execution splits skewed partitions.
     """
-    return F.broadcast(table) if stored_bytes(table) <= BROADCAST_LIMIT_BYTES else table
+    return F.broadcast(table) if is_small(table) else table
 
 
 def join_null_safe(
@@ -33,7 +30,7 @@ def join_null_safe(
 def lookup(
     df: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", null_safe: bool = False
 ) -> DataFrame:
-    """Add the columns of a stored table that has one row per key."""
+    """Add the columns of a table that has one row per key, by broadcast if it is small."""
     table = broadcast_if_small(table)
     return join_null_safe(df, table, on, how) if null_safe else df.join(table, list(on), how)
 

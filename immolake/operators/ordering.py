@@ -4,20 +4,24 @@ import json
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from immolake.functions.columns import ColumnOrName, quoted
+from immolake.operators.joins import lookup
 from immolake.sources.scratch import materialize
+from immolake.sources.sizing import is_small, sized
 
-# A block holds at most 2**16 rows and a region at most 2**24 blocks, which leaves at most 2**24
-# regions for 64-bit ids. No window sees more than that, however the ids are spread.
-_BLOCK_BITS = 16
-_REGION_BITS = 24
+# A block holds at most 2**12 neighbouring ids, and the block above it as many blocks.
+_BLOCK_BITS = 12
+_ID_BITS = 64
 
 # monotonically_increasing_id puts the partition number above this many bits of row number.
 _ROW_BITS = 33
 
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 
 def fill_forward(
     df: DataFrame, columns: Sequence[str], order: str, backfill: bool = False
@@ -25,17 +29,17 @@ def fill_forward(
     """Replace each null by the nearest earlier value, by the unique integer column ``order``.
 
     With ``backfill``, nulls before the first value take that value. Rows are filled within blocks
-    of neighbouring ids, and each block inherits a value from small summaries of those before it.
+    of neighbouring ids, and each block inherits a value from summaries of those before it.
     """
-    names = [quoted(name) for name in columns]
-    rows = df.withColumn("_block", F.expr(f"shiftright(bigint({quoted(order)}), {_BLOCK_BITS})"))
-    blocks = rows.groupBy("_block").agg(*_end_values(names, names, quoted(order)))
-    inherited = _inherited_values(blocks, len(columns), backfill)
+    names, order = [quoted(name) for name in columns], quoted(order)
+    rows = df.withColumn("_block", F.expr(f"shiftright(bigint({order}), {_BLOCK_BITS})"))
+    blocks = rows.groupBy("_block").agg(*_end_values(names, names, order))
+    inherited = _inherited_values(blocks, len(columns), backfill, _ID_BITS - _BLOCK_BITS)
 
-    window = f"PARTITION BY _block ORDER BY {quoted(order)} ROWS UNBOUNDED PRECEDING"
+    window = f"PARTITION BY _block ORDER BY {order} ROWS UNBOUNDED PRECEDING"
     within = {name: F.expr(f"last({quoted(name)}, true) OVER ({window})") for name in columns}
     filled = {name: F.coalesce(name, f"_inherited_{i}") for i, name in enumerate(columns)}
-    joined = rows.withColumns(within).join(inherited, "_block", "left")
+    joined = lookup(rows.withColumns(within), inherited, ["_block"])
     return joined.withColumns(filled).drop(*inherited.columns)
 
 
@@ -48,26 +52,30 @@ def _end_values(firsts: Sequence[str], lasts: Sequence[str], order: str) -> list
     ]
 
 
-def _inherited_values(blocks: DataFrame, width: int, backfill: bool) -> DataFrame:
-    """For each block, the value of each column that is in force where the block starts."""
-    firsts = [f"_first_{i}" for i in range(width)]
-    lasts = [f"_last_{i}" for i in range(width)]
-    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    everything = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-
-    from_regions, from_blocks = [], []
-    for i, (first, last) in enumerate(zip(firsts, lasts, strict=True)):
-        value = f"last({last}, true) OVER (ORDER BY _region {earlier})"
-        if backfill:
-            value = f"coalesce({value}, first({first}, true) OVER (ORDER BY _region {everything}))"
-        from_regions.append(f"{value} AS _carried_{i}")
-        nearest = f"last({last}, true) OVER (PARTITION BY _region ORDER BY _block {earlier})"
-        from_blocks.append(f"coalesce({nearest}, _carried_{i}) AS _inherited_{i}")
+def _inherited_values(blocks: DataFrame, width: int, backfill: bool, bits: int) -> DataFrame:
+    """For each block, the value of each column that is in force where the block starts.
 
-    blocks = blocks.withColumn("_region", F.shiftright("_block", _REGION_BITS))
-    regions = blocks.groupBy("_region").agg(*_end_values(firsts, lasts, "_block"))
-    carried = regions.selectExpr("_region", *from_regions)
-    return blocks.join(carried, "_region", "left").selectExpr("_block", *from_blocks)
+    Block numbers have ``bits`` bits. If there are too many blocks for one window, they are put
+    into larger blocks and inherit from those in turn.
+    """
+    blocks = sized(blocks)
+    firsts, lasts = ([f"_{end}_{i}" for i in range(width)] for end in ("first", "last"))
+    if bits <= _BLOCK_BITS or is_small(blocks):
+        window = "ORDER BY _block"
+        outside = [f"first({x}, true) OVER ({window} {_ALL})" if backfill else "NULL" for x in firsts]
+    else:
+        window = "PARTITION BY _parent ORDER BY _block"
+        blocks = blocks.withColumn("_parent", F.shiftright("_block", _BLOCK_BITS))
+        parents = blocks.groupBy("_parent").agg(*_end_values(firsts, lasts, "_block"))
+        parents = parents.withColumnRenamed("_parent", "_block")
+        above = _inherited_values(parents, width, backfill, bits - _BLOCK_BITS)
+        outside = [f"_outside_{i}" for i in range(width)]
+        blocks = blocks.join(above.toDF("_parent", *outside), "_parent")
+    inherited = [
+        f"coalesce(last({lasts[i]}, true) OVER ({window} {_EARLIER}), {outside[i]}) AS _inherited_{i}"
+        for i in range(width)
+    ]
+    return blocks.selectExpr("_block", *inherited)
 
 
 def number_rows(
@@ -80,7 +88,7 @@ def number_rows(
     """
     placed = materialize(df.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     place = F.expr(f"({quoted(name)} & {2**_ROW_BITS - 1}) + {start}")
-    if len(placed.inputFiles()) <= 1:
+    if is_small(placed) and len(placed.inputFiles()) <= 1:
         return placed.withColumn(name, place)
 
     partition = F.shiftright(name, _ROW_BITS).cast("int")
@@ -88,3 +96,12 @@ def number_rows(
     offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes))), initial=0)
     table = F.from_json(F.lit(json.dumps(list(offsets))), "array<bigint>")
     return placed.withColumn(name, F.get(table, partition) + place)
+
+
+def rank_descending(df: DataFrame, column: str, name: str) -> DataFrame:
+    """Add the dense rank of ``column`` in the whole table: the highest is 1 and null is last."""
+    order = F.desc_nulls_last(column)
+    if is_small(df):
+        return df.withColumn(name, F.dense_rank().over(Window.orderBy(order)))
+    ranks = number_rows(df.select(column).distinct(), [order], name)
+    return lookup(df, ranks.withColumn(name, F.col(name).cast("int")), [column], null_safe=True)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from immolake.functions.columns import ColumnOrName, as_column, is_true
 from immolake.operators.joins import lookup
 from immolake.operators.quantiles import Quantiles, collect_quantiles, exact_quantiles
-from immolake.sources.scratch import materialize
+from immolake.sources.sizing import sized
 
 QUARTILES = {"q1": 0.25, "q3": 0.75}
 
@@ -55,7 +55,7 @@ def flag_group_outliers(
     """Add ``<column>_outlier`` by the quartiles of the row's group; false if a key is null."""
     quartiles = exact_quantiles(df, column, {"_q1": 0.25, "_q3": 0.75}, by).drop("value_count")
     flag = Fences.around("_q1", "_q3", multiplier).exclude(column)
-    joined = lookup(df, materialize(quartiles), by)
+    joined = lookup(df, sized(quartiles), by)
     return joined.select(*df.columns, flag.alias(f"{column}_outlier"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from immolake.functions.columns import first_label, quoted
 from immolake.functions.parsing import parse_integer, parse_number
-from immolake.functions.text import trim
+from immolake.functions.text import fingerprint, trim
 from immolake.operators.quantiles import exact_quantiles
 from immolake.sources.scratch import materialize
 
@@ -154,9 +154,9 @@ def flag_counts(df: DataFrame, flags: Sequence[str], by: Sequence[str] = ()) ->
 def repeated_keys(df: DataFrame, key: str, columns: Sequence[str], order: str) -> DataFrame:
     """The keys that come more than once, telling exact copies from conflicting versions.
 
-    A version is a distinct combination of ``columns``, which include the key.
+    A version is a distinct combination of the text ``columns``; only its digest is shuffled.
     """
-    versions = df.groupBy(*columns).agg(
+    versions = df.groupBy(key, fingerprint(*columns)).agg(
         F.count("*").alias("_copies"), F.min(order).alias("_first"), F.max(order).alias("_last")
     )
     return (

@@ -1,26 +1,23 @@
 """Exact quantiles by distributed selection.
 
-Spark's ``percentile`` gathers all distinct values of a group in one task's memory. Here equal
-values are first counted together, a histogram then shows which narrow buckets hold the wanted
-ranks, and only the values in those buckets are sorted.
+Spark's ``percentile`` gathers all distinct values of a group in one task's memory. Here a
+histogram first shows which narrow buckets hold the wanted ranks, and a second scan keeps only the
+values in those buckets. So the rows themselves are never shuffled, and no task sorts a large group.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from immolake.functions.columns import ColumnOrName, as_column, quoted
-from immolake.operators.joins import join_null_safe
-from immolake.sources.files import stored_bytes
+from immolake.operators.joins import lookup
+from immolake.sources.scratch import materialize
+from immolake.sources.sizing import is_small
 
-# Buckets per doubling of the value. A coarse bucket splits into 2**20 fine ones, and a fine one
-# holds about as many distinct doubles, so every sort is bounded whatever the distribution.
-COARSE = 2**12
-FINE = 2**32
-
-# Input up to this size cannot overfill a coarse bucket, so it needs no second histogram.
-_ONE_HISTOGRAM_BYTES = 256 * 1024 * 1024
+# Buckets per doubling of the value, in each successive histogram. The first has buckets 1% wide,
+# and a bucket of the last holds about a million distinct doubles, whatever the distribution.
+_RESOLUTIONS = (2**6, 2**19, 2**32)
 
 Quantiles = dict[float, float | None]
 
@@ -31,7 +28,6 @@ def exact_quantiles(
     probabilities: Mapping[str, float],
     by: Sequence[str] = (),
     weight: str | None = None,
-    resolutions: Sequence[int] | None = None,
 ) -> DataFrame:
     """Linearly interpolated quantiles of the finite numbers in ``value``, skipping nulls.
 
@@ -39,27 +35,27 @@ def exact_quantiles(
     named probability. Null is a group like any other. ``weight`` names a column that tells how
     many rows each row stands for.
     """
-    if resolutions is None:
-        resolutions = (COARSE,) if stored_bytes(df) <= _ONE_HISTOGRAM_BYTES else (COARSE, FINE)
-    copies = f"sum(if(_value IS NULL, 0, {quoted(weight) if weight else 1})) AS _copies"
-    values = (
-        df.withColumn("_value", as_column(value).cast("double"))
-        .groupBy(*by, "_value")
-        .agg(F.expr(copies))
-        .filter("_copies > 0")
-    )
-
+    # A cell is a group, or one bucket of it. Each value carries the number of the group's values
+    # below its cell, and the group's total once that is known.
     cell = list(by)
-    for depth, resolution in enumerate(resolutions):
+    values = df.withColumn("_value", as_column(value).cast("double")).selectExpr(
+        *map(quoted, by),
+        "_value",
+        f"if(_value IS NULL, 0L, {quoted(weight) if weight else 1}) AS _copies",
+        "0L AS _below",
+        "bigint(NULL) AS _total",
+    )
+    for depth, resolution in enumerate(_RESOLUTIONS):
+        if is_small(values):
+            break
         bucket = f"_bucket_{depth}"
         values = values.withColumn(bucket, _bucket_of_value(resolution))
-        wanted = _wanted_buckets(values, cell, bucket, probabilities.values(), nested=depth > 0)
+        values = _near_quantiles(values, cell, bucket, probabilities.values())
         cell.append(bucket)
-        values = join_null_safe(values.drop("_below", "_total"), wanted, cell)
 
-    ranked = values.withColumn("_through", F.expr(f"_below + {_running_copies(cell, '_value')}"))
     quantiles = [_interpolate(p).alias(name) for name, p in probabilities.items()]
-    return ranked.groupBy(*by).agg(F.expr("coalesce(max(_total), 0) AS value_count"), *quantiles)
+    groups = _histogram(values, cell, "_value").groupBy(*by)
+    return groups.agg(F.expr("coalesce(max(_total), 0) AS value_count"), *quantiles)
 
 
 def _bucket_of_value(resolution: int) -> Column:
@@ -68,12 +64,40 @@ def _bucket_of_value(resolution: int) -> Column:
     return F.expr(f"if(_value = 0, 0, bigint(signum(_value)) * {magnitude})")
 
 
-def _partition_by(cell: Sequence[str]) -> str:
-    return f"PARTITION BY {', '.join(map(quoted, cell))}" if cell else ""
+def _counted(values: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+    groups = values.groupBy(*keys, "_below", "_total")
+    return groups.agg(F.expr("sum(_copies) AS _copies"), *figures).filter("_copies > 0")
+
 
+def _histogram(values: DataFrame, cell: Sequence[str], bar: str, *figures: Column) -> DataFrame:
+    """For each ``bar`` of each cell: its ``_copies``, the values ``_below`` it and ``_total``."""
+    whole_cell = f"PARTITION BY {', '.join(map(quoted, cell))}" if cell else ""
+    so_far = f"{whole_cell} ORDER BY {bar} ROWS UNBOUNDED PRECEDING"
+    return _counted(values, [*cell, bar], *figures).withColumns(
+        {
+            "_below": F.expr(f"_below + sum(_copies) OVER ({so_far}) - _copies"),
+            "_total": F.expr(f"coalesce(_total, sum(_copies) OVER ({whole_cell}))"),
+        }
+    )
 
-def _running_copies(cell: Sequence[str], order: str) -> str:
-    return f"sum(_copies) OVER ({_partition_by(cell)} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
+
+def _near_quantiles(
+    values: DataFrame, cell: Sequence[str], bucket: str, probabilities: Iterable[float]
+) -> DataFrame:
+    """The stored, distinct values of the buckets that hold a neighbour of some quantile."""
+    holds_a_neighbour = " OR ".join(
+        f"(ceil({position}) >= _below AND floor({position}) < _below + _copies)"
+        for position in map(_position, probabilities)
+    )
+    extremes = F.expr("min(_value) AS _lowest"), F.expr("max(_value) AS _highest")
+    wanted = materialize(_histogram(values, cell, bucket, *extremes).filter(holds_a_neighbour))
+    if wanted.filter("_lowest < _highest").isEmpty():
+        return wanted.withColumnRenamed("_lowest", "_value").drop("_highest")
+
+    keys = [*cell, bucket]
+    places = wanted.select(*keys, "_below", "_total")
+    near = lookup(values.drop("_below", "_total"), places, keys, "inner", null_safe=True)
+    return materialize(_counted(near, [*keys, "_value"]))
 
 
 def _position(probability: float) -> str:
@@ -83,32 +107,10 @@ def _position(probability: float) -> str:
     return f"({float(probability)!r}D * (_total - 1))"
 
 
-def _wanted_buckets(
-    values: DataFrame, cell: Sequence[str], bucket: str, probabilities, nested: bool
-) -> DataFrame:
-    """The buckets next to a quantile, with the group's size and the number of values below."""
-    below = f"{_running_copies(cell, bucket)} - _copies"
-    total = f"sum(_copies) OVER ({_partition_by(cell)})"
-    inherited = []
-    if nested:
-        below, total, inherited = f"_below + {below}", "_total", ["_below", "_total"]
-    holds_a_quantile = " OR ".join(
-        f"(ceil({position}) >= _below AND floor({position}) < _below + _copies)"
-        for position in map(_position, probabilities)
-    )
-    return (
-        values.groupBy(*cell, bucket, *inherited)
-        .agg(F.expr("sum(_copies) AS _copies"))
-        .withColumns({"_below": F.expr(below), "_total": F.expr(total)})
-        .filter(holds_a_quantile)
-        .drop("_copies")
-    )
-
-
 def _interpolate(probability: float) -> Column:
     position = _position(probability)
-    low = f"min(_value) FILTER (WHERE _through > floor({position}))"
-    high = f"min(_value) FILTER (WHERE _through > ceil({position}))"
+    low = f"max(_value) FILTER (WHERE _below <= floor({position}))"
+    high = f"max(_value) FILTER (WHERE _below <= ceil({position}))"
     fraction = f"max({position} - floor({position}))"
     # Halving is exact, and keeps the distance between two huge values finite.
     return F.expr(f"2 * ({low} / 2 + ({high} / 2 - {low} / 2) * {fraction})")
@@ -125,7 +127,8 @@ def collect_quantiles(
     numbers = F.array(*(as_column(value).cast("double") for value in series.values()))
     long = df.select(F.posexplode(numbers).alias("series", "number"))
     named = {f"q{index}": p for index, p in enumerate(probabilities)}
-    found = {row.series: row for row in exact_quantiles(long, "number", named, ["series"]).collect()}
+    rows = exact_quantiles(long, "number", named, ["series"]).collect()
+    found = {row.series: row for row in rows}
     return {
         name: {p: found[index][column] if index in found else None for column, p in named.items()}
         for index, name in enumerate(series)

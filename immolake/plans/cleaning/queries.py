@@ -9,7 +9,7 @@ from immolake.functions.text import normalize_text
 from immolake.operators.dedup import distinct_rows
 from immolake.operators.impute import fill_from_groups, impute_median, impute_mode
 from immolake.operators.joins import join_null_safe
-from immolake.operators.ordering import fill_forward
+from immolake.operators.ordering import fill_forward, rank_descending
 from immolake.operators.outliers import Fences, above_quantile, flag_group_outliers
 from immolake.operators.profile import compare_copy, flag_counts
 from immolake.operators.quantiles import collect_quantiles, exact_quantiles
@@ -22,6 +22,7 @@ from immolake.session import run_concurrently
 from immolake.sources.csv_files import read_csv
 from immolake.sources.deliveries import accepted_records, classify_lines
 from immolake.sources.scratch import materialize
+from immolake.sources.sizing import sized
 from immolake.sources.store import Store
 from immolake.sources.tables import read_table
 
@@ -244,7 +245,7 @@ def dearest_cities_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     distinct = _raw(spark, data_dir).select(*RAW_COLUMNS).distinct().select(*columns)
     listings = materialize(steps.standardize(distinct, *columns))
     transaction = F.coalesce("transaction", steps.transaction_from_price(listings))
-    cities = (
+    cities = sized(
         listings.filter(transaction == SALE)
         .withColumn("unit_price", unit_price("prix", "surface"))
         .groupBy("ville")
@@ -256,15 +257,17 @@ def dearest_cities_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("unit_price").alias("unit_count"),
         )
     )
-    market_mean = "try_divide(sum(unit_total) OVER (), sum(unit_count) OVER ())"
-    return cities.selectExpr(
+    market = cities.selectExpr(
+        "struct(sum(listings) AS listings, try_divide(sum(unit_total), sum(unit_count)) AS mean)"
+    ).scalar()
+    return rank_descending(cities, "mean_unit_price", "price_rank").select(
         "ville",
         "listings",
-        "listings / sum(listings) OVER () AS market_share",
+        (F.col("listings") / market["listings"]).alias("market_share"),
         "mean_prix",
         "mean_unit_price",
-        f"try_divide(mean_unit_price, {market_mean}) AS dearness",
-        "dense_rank() OVER (ORDER BY mean_unit_price DESC NULLS LAST) AS price_rank",
+        F.try_divide("mean_unit_price", market["mean"]).alias("dearness"),
+        "price_rank",
     )
 
 

@@ -29,6 +29,7 @@ from immolake.rules import (
 )
 from immolake.schema import ANOMALY_FLAGS, NUMERIC_COLUMNS, ROOM_COLUMNS
 from immolake.sources.scratch import materialize
+from immolake.sources.sizing import sized
 
 SIMILAR_LISTINGS = ("ville", "type_bien")
 POOLED_MEASURES = ("surface", *ROOM_COLUMNS)
@@ -118,8 +119,8 @@ def transaction_from_rank(listings: DataFrame) -> Column:
 
 
 def usual_districts(listings: DataFrame) -> DataFrame:
-    """A stored table of each city's most common district, ``unknown`` if it has none."""
-    return materialize(group_modes(listings, "quartier", ["ville"], default=UNKNOWN))
+    """Each city's most common district, ``unknown`` if it has none."""
+    return sized(group_modes(listings, "quartier", ["ville"], default=UNKNOWN))
 
 
 def usual_rooms_and_year(listings: DataFrame) -> DataFrame:

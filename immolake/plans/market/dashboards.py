@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from immolake.functions.numeric import decimal_mean
-from immolake.operators.joins import join_null_safe
+from immolake.operators.joins import broadcast_if_small, join_null_safe, lookup
 from immolake.operators.quantiles import exact_quantiles
 from immolake.plans.market.measures import measure
 from immolake.plans.market.model import market_listings, reporting_table
 from immolake.plans.market.report import View
 from immolake.plans.warehouse.star import Star
-from immolake.sources.scratch import scratch_scope
+from immolake.sources.scratch import materialize, scratch_scope
+from immolake.sources.sizing import sized
 from immolake.sources.store import Store
 
 REPORTING_TABLE = "reporting.listings"
@@ -38,43 +39,47 @@ def totals_for_all_slicings(star: Star, slicers: Sequence[str]) -> DataFrame:
     """Headline figures for every combination of values of every subset of ``slicers``.
 
     ``cleared`` has one bit per slicer, the last one lowest, set where it is outside the subset.
-    Listings are first aggregated by all slicers, so only those totals are repeated per subset.
+    Listings are first summed into cells by all slicers, so only cells are repeated per subset.
     """
     keys = ["cleared", *slicers]
-
-    def per_subset(totals: DataFrame) -> DataFrame:
-        subsets = F.expr(f"explode(sequence(0, {2 ** len(slicers) - 1}))")
-        blanked = {
-            name: F.expr(f"if(bit_get(cleared, {bit}) = 1, NULL, {name})")
-            for bit, name in enumerate(reversed(slicers))
-        }
-        return totals.withColumn("cleared", subsets).withColumns(blanked)
-
-    def mean(name: str):
-        return decimal_mean(F.sum(f"sum_{name}"), F.sum(f"count_{name}"))
-
-    sums = (
+    cells = materialize(
         market_listings(star, [*slicers, "is_anomaly"])
         .groupBy(*slicers)
         .agg(
             F.expr("count(*) AS listings"),
             F.expr("count_if(is_anomaly) AS anomalies"),
-            *(
-                F.expr(f"{total}({name}) AS {total}_{name}")
-                for name in ("prix", "prix_par_m2")
-                for total in ("sum", "count")
-            ),
+            F.expr("sum(prix) AS price_total"),
+            F.expr("count(prix) AS prices"),
+            F.expr("sum(prix_par_m2) AS unit_total"),
+            F.expr("count(prix_par_m2) AS units"),
         )
-        .transform(per_subset)
-        .groupBy(*keys)
+    )
+    spread = _per_subset(cells.withColumn("cell", F.struct(*slicers)), slicers)
+    slicings = materialize(
+        spread.groupBy(*keys)
         .agg(
             F.sum("listings").alias("listings"),
-            mean("prix").alias("mean_prix"),
-            mean("prix_par_m2").alias("mean_unit_price"),
+            decimal_mean(F.sum("price_total"), F.sum("prices")).alias("mean_prix"),
+            decimal_mean(F.sum("unit_total"), F.sum("units")).alias("mean_unit_price"),
             F.sum("anomalies").alias("anomalies"),
         )
+        .withColumn("slicing", F.monotonically_increasing_id())
     )
-    prices = per_subset(market_listings(star, slicers).groupBy(*slicers, "prix").count())
-    medians = exact_quantiles(prices, "prix", {"median_prix": 0.5}, keys, weight="count")
+
+    # A median cannot be built from cells. Each price goes to its slicings under a plain number,
+    # which is much cheaper to hash than their labels.
+    members = sized(lookup(spread, slicings, keys, null_safe=True).select("cell.*", "slicing"))
+    prices = join_null_safe(market_listings(star, slicers), broadcast_if_small(members), slicers)
+    medians = exact_quantiles(prices, "prix", {"median_prix": 0.5}, ["slicing"])
     figures = ("listings", "mean_prix", "median_prix", "mean_unit_price", "anomalies")
-    return join_null_safe(sums, medians, keys, "left").select(*keys, *figures)
+    return slicings.join(medians, "slicing", "left").select(*keys, *figures)
+
+
+def _per_subset(rows: DataFrame, slicers: Sequence[str]) -> DataFrame:
+    """A copy of each row for every subset of ``slicers``, with the others ``cleared`` to null."""
+    subsets = F.expr(f"explode(sequence(0, {2 ** len(slicers) - 1}))")
+    blanked = {
+        name: F.expr(f"if(bit_get(cleared, {bit}) = 1, NULL, {name})")
+        for bit, name in enumerate(reversed(slicers))
+    }
+    return rows.withColumn("cleared", subsets).withColumns(blanked)

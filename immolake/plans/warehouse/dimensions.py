@@ -85,13 +85,13 @@ def number_members(dimension: Dimension, rows: DataFrame, start: int = 1) -> Dat
     return number_rows(members, order or ["row_id"], dimension.key, start)
 
 
-def number_listings(listings: DataFrame) -> DataFrame:
-    """Store listings that have unique ids, with their ``anomalie_id`` in source order.
+def number_listings(rows: DataFrame) -> DataFrame:
+    """The ``row_id`` of each listing id's first row, with its ``anomalie_id`` in source order.
 
-    The anomaly dimension and the facts are both projections of the result, so the two largest
-    tables of the warehouse are never joined while it is built.
+    Only ids are shuffled and sorted for this, so whole rows move once, when they join the result.
     """
-    return number_rows(listings, ["row_id"], ANOMALY.key)
+    firsts = rows.groupBy("annonce_id").agg(F.min("row_id").alias("row_id"))
+    return number_rows(firsts.select("row_id"), ["row_id"], ANOMALY.key)
 
 
 def attach_keys(

@@ -16,7 +16,7 @@ from immolake.operators.constraints import (
     measure_checks,
     uniqueness_violations,
 )
-from immolake.operators.dedup import first_per_key
+from immolake.operators.joins import lookup
 from immolake.plans.warehouse import dimensions as dims
 from immolake.plans.warehouse.star import Star
 from immolake.rules import TRANSACTIONS
@@ -61,17 +61,28 @@ def with_fact_measures(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: to_decimal(name, kind) for name, kind in MEASURE_TYPES.items()})
 
 
-def first_listings(silver: DataFrame) -> DataFrame:
-    """The first silver row of each id, conformed to the warehouse, numbered and stored."""
+def screen(silver: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame]:
+    """Split silver into the listings to load and the rows that are set aside, each with a reason.
+
+    A listing is its id's first row for which ``reason`` is null. It comes conformed and with its
+    ``anomalie_id``, so the anomaly dimension and the facts are both projections of the listings,
+    and the two largest tables of the warehouse are never joined while it is built.
+    """
+    judged = silver.withColumn("reason", reason)
     columns = chain.from_iterable(dimension.columns for dimension in dims.DIMENSIONS)
-    rows = with_fact_measures(dims.conform(silver)).select("row_id", *columns, *MEASURE_TYPES)
-    return dims.number_listings(first_per_key(rows, ["annonce_id"], "row_id"))
+    rows = dims.conform(judged).select("row_id", "reason", *columns, *MEASURE_TYPES)
+    keys = dims.number_listings(judged.filter("reason IS NULL"))
+    keyed = materialize(with_fact_measures(lookup(rows, keys, ["row_id"])))
+    set_aside = keyed.filter("anomalie_id IS NULL").selectExpr(
+        "row_id", "annonce_id", "coalesce(reason, 'repeated_annonce_id') AS reason"
+    )
+    return keyed.filter("anomalie_id IS NOT NULL"), set_aside
 
 
 def stage_snowflake(
     store: Store, listings: DataFrame, luxury_priority: bool = False
 ) -> list[Snapshot]:
-    """Stage all 13 tables for the output of ``first_listings``, the fact table last.
+    """Stage all 13 tables for the listings of ``screen``, the fact table last.
 
     With ``luxury_priority`` the category dimension keeps one row per pair of classes, and a
     listing that shares its pair with a luxury one gets no fact. That serves only to reconcile
@@ -130,11 +141,7 @@ def load_gold(
 
     def load() -> Snapshot:
         rows = store.read(SILVER_TABLE) if silver is None else silver
-        screened = rows.withColumn("reason", obstacle())
-        listings = first_listings(screened.filter("reason IS NULL"))
-        set_aside = screened.join(listings, "row_id", "left_anti").selectExpr(
-            "row_id", "annonce_id", "coalesce(reason, 'repeated_annonce_id') AS reason"
-        )
+        listings, set_aside = screen(rows, obstacle())
         staged, rejects = run_concurrently(
             store.spark,
             [

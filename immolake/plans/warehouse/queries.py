@@ -6,7 +6,8 @@ A job that writes takes a ``store``. Without one it writes to a temporary store.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immolake.operators.dedup import first_per_key
+from immolake.functions.columns import any_of
+from immolake.operators.joins import lookup
 from immolake.plans.warehouse import dimensions as dims
 from immolake.plans.warehouse import gold, upserts, validation
 from immolake.plans.warehouse.publish import PUBLISHED_FACTS, publish_facts
@@ -62,8 +63,8 @@ def property_dimension(spark: SparkSession, data_dir: str, store: Store | None =
 def anomaly_dimension(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Store the per-listing anomaly dimension and its flag combinations, and return them joined."""
     rows = dims.conform(_silver(spark, data_dir).dropna(subset="annonce_id"))
-    listings = first_per_key(rows.select("row_id", *dims.ANOMALY.columns), ["annonce_id"], "row_id")
-    members = dims.number_listings(listings)
+    described = rows.select("row_id", *dims.ANOMALY.columns)
+    members = materialize(lookup(described, dims.number_listings(rows), ["row_id"], "inner"))
     anomalies = _build_dimension(store or Store.temporary(spark), dims.ANOMALY, members)
     return anomalies.select("anomalie_id", "annonce_id", "is_anomaly", "detail_id", *DETAIL_FLAGS)
 
@@ -73,9 +74,9 @@ def fact_surrogate_keys(
 ) -> DataFrame:
     """Store freshly numbered dimensions for silver and return each listing's six keys."""
     store = store or Store.temporary(spark)
-    required = ["annonce_id", "date_publication", "transaction"]
+    incomplete = any_of(map(F.isnull, ("annonce_id", "date_publication", "transaction")))
     with scratch_scope(spark):
-        listings = gold.first_listings(_silver(spark, data_dir).dropna(subset=required))
+        listings, _ = gold.screen(_silver(spark, data_dir), F.when(incomplete, "incomplete"))
         store.publish(*gold.stage_snowflake(store, listings))
     return Star.from_store(store).facts.select("annonce_id", *FACT_KEYS)
 
