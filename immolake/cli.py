@@ -5,6 +5,8 @@ import datetime
 import logging
 from collections.abc import Sequence
 
+from immolake.operators import profile
+from immolake.plans.cleaning.exploratory import EXPLORATION_EXPORT, export_quick_clean
 from immolake.plans.cleaning.silver import load_silver
 from immolake.plans.ingest.bronze import load_bronze
 from immolake.plans.ingest.history import layer_status
@@ -13,13 +15,15 @@ from immolake.plans.market import dashboards
 from immolake.plans.market.report import GRAINS, View
 from immolake.plans.warehouse import validation
 from immolake.plans.warehouse.gold import FLAT_EXPORT, load_gold, load_gold_strictly
-from immolake.plans.warehouse.publish import publish_facts
+from immolake.plans.warehouse.publish import publish_warehouse
 from immolake.plans.warehouse.star import Star
 from immolake.rules import CleaningRules
-from immolake.schema import FACT_TABLE, SILVER_TABLE
+from immolake.schema import SILVER_TABLE
 from immolake.session import build_session
 from immolake.sources.audit import read_audit
+from immolake.sources.csv_files import read_inferred_csv
 from immolake.sources.database import Database
+from immolake.sources.deliveries import read_lines
 from immolake.sources.scratch import materialize
 from immolake.sources.store import Store
 from immolake.streaming.csv_ingest import start_csv_ingest
@@ -81,8 +85,25 @@ def _dashboards(store: Store, args: argparse.Namespace) -> None:
 
 
 def _publish(store: Store, args: argparse.Namespace) -> None:
-    """copy the fact table to a relational database"""
-    publish_facts(store.read(FACT_TABLE), Database(store.spark, args.url))
+    """copy the 13 warehouse tables to a relational database"""
+    publish_warehouse(store, Database(store.spark, args.url))
+
+
+def _explore(store: Store, args: argparse.Namespace) -> None:
+    """give CSV files the analyst's quick clean, without touching the layers"""
+    lines = read_lines(store.spark, args.csv, args.multi_line)
+    export_quick_clean(store, lines, CleaningRules(args.as_of_year))
+    print(f"cleaned CSV: {store.location(EXPLORATION_EXPORT)}")
+
+
+def _profile(store: Store, args: argparse.Namespace) -> None:
+    """show the inferred types, nulls, ranges and repeats of CSV files that share one header"""
+    rows = materialize(read_inferred_csv(store.spark, args.csv, args.multi_line))
+    profile.table_profile(rows).show(len(rows.columns), truncate=False)
+    numeric = [name for name, kind in rows.dtypes if kind in ("int", "bigint", "double")]
+    if numeric:
+        profile.describe_numbers(rows, numeric).show(len(numeric), truncate=False)
+    print(f"repeated rows: {profile.duplicate_count(rows)}")
 
 
 def _watch(store: Store, args: argparse.Namespace) -> None:
@@ -137,6 +158,8 @@ def _parser() -> argparse.ArgumentParser:
         "--slicer", nargs=2, action="append", default=[], metavar=("ATTRIBUTE", "VALUE")
     )
     command(_publish).add_argument("url", help="a JDBC address")
+    command(_explore, files, cleaning)
+    command(_profile, files)
     watch = command(_watch)
     watch.add_argument("inbox", help="the folder in which files arrive")
     watch.add_argument("--every", help="keep running at this interval, such as '1 minute'")

@@ -62,7 +62,8 @@ def _inherited_values(blocks: DataFrame, width: int, backfill: bool, bits: int)
     firsts, lasts = ([f"_{end}_{i}" for i in range(width)] for end in ("first", "last"))
     if bits <= _BLOCK_BITS or is_small(blocks):
         window = "ORDER BY _block"
-        outside = [f"first({x}, true) OVER ({window} {_ALL})" if backfill else "NULL" for x in firsts]
+        earliest = [f"first({name}, true) OVER ({window} {_ALL})" for name in firsts]
+        outside = earliest if backfill else ["NULL"] * width
     else:
         window = "PARTITION BY _parent ORDER BY _block"
         blocks = blocks.withColumn("_parent", F.shiftright("_block", _BLOCK_BITS))
@@ -71,10 +72,8 @@ def _inherited_values(blocks: DataFrame, width: int, backfill: bool, bits: int)
         above = _inherited_values(parents, width, backfill, bits - _BLOCK_BITS)
         outside = [f"_outside_{i}" for i in range(width)]
         blocks = blocks.join(above.toDF("_parent", *outside), "_parent")
-    inherited = [
-        f"coalesce(last({lasts[i]}, true) OVER ({window} {_EARLIER}), {outside[i]}) AS _inherited_{i}"
-        for i in range(width)
-    ]
+    nearest = [f"last({name}, true) OVER ({window} {_EARLIER})" for name in lasts]
+    inherited = [f"coalesce({nearest[i]}, {outside[i]}) AS _inherited_{i}" for i in range(width)]
     return blocks.selectExpr("_block", *inherited)
 
 
@@ -93,7 +92,8 @@ def number_rows(
 
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
-    offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes))), initial=0)
+    last = max(sizes, default=0)
+    offsets = accumulate((sizes.get(index, 0) for index in range(last)), initial=0)
     table = F.from_json(F.lit(json.dumps(list(offsets))), "array<bigint>")
     return placed.withColumn(name, F.get(table, partition) + place)
 

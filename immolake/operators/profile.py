@@ -13,7 +13,7 @@ from immolake.sources.scratch import materialize
 
 
 def _long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.unpivot([], list(columns), "column_name", "value")
+    return df.unpivot([], list(map(quoted, columns)), "column_name", "value")
 
 
 def _value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -84,7 +84,7 @@ def text_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def infer_types(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count each text column's nulls, integers, decimals and others, and name the type that fits."""
+    """Count each text column's nulls, integers, decimals and others, and name its fitting type."""
     kinds = ("nulls", "integers", "decimals", "others")
     kind = first_label(
         {
@@ -113,14 +113,15 @@ def value_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     window stays small even for a column of unique values.
     """
     counts = _value_counts(df, columns)
+    same_column = "PARTITION BY column_name"
     ranks = (
         counts.groupBy("column_name", "row_count")
         .agg(F.sum("row_count").alias("covered"))
         .selectExpr(
             "column_name",
             "row_count",
-            "row_count / sum(covered) OVER (PARTITION BY column_name) AS share",
-            "dense_rank() OVER (PARTITION BY column_name ORDER BY row_count DESC) AS frequency_rank",
+            f"row_count / sum(covered) OVER ({same_column}) AS share",
+            f"dense_rank() OVER ({same_column} ORDER BY row_count DESC) AS frequency_rank",
         )
     )
     ranked = counts.join(ranks, ["column_name", "row_count"])
@@ -151,6 +152,12 @@ def flag_counts(df: DataFrame, flags: Sequence[str], by: Sequence[str] = ()) ->
     return df.groupBy(*by).agg(F.count("*").alias("row_count"), *counts)
 
 
+def duplicate_count(df: DataFrame) -> int:
+    """How many rows are surplus copies of another, null equalling null."""
+    copies = df.groupBy(*map(quoted, df.columns)).agg(F.count("*").alias("_copies"))
+    return copies.selectExpr("coalesce(sum(_copies - 1), 0)").first()[0]
+
+
 def repeated_keys(df: DataFrame, key: str, columns: Sequence[str], order: str) -> DataFrame:
     """The keys that come more than once, telling exact copies from conflicting versions.
 

@@ -74,7 +74,8 @@ def _trim_in_tasks(counts: DataFrame, by: Sequence[str], multiplier: float) -> D
             }
         )
 
-    return counts.groupBy(*by).applyInArrow(trim, f"{counts.select(*by).schema.toDDL()}, {_SUMMARY}")
+    schema = f"{counts.select(*by).schema.toDDL()}, {_SUMMARY}"
+    return counts.groupBy(*by).applyInArrow(trim, schema)
 
 
 def _trim_across_tasks(

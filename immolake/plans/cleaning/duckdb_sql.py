@@ -88,7 +88,8 @@ def silver_of(first_copies: str) -> str:
             coalesce(transaction, {_IMPLIED_TRANSACTION}) AS transaction)
         FROM distinct_rows LEFT JOIN {_modes("distinct_rows", "quartier", "ville")} USING (ville)),
     kept AS (FROM labelled WHERE transaction IN ('vente', 'location'))
-    SELECT row_id, {RAW}, {_ANOMALY_FLAGS}, {_FEATURES}, {_PRICE_CLASS} FROM {_with_rooms("kept")}"""
+    SELECT row_id, {RAW}, {_ANOMALY_FLAGS}, {_FEATURES}, {_PRICE_CLASS}
+    FROM {_with_rooms("kept")}"""
 
 
 SILVER_CLEAN = silver_of(FIRST_COPIES)

@@ -18,7 +18,22 @@ from immolake.plans.cleaning import steps
 from immolake.rules import DEFAULT_RULES, TRANSACTIONS, CleaningRules
 from immolake.schema import ANOMALY_FLAGS, NUMERIC_COLUMNS, RAW_COLUMNS, SILVER_COLUMNS
 from immolake.session import run_concurrently
-from immolake.sources.scratch import materialize
+from immolake.sources.csv_files import read_csv
+from immolake.sources.deliveries import accepted_records, classify_lines
+from immolake.sources.scratch import materialize, scratch_scope
+from immolake.sources.store import Store
+
+EXPLORATION_EXPORT = "exploration.annonces_clean_csv"
+
+
+def export_quick_clean(
+    store: Store, lines: DataFrame, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
+    """Clean delivered CSV ``lines`` into the store's exploration CSV, and return that CSV."""
+    with scratch_scope(store.spark):
+        cleaned = quick_clean(accepted_records(classify_lines(lines)), rules)
+        export = store.replace(EXPLORATION_EXPORT, cleaned, as_csv=True)
+    return read_csv(store.spark, export.path, cleaned.schema)
 
 
 def quick_clean(records: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

@@ -14,13 +14,12 @@ from immolake.operators.outliers import Fences, above_quantile, flag_group_outli
 from immolake.operators.profile import compare_copy, flag_counts
 from immolake.operators.quantiles import collect_quantiles, exact_quantiles
 from immolake.plans.cleaning import steps
-from immolake.plans.cleaning.exploratory import quick_clean
+from immolake.plans.cleaning.exploratory import export_quick_clean
 from immolake.plans.cleaning.silver import SILVER_EXPORT, load_silver
 from immolake.rules import DEFAULT_RULES, EXPECTED_ANOMALY_PERCENT, SALE, TRANSACTIONS, UNKNOWN
 from immolake.schema import DETAIL_FLAGS, NUMERIC_COLUMNS, RAW_COLUMNS, ROOM_COLUMNS, SILVER_TABLE
 from immolake.session import run_concurrently
 from immolake.sources.csv_files import read_csv
-from immolake.sources.deliveries import accepted_records, classify_lines
 from immolake.sources.scratch import materialize
 from immolake.sources.sizing import sized
 from immolake.sources.store import Store
@@ -40,11 +39,8 @@ def silver_clean(spark: SparkSession, data_dir: str, store: Store | None = None)
 
 def exploratory_clean(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Give the delivered CSV lines the analyst's quick clean and return the CSV that it wrote."""
-    store = store or Store.temporary(spark)
-    records = accepted_records(classify_lines(read_table(spark, data_dir, "annonces_csv")))
-    cleaned = quick_clean(records)
-    export = store.replace("exploration.annonces_clean_csv", cleaned, as_csv=True)
-    return read_csv(spark, export.path, cleaned.schema)
+    lines = read_table(spark, data_dir, "annonces_csv")
+    return export_quick_clean(store or Store.temporary(spark), lines)
 
 
 def dedup_raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,8 @@ def normalized(text: str) -> str:
 def number(text: str) -> str:
     value = f"try_cast({trimmed(text)} AS DOUBLE)"
     pattern = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
-    return f"if(regexp_full_match({trimmed(text)}, '{pattern}') AND isfinite({value}), {value}, NULL)"
+    well_formed = f"regexp_full_match({trimmed(text)}, '{pattern}')"
+    return f"if({well_formed} AND isfinite({value}), {value}, NULL)"
 
 
 def date(text: str) -> str:
@@ -53,9 +54,9 @@ def outside_fences(value: str, window: str = "") -> str:
     return f"coalesce({value} < {q1} - {reach} OR {value} > {q3} + {reach}, false)"
 
 
-KEYWORD_TYPE = "CASE {} END".format(
-    each("WHEN contains(lower(titre), '#') THEN '#'", "villa,appartement,terrain,duplex,bureau", " ")
-)
+_KEYWORDS = "villa, appartement, terrain, duplex, bureau"
+
+KEYWORD_TYPE = f"""CASE {each("WHEN contains(lower(titre), '#') THEN '#'", _KEYWORDS, " ")} END"""
 
 
 def typed(source: str = "stg_annonces") -> str:

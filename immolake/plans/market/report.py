@@ -244,9 +244,9 @@ class Scope:
 
         def ranks(sources: _Sources) -> DataFrame:
             scores = own.compute(sources).withColumn("own", F.lit(True))
-            field_of_rivals = scores.unionByName(rivals.compute(sources), allowMissingColumns=True)
+            contest = scores.unionByName(rivals.compute(sources), allowMissingColumns=True)
             place = F.dense_rank().over(peers.orderBy(F.desc("score")))
-            return field_of_rivals.withColumn("rank", place).filter("own").select(*view.keys, "rank")
+            return contest.withColumn("rank", place).filter("own").select(*view.keys, "rank")
 
         return report.side_table(("rank", attribute, score), ranks)
 

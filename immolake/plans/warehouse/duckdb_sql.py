@@ -160,7 +160,8 @@ FLAT_EXPORT = f"""
     SELECT f.annonce_id, date_publication, year, quarter, month, day, ville, quartier, type_bien,
         transaction, annee_construction, nb_chambres, nb_salles_bain, etage, age_estime,
         prix_category, surface_category, luxury, is_anomaly, prix, surface, prix_par_m2
-    FROM fact_annonces f {" ".join(f"JOIN {table} USING ({key})" for key, table in _KEYS.items())}"""
+    FROM fact_annonces f
+    {" ".join(f"JOIN {table} USING ({key})" for key, table in _KEYS.items())}"""
 
 DATABASE_PUBLISH = "SELECT DISTINCT * FROM fact_annonces"
 

@@ -91,7 +91,8 @@ def stage_snowflake(
 
     def members_of(dimension: dims.Dimension) -> DataFrame:
         narrowed = luxury_priority and dimension == dims.CATEGORY
-        return dims.number_members(dimension, dims.prefer_luxury(listings) if narrowed else listings)
+        rows = dims.prefer_luxury(listings) if narrowed else listings
+        return dims.number_members(dimension, rows)
 
     numbered = run_concurrently(
         store.spark, [partial(members_of, dimension) for dimension in dims.SHARED_DIMENSIONS]

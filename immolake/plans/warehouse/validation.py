@@ -14,8 +14,10 @@ from immolake.schema import DERIVED_TYPES, FACT_COLUMNS, FACT_KEYS
 
 _OPTIONAL_IN_SILVER = ("nb_salles_bain_outlier", "logic_anomaly")
 _NULLABLE_IN_FACTS = ("anomalie_id", "prix_par_m2")
-_POSITIVE = ("prix", "surface", "prix_par_m2")
-_NOT_NEGATIVE = ("prix", "age_estime", "nb_chambres")
+_OUT_OF_RANGE = {
+    "not_positive": ("<= 0", ("prix", "surface", "prix_par_m2")),
+    "negative": ("< 0", ("prix", "age_estime", "nb_chambres")),
+}
 _NAMES_IN = {"dim_localisation": ("ville", "quartier"), "dim_bien": ("type_bien",)}
 
 _measure = partial(measure_checks, names=("family", "subject", "observed"))
@@ -46,9 +48,9 @@ def _silver_checks(silver: DataFrame) -> DataFrame:
         for name in DERIVED_TYPES
         if name not in _OPTIONAL_IN_SILVER
     }
-    for family, names, test in (("not_positive", _POSITIVE, "<="), ("negative", _NOT_NEGATIVE, "<")):
+    for family, (test, names) in _OUT_OF_RANGE.items():
         for name in names:
-            broken = f"{name} {test} 0" if name in present else "false"
+            broken = f"{name} {test}" if name in present else "false"
             checks[family, name] = F.expr(f"count_if({broken})")
     return _measure(silver, checks)
 
@@ -108,9 +110,9 @@ def verdict(checks: DataFrame) -> bool:
     families = family_verdicts(checks).collect()
     failed = sorted(row.family for row in families if not row.passed)
     if failed:
-        log.warning("validation failed in %d of %d families: %s", len(failed), len(families), failed)
+        log.warning("%d of %d families of checks failed: %s", len(failed), len(families), failed)
     else:
-        log.info("validation passed in all %d families", len(families))
+        log.info("all %d families of checks passed", len(families))
     return not failed
 
 

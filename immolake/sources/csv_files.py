@@ -32,6 +32,6 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return reader.schema(schema).csv(path)
 
 
-def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_inferred_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read tidy CSV files that share one header, inferring each column's type from all values."""
-    return spark.read.options(**_DIALECT, inferSchema=True).csv(path)
+    return spark.read.options(**_DIALECT, inferSchema=True, multiLine=multi_line).csv(path)

@@ -8,9 +8,11 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from immolake.functions.columns import quoted
+from immolake.session import is_local
+
 URL_SETTING = "spark.immolake.jdbc.url"
 
-_EMBEDDED_URL = "jdbc:derby:memory:immolake;create=true"
 _LOAD_ATTEMPTS = 3
 
 log = logging.getLogger(__name__)
@@ -36,21 +38,22 @@ class Database:
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> "Database":
-        """The database named by ``spark.immolake.jdbc.url``.
-
-        Without that setting, a local session gets the in-process Derby that comes with Spark. It
-        opens no port, and other machines cannot see it.
-        """
+        """The database named by ``spark.immolake.jdbc.url``, or locally an embedded one."""
         url = spark.conf.get(URL_SETTING, None)
         if url:
             return cls(spark, url)
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
+        return cls.embedded(spark, "immolake")
+
+    @classmethod
+    def embedded(cls, spark: SparkSession, name: str) -> "Database":
+        """Spark's bundled Derby, in memory. It opens no port, and only this process sees it."""
         # Derby would otherwise write a log file into the working folder.
         spark._jvm.System.setProperty(
             "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
         )
-        return cls(spark, _EMBEDDED_URL)
+        return cls(spark, f"jdbc:derby:memory:{name};create=true")
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
         """A whole table, read in parallel by ranges of the integer column ``split_by``."""
@@ -75,16 +78,19 @@ class Database:
         writer.jdbc(self.url, table, "append", self.properties)
 
     def replace(self, table: str, df: DataFrame, key: str) -> int:
-        """Replace a table by ``df``, whose text column ``key`` is unique; return the row count.
+        """Replace a table by ``df``, whose column ``key`` is unique; return the row count.
 
         Rows go to a staging table that takes the old one's place only when it is complete. A task
         that is lost just after its commit gets repeated, so the count is verified first.
         """
-        rows, width = df.selectExpr("count(*)", f"max(octet_length(`{key}`))").first()
+        texts = [quoted(name) for name, kind in df.dtypes if kind == "string"]
+        longest = [f"max(octet_length({name}))" for name in texts]
+        rows, *widths = df.selectExpr("count(*)", *longest).first()
+        column_types = ", ".join(f"{name} VARCHAR({n or 1})" for name, n in zip(texts, widths))
         for _ in range(_LOAD_ATTEMPTS):
             staging = f"{table}_{uuid.uuid4().hex[:12]}"
             try:
-                self.append(staging, df, f"`{key}` VARCHAR({width or 1})")
+                self.append(staging, df, column_types)
                 counts = f'SELECT COUNT(*), COUNT(DISTINCT "{key}") FROM {staging}'
                 stored, distinct = self._numbers(counts)
                 if stored == rows:

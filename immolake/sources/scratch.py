@@ -13,6 +13,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from immolake.session import is_local
 from immolake.sources.files import FileSystem
 
 _job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
@@ -24,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="immolake-"))
     return context.getCheckpointDir()

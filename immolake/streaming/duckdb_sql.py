@@ -30,7 +30,8 @@ PRICE_ALERTS = f"""
         FROM annonces_clean WHERE isfinite(prix) AND transaction IN ('vente', 'location')
         GROUP BY transaction)
     SELECT row_id, annonce_id, transaction, prix, low_fence, high_fence
-    FROM {typed()} JOIN fences USING (transaction) WHERE prix NOT BETWEEN low_fence AND high_fence"""
+    FROM {typed()} JOIN fences USING (transaction)
+    WHERE prix NOT BETWEEN low_fence AND high_fence"""
 
 FEED_QUALITY = f"""
     SELECT loaded_at::DATE AS load_date, count(*) AS row_count,

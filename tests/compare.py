@@ -1,6 +1,8 @@
 """Comparing Spark results with DuckDB and with each other."""
 
+import csv
 import math
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -22,7 +24,8 @@ def _sort_key(row):
     return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
 
 
-def _same_value(left, right):
+def same_value(left, right):
+    """Equality, to nine digits for doubles."""
     if isinstance(left, float) and isinstance(right, float):
         both_nan = math.isnan(left) and math.isnan(right)
         return both_nan or math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
@@ -30,10 +33,10 @@ def _same_value(left, right):
 
 
 def assert_same_rows(actual, expected):
-    """The same rows in any order, with doubles equal to nine digits."""
+    """The same rows in any order."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
     for got, wanted in zip(actual, expected):
-        same = len(got) == len(wanted) and all(map(_same_value, got, wanted))
+        same = len(got) == len(wanted) and all(map(same_value, got, wanted))
         assert same, f"got {got}, expected {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
@@ -46,3 +49,25 @@ def assert_matches_sql(df, sql, data_dir):
         columns = [(n, _SPARK_TYPES.get(kind, kind)) for n, kind in zip(expected.columns, types)]
         assert df.dtypes == columns, f"got {df.dtypes}, expected {columns}"
         assert_same_rows(df.collect(), expected.fetchall())
+
+
+def csv_rows(folder):
+    """The rows of a CSV export as Python's own reader sees them."""
+    rows = []
+    for path in sorted(Path(folder).glob("*.csv")):
+        with path.open(encoding="utf-8", newline="") as file:
+            rows += csv.DictReader(file)
+    return rows
+
+
+def gold_rows(store):
+    """The rows of each of the store's warehouse tables."""
+    tables = [name for name in store.tables("gold") if not name.endswith("_csv")]
+    return {name: Counter(store.read(name).collect()) for name in tables}
+
+
+def fetch(data_dir, sql):
+    """The rows of a DuckDB statement over a data folder, as dictionaries."""
+    with connect(data_dir) as connection:
+        result = connection.sql(sql)
+        return [dict(zip(result.columns, row)) for row in result.fetchall()]
