@@ -18,7 +18,7 @@ from immolake.plans.warehouse.gold import FLAT_EXPORT, load_gold, load_gold_stri
 from immolake.plans.warehouse.publish import publish_warehouse
 from immolake.plans.warehouse.star import Star
 from immolake.rules import CleaningRules
-from immolake.schema import SILVER_TABLE
+from immolake.schema import BRONZE_TABLE, SILVER_TABLE
 from immolake.session import build_session
 from immolake.sources.audit import read_audit
 from immolake.sources.csv_files import read_inferred_csv
@@ -27,6 +27,7 @@ from immolake.sources.deliveries import read_lines
 from immolake.sources.scratch import materialize
 from immolake.sources.store import Store
 from immolake.streaming.csv_ingest import start_csv_ingest
+from immolake.streaming.jobs import JOBS
 from immolake.streaming.sinks import CATCH_UP
 
 
@@ -108,8 +109,17 @@ def _profile(store: Store, args: argparse.Namespace) -> None:
 
 def _watch(store: Store, args: argparse.Namespace) -> None:
     """append CSV files to bronze as they arrive"""
-    trigger = {"processingTime": args.every} if args.every else CATCH_UP
-    start_csv_ingest(store, args.inbox, trigger=trigger).awaitTermination()
+    start_csv_ingest(store, args.inbox, trigger=args.trigger).awaitTermination()
+
+
+def _stream(store: Store, args: argparse.Namespace) -> None:
+    """keep a live table current as raw listings arrive"""
+    feed = args.feed or store.location(BRONZE_TABLE)
+    if feed is None:
+        raise SystemExit("there is no bronze table yet; load one or pass --feed")
+    job = JOBS[args.job](store)
+    job.start(feed, args.trigger).awaitTermination()
+    job.result().show()
 
 
 def _status(store: Store, args: argparse.Namespace) -> None:
@@ -140,6 +150,15 @@ def _parser() -> argparse.ArgumentParser:
     cleaning = argparse.ArgumentParser(add_help=False)
     this_year = datetime.date.today().year
     cleaning.add_argument("--as-of-year", type=int, default=this_year, help="for building ages")
+    live = argparse.ArgumentParser(add_help=False)
+    live.add_argument(
+        "--every",
+        dest="trigger",
+        type=lambda interval: {"processingTime": interval},
+        default=CATCH_UP,
+        metavar="INTERVAL",
+        help="keep running at this interval, such as '1 minute'",
+    )
 
     command(_init)
     command(_refresh, files, cleaning)
@@ -160,9 +179,10 @@ def _parser() -> argparse.ArgumentParser:
     command(_publish).add_argument("url", help="a JDBC address")
     command(_explore, files, cleaning)
     command(_profile, files)
-    watch = command(_watch)
-    watch.add_argument("inbox", help="the folder in which files arrive")
-    watch.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    command(_watch, live).add_argument("inbox", help="the folder in which files arrive")
+    stream = command(_stream, live)
+    stream.add_argument("job", choices=JOBS)
+    stream.add_argument("--feed", help="a folder of raw Parquet files to follow, if not bronze")
     command(_status)
     command(_reset)
     return parser

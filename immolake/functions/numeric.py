@@ -12,8 +12,8 @@ from immolake.functions.columns import ColumnOrName, as_column, first_label, is_
 
 def finite_or_null(number: ColumnOrName) -> Column:
     """Turn infinities and NaN into null."""
-    # x % inf is x for finite x and NaN otherwise, so a costly input is evaluated only once.
-    return F.nanvl(as_column(number) % math.inf, F.lit(None))
+    # Spark sorts NaN above infinity, so it fails this test too.
+    return F.when(F.abs(number) < math.inf, as_column(number))
 
 
 def is_finite_positive(number: ColumnOrName) -> Column:

@@ -15,16 +15,13 @@ _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 
-def _well_formed(text: ColumnOrName, pattern: str, ignored_suffix: str = "") -> Column:
-    """The trimmed text if all of it matches the pattern, else null.
+def _is_well_formed(text: Column, pattern: str) -> Column:
+    """Whether the pattern matches all of the text but its padding.
 
     A cast that fails throws inside the JVM and costs as much as a hundred that succeed, so only
-    well-formed text may reach one. Text without padding, which is nearly all, is not copied.
+    well-formed text may reach one.
     """
-    text = as_column(text)
-    padded = rf"(?U)\A\s*+({pattern}){ignored_suffix}\s*+\z"
-    exact = F.when(text.rlike(rf"\A{pattern}\z"), text)
-    return exact.when(text.rlike(padded), F.regexp_extract(text, padded, 1))
+    return text.rlike(rf"(?U)\A\s*+{pattern}\s*+\z")
 
 
 def parse_number(text: ColumnOrName) -> Column:
@@ -32,16 +29,22 @@ def parse_number(text: ColumnOrName) -> Column:
 
     A bare cast would also accept ``12d``, ``0x1p3``, ``NaN`` and ``Infinity``.
     """
-    return finite_or_null(_well_formed(text, _NUMBER).cast("double"))
+    text = as_column(text)
+    # Most values are plain digits, which are read several times faster as integers.
+    plain = F.when(text.rlike(r"\A[0-9]{1,15}+\z"), text.cast("bigint").cast("double"))
+    return plain.when(_is_well_formed(text, _NUMBER), finite_or_null(trim(text).cast("double")))
 
 
 def parse_integer(text: ColumnOrName) -> Column:
     """An optional sign and digits, within 64 bits."""
-    return _well_formed(text, _INTEGER).try_cast("bigint")
+    text = as_column(text)
+    return F.when(_is_well_formed(text, _INTEGER), trim(text).try_cast("bigint"))
 
 
 def parse_date(text: ColumnOrName, other_formats: Sequence[str] = ()) -> Column:
     """The day of ``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss``, or else of one of ``other_formats``."""
-    iso = _well_formed(text, _DATE, f"(?: {_TIME})?+").try_cast("date")
-    others = [F.try_to_date(trim(text), pattern) for pattern in other_formats]
+    text, trimmed = as_column(text), trim(text)
+    is_iso = _is_well_formed(text, f"{_DATE}(?: {_TIME})?+")
+    iso = F.when(is_iso, trimmed.substr(1, 10).try_cast("date"))
+    others = [F.try_to_date(trimmed, pattern) for pattern in other_formats]
     return F.coalesce(iso, *others) if others else iso

@@ -9,7 +9,9 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from immolake.operators.joins import lookup
 from immolake.sources.scratch import materialize
+from immolake.sources.sizing import sized
 
 DIRECT_LEVELS = 1000
 
@@ -53,13 +55,15 @@ def _solve_directly(cells: DataFrame, factor: str, levels: list[str]) -> DataFra
     present = F.transform(known, lambda level: F.array_contains("levels", level).cast("double"))
     design = cells.withColumn("terms", F.array_append(present, F.col("mean")))
     weight = F.col("rows").cast("double")
-    centres = design.groupBy(factor).agg(
-        F.sum("rows").alias("row_count"),
-        vector_to_array(Summarizer.mean(array_to_vector("terms"), weight)).alias("centre"),
+    centres = sized(
+        design.groupBy(factor).agg(
+            F.sum("rows").alias("row_count"),
+            vector_to_array(Summarizer.mean(array_to_vector("terms"), weight)).alias("centre"),
+        )
     )
     centred = array_to_vector(F.zip_with("terms", "centre", lambda term, centre: term - centre))
     equations = sorted(
-        design.join(centres, factor)
+        lookup(design, centres, [factor], "inner")
         .withColumn("level", F.explode("levels"))
         .groupBy("level")
         .agg(F.sum("rows").alias("rows"), Summarizer.sum(centred, weight).alias("sums"))
@@ -91,7 +95,8 @@ def _backfit(cells: DataFrame, factor: str, controls: Sequence[str]) -> DataFram
             moves = {"residual": F.expr("residual - shift")}
             if column == factor:
                 moves["effect"] = F.expr("effect + shift")
-            state = materialize(state.join(shifts, column).withColumns(moves).drop("shift"))
+            shifted = lookup(state, sized(shifts), [column]).withColumns(moves)
+            state = materialize(shifted.drop("shift"))
         if state.filter(f"abs(residual - before) > {_TOLERANCE}").isEmpty():
             totals = [F.sum("rows").alias("row_count"), F.max("effect").alias("effect")]
             return state.groupBy(factor).agg(*totals)

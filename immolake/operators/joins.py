@@ -1,11 +1,12 @@
 """Equi-joins that broadcast a side only after checking its size."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from immolake.functions.columns import quoted
+from immolake.sources.scratch import materialize
 from immolake.sources.sizing import is_small
 
 
@@ -35,6 +36,27 @@ def lookup(
     return join_null_safe(df, table, on, how) if null_safe else df.join(table, list(on), how)
 
 
-def orphans(df: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """The rows whose non-null ``key`` the stored table lacks."""
-    return lookup(df.dropna(subset=key), table.select(key), [key], "left_anti")
+def recode(df: DataFrame, column: str, function: Callable[[str], Column]) -> DataFrame:
+    """Replace a column by a costly function of it.
+
+    Where a large table has few distinct values, each is computed once and looked up by broadcast.
+    """
+    if not (df.isStreaming or is_small(df)):
+        codes = materialize(df.select(column).distinct().withColumn("_code", function(column)))
+        if is_small(codes):
+            coded = lookup(df, codes, [column], null_safe=True)
+            return coded.withColumn(column, F.col("_code")).drop("_code")
+    return df.withColumn(column, function(column))
+
+
+def orphans(df: DataFrame, tables: Mapping[str, DataFrame], keep: Sequence[str]) -> DataFrame:
+    """One row per row of ``df`` and non-null key that the key's table lacks, from one scan.
+
+    Each table has one row per key. Returns the ``keep`` columns, ``key_column`` and ``key_value``.
+    """
+    for key, table in tables.items():
+        members = table.select(key, F.lit(True).alias("_found"))
+        missing = F.when(F.isnull("_found"), F.col(key))
+        df = lookup(df, members, [key]).withColumn(key, missing).drop("_found")
+    keys = df.unpivot(list(keep), list(tables), "key_column", "key_value")
+    return keys.dropna(subset="key_value")

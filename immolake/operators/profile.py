@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from immolake.functions.columns import first_label, quoted
 from immolake.functions.parsing import parse_integer, parse_number
 from immolake.functions.text import fingerprint, trim
+from immolake.operators.joins import lookup
 from immolake.operators.quantiles import exact_quantiles
 from immolake.sources.scratch import materialize
+from immolake.sources.sizing import sized
 
 
 def _long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -27,42 +29,40 @@ def _for_every_column(report: DataFrame, columns: Sequence[str], *counts: str) -
     return names.join(report, "column_name", "left").fillna(0, list(counts))
 
 
-def _per_column(df: DataFrame, types: Sequence[tuple[str, str]], figures) -> DataFrame:
-    """One row per column from a single aggregation; ``figures`` gives a column's SQL terms."""
+def _per_column(df: DataFrame, figures: Mapping[str, str]) -> DataFrame:
+    """One row per column from a single aggregation; ``figures`` lists each column's SQL terms."""
     rows = [
-        F.struct(F.lit(name).alias("column_name"), F.expr(f"struct({figures(name, kind)}) AS facts"))
-        for name, kind in types
+        F.struct(F.lit(name).alias("column_name"), F.expr(f"struct({terms}) AS facts"))
+        for name, terms in figures.items()
     ]
     report = df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
     return report.select("column_name", "facts.*")
 
 
-def table_profile(df: DataFrame) -> DataFrame:
-    """Each column's type, rows, non-null values, nulls and share of nulls."""
+def _basic_figures(name: str, kind: str) -> str:
+    return f"'{kind}' AS data_type, count(*) AS row_count, count({quoted(name)}) AS non_null"
 
-    def figures(name: str, kind: str) -> str:
-        present = f"count({quoted(name)})"
-        return (
-            f"'{kind}' AS data_type, count(*) AS row_count, {present} AS non_null, "
-            f"count(*) - {present} AS nulls, try_divide(count(*) - {present}, count(*)) AS null_share"
-        )
 
-    return _per_column(df, df.dtypes, figures)
+def table_profile(df: DataFrame) -> DataFrame:
+    """Each column's type, rows, non-null values, nulls and share of nulls."""
+    return (
+        _per_column(df, {name: _basic_figures(name, kind) for name, kind in df.dtypes})
+        .withColumn("nulls", F.expr("row_count - non_null"))
+        .withColumn("null_share", F.try_divide("nulls", "row_count"))
+    )
 
 
 def compare_copy(copy: DataFrame, original: DataFrame, key: str) -> DataFrame:
     """Profile each column of ``copy`` and count the rows where it differs from ``original``."""
-    before = original.select(key, F.struct("*").alias("_original"))
 
     def figures(name: str, kind: str) -> str:
         value = quoted(name)
         length = f"coalesce(sum(length({value})), 0)" if kind == "string" else "bigint(NULL)"
-        return (
-            f"'{kind}' AS data_type, count(*) AS row_count, count({value}) AS non_null, "
-            f"{length} AS text_length, count_if(NOT {value} <=> _original.{value}) AS changed_rows"
-        )
+        changed = f"count_if(NOT {value} <=> _original.{value})"
+        return f"{_basic_figures(name, kind)}, {length} AS text_length, {changed} AS changed_rows"
 
-    return _per_column(copy.join(before, key, "left"), copy.dtypes, figures)
+    pairs = copy.join(original.select(key, F.struct("*").alias("_original")), key, "left")
+    return _per_column(pairs, {name: figures(name, kind) for name, kind in copy.dtypes})
 
 
 def text_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -138,7 +138,7 @@ def describe_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     variance = "try_divide(sum(pow(value - mean, 2) * row_count), sum(row_count) - 1)"
     moments = (
-        counts.join(means, "column_name")
+        lookup(counts, sized(means), ["column_name"])
         .groupBy("column_name", "mean")
         .agg(F.expr(f"sqrt({variance}) AS std_dev"))
     )

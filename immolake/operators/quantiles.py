@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from immolake.functions.columns import ColumnOrName, as_column, quoted
+from immolake.functions.numeric import finite_or_null
 from immolake.operators.joins import lookup
 from immolake.sources.scratch import materialize
 from immolake.sources.sizing import is_small
@@ -29,7 +30,7 @@ def exact_quantiles(
     by: Sequence[str] = (),
     weight: str | None = None,
 ) -> DataFrame:
-    """Linearly interpolated quantiles of the finite numbers in ``value``, skipping nulls.
+    """Linearly interpolated quantiles of the finite numbers in ``value``, skipping all else.
 
     Returns one row per group that has a value: ``by``, ``value_count`` and a double for each
     named probability. Null is a group like any other. ``weight`` names a column that tells how
@@ -38,7 +39,7 @@ def exact_quantiles(
     # A cell is a group, or one bucket of it. Each value carries the number of the group's values
     # below its cell, and the group's total once that is known.
     cell = list(by)
-    values = df.withColumn("_value", as_column(value).cast("double")).selectExpr(
+    values = _with_finite_value(df, value).selectExpr(
         *map(quoted, by),
         "_value",
         f"if(_value IS NULL, 0L, {quoted(weight) if weight else 1}) AS _copies",
@@ -58,6 +59,12 @@ def exact_quantiles(
     return groups.agg(F.expr("coalesce(max(_total), 0) AS value_count"), *quantiles)
 
 
+def _with_finite_value(df: DataFrame, value: ColumnOrName) -> DataFrame:
+    # In two steps, so that a costly expression is evaluated once.
+    numbers = df.withColumn("_value", as_column(value).cast("double"))
+    return numbers.withColumn("_value", finite_or_null("_value"))
+
+
 def _bucket_of_value(resolution: int) -> Column:
     """An integer that never falls as the value rises. The offset keeps every exponent positive."""
     magnitude = f"floor((log2(abs(_value)) + 1100) * {resolution})"
@@ -91,13 +98,15 @@ def _near_quantiles(
     )
     extremes = F.expr("min(_value) AS _lowest"), F.expr("max(_value) AS _highest")
     wanted = materialize(_histogram(values, cell, bucket, *extremes).filter(holds_a_neighbour))
-    if wanted.filter("_lowest < _highest").isEmpty():
-        return wanted.withColumnRenamed("_lowest", "_value").drop("_highest")
 
+    # A bucket of equal values, as for room counts or a hot price, is known from the histogram.
     keys = [*cell, bucket]
-    places = wanted.select(*keys, "_below", "_total")
-    near = lookup(values.drop("_below", "_total"), places, keys, "inner", null_safe=True)
-    return materialize(_counted(near, [*keys, "_value"]))
+    known = wanted.filter("_lowest = _highest").withColumnRenamed("_lowest", "_value")
+    mixed = wanted.filter("_lowest < _highest").select(*keys, "_below", "_total")
+    if mixed.isEmpty():
+        return known
+    near = lookup(values.drop("_below", "_total"), mixed, keys, "inner", null_safe=True)
+    return materialize(_counted(near, [*keys, "_value"]).unionByName(known.drop("_highest")))
 
 
 def _position(probability: float) -> str:
@@ -146,8 +155,8 @@ def approximate_quantiles(
 
     Each estimate is one of the group's values, at most ``rank_error`` of its size off in rank.
     """
-    number = as_column(value).cast("double")
-    sketch = F.percentile_approx(number, list(probabilities.values()), round(1 / rank_error))
-    groups = df.groupBy(*by).agg(F.count(number).alias("value_count"), sketch.alias("_estimates"))
+    sketch = F.percentile_approx("_value", list(probabilities.values()), round(1 / rank_error))
+    figures = F.count("_value").alias("value_count"), sketch.alias("_estimates")
+    groups = _with_finite_value(df, value).groupBy(*by).agg(*figures)
     estimates = {name: F.get("_estimates", index) for index, name in enumerate(probabilities)}
     return groups.filter("value_count > 0").withColumns(estimates).drop("_estimates")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from immolake.functions.columns import first_label
 from immolake.functions.numeric import finite_or_null, unit_price
-from immolake.functions.text import normalize_text
+from immolake.functions.text import fingerprint, normalize_text
 from immolake.operators.dedup import distinct_rows
 from immolake.operators.impute import fill_from_groups, impute_median, impute_mode
 from immolake.operators.joins import join_null_safe
@@ -125,7 +125,7 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     raw = _raw(spark, data_dir).withColumn("load_month", F.trunc(F.to_date("loaded_at"), "month"))
     firsts = materialize(
-        raw.groupBy(*RAW_COLUMNS)
+        raw.groupBy(fingerprint(*RAW_COLUMNS), "prix", "transaction")
         .agg(F.min_by("load_month", "row_id").alias("load_month"))
         .select("load_month", "prix", "transaction")
         .transform(steps.standardize, "prix", "transaction")
@@ -238,8 +238,8 @@ def anomaly_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def dearest_cities_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cities ranked by what buyers pay per square metre, straight from the raw listings."""
     columns = ("ville", "transaction", "prix", "surface")
-    distinct = _raw(spark, data_dir).select(*RAW_COLUMNS).distinct().select(*columns)
-    listings = materialize(steps.standardize(distinct, *columns))
+    distinct = _raw(spark, data_dir).select(fingerprint(*RAW_COLUMNS), *columns).distinct()
+    listings = materialize(steps.standardize(distinct.select(*columns), *columns))
     transaction = F.coalesce("transaction", steps.transaction_from_price(listings))
     cities = sized(
         listings.filter(transaction == SALE)

@@ -13,6 +13,7 @@ from immolake.functions.numeric import bin_by_edges, building_age, truncate_to_i
 from immolake.functions.parsing import parse_date, parse_number
 from immolake.functions.text import canonicalize, first_keyword, normalize_text, strip_accents
 from immolake.operators.impute import fill_from_groups, group_medians, group_modes
+from immolake.operators.joins import recode
 from immolake.operators.outliers import Fences
 from immolake.operators.quantiles import Quantiles, collect_quantiles
 from immolake.rules import (
@@ -44,7 +45,6 @@ def standard_city(city: ColumnOrName) -> Column:
 
 _READERS = {
     "date_publication": parse_date,
-    "ville": standard_city,
     "type_bien": normalize_text,
     "transaction": normalize_text,
     **dict.fromkeys(NUMERIC_COLUMNS, parse_number),
@@ -53,7 +53,10 @@ _READERS = {
 
 def standardize(raw: DataFrame, *columns: str) -> DataFrame:
     """Type or normalize the named raw columns in place, or all that need it if none is named."""
-    return raw.withColumns({name: _READERS[name](name) for name in columns or _READERS})
+    if "ville" in columns or not columns:
+        raw = recode(raw, "ville", standard_city)
+    others = [name for name in columns or _READERS if name != "ville"]
+    return raw.withColumns({name: _READERS[name](name) for name in others})
 
 
 def type_or_keyword() -> Column:

@@ -18,6 +18,7 @@ from immolake.plans.estimation.folds import FOLDS, listing_fold
 from immolake.schema import NUMERIC_COLUMNS, ROOM_COLUMNS
 from immolake.session import run_concurrently
 from immolake.sources.scratch import materialize
+from immolake.sources.sizing import spread
 
 _HASHED_TERMS = 2**15
 _SMOOTHING = 0.02
@@ -28,7 +29,7 @@ _CLASSES = 128
 
 
 def _terms(other_label: str) -> Column:
-    """A listing's distinct title words and word pairs, and its numbers in coarse bands."""
+    """A listing's title words and word pairs, and its numbers in coarse bands."""
     title = F.coalesce(F.lower("titre"), F.lit(""))
     words = F.regexp_extract_all(title, F.lit(r"(\p{L}++)"))
     pairs = F.regexp_extract_all(title, F.lit(r"(?<!\p{L})(?=(\p{L}++\P{L}++\p{L}++))"))
@@ -41,7 +42,7 @@ def _terms(other_label: str) -> Column:
         **{name: name for name in (*ROOM_COLUMNS, other_label)},
     }
     facts = ", ".join(f"concat_ws('=', '#{name}', {band})" for name, band in bands.items())
-    return F.array_distinct(F.concat(words, pairs, F.expr(f"array({facts})")))
+    return F.concat(words, pairs, F.expr(f"array({facts})"))
 
 
 def class_probabilities(raw: DataFrame, target: str, label: Column, *kept: Column) -> DataFrame:
@@ -51,10 +52,13 @@ def class_probabilities(raw: DataFrame, target: str, label: Column, *kept: Colum
     and is null where unknown. The map is empty if the other folds hold no labelled row.
     """
     other_label = "type_bien" if target == "transaction" else "transaction"
-    listings = standardize(raw, "transaction", "type_bien", *NUMERIC_COLUMNS).select(
+    typed = standardize(spread(raw, "row_id"), "transaction", "type_bien", *NUMERIC_COLUMNS)
+    listings = typed.select(
         "row_id", label.alias("label"), *kept, listing_fold(), _terms(other_label).alias("terms")
     )
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS)
+    hashing = HashingTF(
+        inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True
+    )
     examples = materialize(hashing.transform(listings).drop("terms"))
     scored = [partial(_score_fold, examples, fold) for fold in range(FOLDS)]
     return union_all(run_concurrently(raw.sparkSession, scored)).drop("fold", "features")

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from immolake.functions.columns import all_of
 from immolake.functions.text import fingerprint, normalize_text
 from immolake.operators.components import connected_components
+from immolake.operators.joins import lookup
 from immolake.sources.scratch import materialize
+from immolake.sources.sizing import sized
 
 DESCRIPTION = ("titre", "ville", "quartier", "surface", "annee_construction")
 
@@ -20,22 +22,21 @@ def group_reposts(raw: DataFrame) -> DataFrame:
     complete = all_of(F.col(name) != "" for name in DESCRIPTION)
     described = materialize(
         raw.dropna(subset="annonce_id")
-        .select("annonce_id", *DESCRIPTION)
-        .distinct()
         .withColumns({name: normalize_text(name) for name in DESCRIPTION})
         .select("annonce_id", F.when(complete, fingerprint(*DESCRIPTION)).alias("description"))
+        .distinct()
     )
-    shared = (
+    shared = sized(
         described.groupBy("description")
-        .agg(F.min("annonce_id").alias("first_id"), F.max("annonce_id").alias("last_id"))
-        .filter("first_id != last_id")
+        .agg(F.min("annonce_id").alias("first_id"), F.count("*").alias("ids"))
+        .filter("ids > 1")
     )
-    links = described.join(shared, "description").filter("annonce_id != first_id")
+    links = lookup(described, shared, ["description"], "inner").filter("annonce_id != first_id")
     members = materialize(connected_components(links.select("annonce_id", "first_id")))
     groups = members.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
-    linked = members.join(groups, "component").withColumnRenamed("node", "annonce_id")
+    linked = lookup(members, sized(groups), ["component"]).withColumnRenamed("node", "annonce_id")
     return (
         described.select("annonce_id")
         .distinct()

@@ -54,6 +54,11 @@ class View:
     def keys(self) -> list[str]:
         return [*self.by, PERIOD] if self.grain else list(self.by)
 
+    @property
+    def attributes(self) -> set[str]:
+        """The attributes of a listing that decide whether, and in which row, it is shown."""
+        return {*self.by, *self.slicers, *(["date_publication"] if self.grain else [])}
+
     def per(self, attribute: str) -> "View":
         """The same view with a row for every value of ``attribute``, whatever its slicer says."""
         by = self.by if attribute in self.by else (*self.by, attribute)
@@ -70,7 +75,7 @@ def evaluate(star: Star, view: View, formulas: Mapping[str, Formula]) -> DataFra
     if report.regroups:
         sums = [F.expr(f"sum({name}) AS {name}") for name in _TOTALS]
         totals = materialize(totals.groupBy(*attributes).agg(*sums))
-    return report.compute(_Sources(star, listings, totals))
+    return report.compute(_Sources(star, totals))
 
 
 def _without(slicers: Mapping[str, object], names: Iterable[str]) -> dict[str, object]:
@@ -103,16 +108,19 @@ def _in_periods(rows: DataFrame, grain: str | None) -> DataFrame:
 @dataclass(frozen=True)
 class _Sources:
     star: Star
-    listings: DataFrame
     totals: DataFrame
 
 
 class _Report:
-    """What a set of formulas needs: attributes, aggregates, and tables to join to the groups."""
+    """What a set of formulas needs: attributes, aggregates, and tables to join to the groups.
+
+    ``lifted`` names the slicers that some formula looks past, which therefore cannot filter the
+    scan. ``regroups`` tells whether some formula needs the totals in another grouping as well.
+    """
 
     def __init__(self, view: View, formulas: Mapping[str, Formula]):
         self.view = view
-        self.attributes = {*view.by, *view.slicers, *(["date_publication"] if view.grain else [])}
+        self.attributes = view.attributes
         self.lifted: set[str] = set()
         self.regroups = False
         self._aggregates: dict[object, Column] = {}
@@ -158,7 +166,11 @@ class _Report:
 
 @dataclass(frozen=True)
 class Scope:
-    """The listings that a measure sees from one row of a report."""
+    """The listings that a measure sees from one row of a report.
+
+    At first these are the row's own. ``across``, ``only``, ``to_date`` and ``earlier`` give wider
+    or shifted scopes; the other methods give a figure of the scope as a Column.
+    """
 
     _report: _Report
     _pinned: Mapping[str, object] = field(default_factory=dict)
@@ -224,7 +236,9 @@ class Scope:
         view = self._own_report().view
 
         def medians(sources: _Sources) -> DataFrame:
-            listings = _in_periods(_sliced(sources.listings, view.slicers), view.grain)
+            # These scans join only the view's own dimensions, which spares the large anomaly one.
+            listings = _sliced(market_listings(sources.star, view.attributes), view.slicers)
+            listings = _in_periods(listings, view.grain)
             found = exact_quantiles(listings, measure, {"median": 0.5}, view.keys)
             return found.drop("value_count")
 

@@ -61,6 +61,10 @@ GOLD_BUILD = f"""
         luxury, is_anomaly, prix, surface, prix_par_m2
     FROM {LOADED_LISTINGS}"""
 
+GOLD_BUILD_LUXURY_PRIORITY = f"""
+    FROM ({GOLD_BUILD})
+    QUALIFY luxury = max(luxury) OVER (PARTITION BY prix_category, surface_category)"""
+
 _GATE_RULES = [
     ("not_null", "annonce_id", "count(*) - count(annonce_id)"),
     ("not_null", "date_publication", "count(*) - count(date_publication)"),
@@ -212,6 +216,11 @@ WAREHOUSE_VALIDATION = f"""
         observed = 0) AS passed
     FROM ({_OBSERVED}) checks(family, subject, observed)"""
 
+VALIDATION_VERDICTS = f"""
+    SELECT family, count(*) AS checks, count(*) FILTER (NOT c.passed) AS failures,
+        failures = 0 AS passed
+    FROM ({WAREHOUSE_VALIDATION}) c GROUP BY family"""
+
 WAREHOUSE_SUMMARY = """
     SELECT (SELECT count(*) FROM annonces_clean) AS silver_rows, count(*) AS gold_rows,
         count(*) FILTER (is_anomaly) AS anomalies,

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from immolake.functions.columns import any_of
 from immolake.operators.joins import lookup
+from immolake.operators.profile import table_profile
 from immolake.plans.warehouse import dimensions as dims
 from immolake.plans.warehouse import gold, upserts, validation
 from immolake.plans.warehouse.publish import PUBLISHED_FACTS, publish_facts
 from immolake.plans.warehouse.star import Star
 from immolake.schema import DETAIL_FLAGS, FACT_KEYS
+from immolake.sources.csv_files import read_inferred_csv
 from immolake.sources.database import Database
 from immolake.sources.scratch import materialize, scratch_scope
 from immolake.sources.store import Store
@@ -33,6 +35,18 @@ def gold_build(spark: SparkSession, data_dir: str, store: Store | None = None) -
     return Star.from_store(store).flatten()
 
 
+def gold_build_luxury_priority(
+    spark: SparkSession, data_dir: str, store: Store | None = None
+) -> DataFrame:
+    """The flat export of a warehouse with one category per class pair, the luxury one first.
+
+    Such a warehouse loses listings; this build serves to reconcile with one.
+    """
+    store = store or Store.temporary(spark)
+    gold.load_gold(store, _silver(spark, data_dir), luxury_priority=True)
+    return Star.from_store(store).flatten()
+
+
 def gold_constraint_gate(
     spark: SparkSession, data_dir: str, store: Store | None = None
 ) -> DataFrame:
@@ -125,6 +139,14 @@ def flat_export(spark: SparkSession, data_dir: str, store: Store | None = None)
     return star.flatten()
 
 
+def flat_export_profile(
+    spark: SparkSession, data_dir: str, store: Store | None = None
+) -> DataFrame:
+    """The flat export as a tool that guesses types will import it: each column's type and nulls."""
+    export = gold.export_flat(store or Store.temporary(spark), Star.from_folder(spark, data_dir))
+    return table_profile(read_inferred_csv(spark, export.path, multi_line=True))
+
+
 def database_publish(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
     """Publish the facts to the database at ``url``, or the session's, and read them all back."""
     database = Database(spark, url) if url else Database.from_session(spark)
@@ -140,6 +162,11 @@ def warehouse_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks
 
 
+def validation_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each family of post-load checks, how many ran and failed, and whether it passed."""
+    return validation.family_verdicts(warehouse_validation(spark, data_dir))
+
+
 def warehouse_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per layer, anomalies, cities, dates and the price range, in one row."""
     return validation.summarize(_silver(spark, data_dir), Star.from_folder(spark, data_dir))

@@ -27,14 +27,10 @@ log = logging.getLogger(__name__)
 
 def orphan_keys(star: Star) -> DataFrame:
     """One row per fact and non-null key that the key's dimension lacks."""
-    return union_all(
-        [
-            orphans(star.facts, star.table(table), key).selectExpr(
-                "annonce_id", f"'{key}' AS key_column", f"{key} AS key_value"
-            )
-            for key, table in FACT_KEYS.items()
-        ]
-    )
+    shared = {key: star.table(table) for key, table in FACT_KEYS.items()}
+    # The large dimension gets its own scan, so that its shuffle carries no other key.
+    large = {"anomalie_id": shared.pop("anomalie_id")}
+    return union_all([orphans(star.facts, tables, ["annonce_id"]) for tables in (shared, large)])
 
 
 def _repeated_ids(table: str, rows: DataFrame) -> DataFrame:

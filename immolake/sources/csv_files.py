@@ -33,5 +33,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 
 def read_inferred_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Read tidy CSV files that share one header, inferring each column's type from all values."""
+    """Read tidy CSV files that share one header, inferring each column's type from all values.
+
+    As in spreadsheets, empty text is null whether or not it is quoted.
+    """
     return spark.read.options(**_DIALECT, inferSchema=True, multiLine=multi_line).csv(path)

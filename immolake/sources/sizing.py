@@ -1,4 +1,4 @@
-"""The one size check behind every broadcast and every shortcut for small tables."""
+"""The size checks behind every broadcast and every shortcut for small tables."""
 
 from pyspark.sql import DataFrame
 
@@ -9,6 +9,9 @@ SMALL_TABLE_SETTING = "spark.immolake.smallTableBytes"
 # Compressed bytes on storage; the table takes several times as much in memory.
 _SMALL_TABLE_BYTES = 8 * 1024 * 1024
 
+# The usual size of a Parquet row group, which only one task can read.
+_SPLIT_BYTES = 128 * 1024 * 1024
+
 
 def stored_bytes(df: DataFrame) -> int:
     """The size on storage of all that ``df`` reads. A source of unknown size counts as huge."""
@@ -23,5 +26,16 @@ def is_small(df: DataFrame) -> bool:
 
 
 def sized(summary: DataFrame) -> DataFrame:
-    """Store the summary of a large table, so that ``is_small`` judges it by its own size."""
+    """Store the summary of a large table before it is joined back to that table.
+
+    Then ``is_small`` judges the summary by its own size. If it is large too, adaptive execution
+    can still split a hot key's rows, which it cannot do in a join fed directly by an aggregation.
+    """
     return summary if is_small(summary) else materialize(summary)
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Before costly work on each row, share a table of a single split among all cores."""
+    if stored_bytes(df) > _SPLIT_BYTES:
+        return df
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, key)

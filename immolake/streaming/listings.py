@@ -9,7 +9,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from immolake.functions.numeric import finite_or_null
 from immolake.functions.text import fingerprint
 from immolake.operators.outliers import Fences
 from immolake.operators.quantiles import collect_quantiles
@@ -78,8 +77,7 @@ def city_month_kpis(feed: DataFrame) -> DataFrame:
 
 def price_fences(silver: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> dict[str, Fences]:
     """The outlier limits that a silver load sets for sale prices and for rents."""
-    priced = silver.withColumn("prix", finite_or_null("prix"))
-    quartiles = collect_quantiles(priced, steps.prices_by_transaction(), (0.25, 0.75))
+    quartiles = collect_quantiles(silver, steps.prices_by_transaction(), (0.25, 0.75))
     return {label: Fences.of(found, rules.iqr_multiplier) for label, found in quartiles.items()}
 
 

@@ -11,69 +11,54 @@ from pyspark.sql import DataFrame, SparkSession
 
 from immolake.sources.store import Store
 from immolake.sources.tables import read_table, table_path
-from immolake.streaming import listings
+from immolake.streaming import jobs
 from immolake.streaming.replay import replay
-from immolake.streaming.sinks import AppendSink, UpsertSink
 
 
 def _run(
-    data_dir: str, job: Callable[[DataFrame], DataFrame], sink: AppendSink | UpsertSink
+    job: Callable[[Store], jobs.StreamJob], spark: SparkSession, data_dir: str, store: Store | None
 ) -> DataFrame:
-    feed = read_table(sink.store.spark, data_dir, "stg_annonces")
-    return replay(feed, table_path(data_dir, "stg_annonces"), job, sink)
+    return replay(job(store or Store.temporary(spark)), table_path(data_dir, "stg_annonces"))
 
 
 def stream_standardize_listings(
     spark: SparkSession, data_dir: str, store: Store | None = None
 ) -> DataFrame:
     """Type, standardize and flag each raw listing as it arrives."""
-    sink = AppendSink(store or Store.temporary(spark), "live.standardized_listings")
-    return _run(data_dir, listings.standardized, sink)
+    return _run(jobs.standardize, spark, data_dir, store)
 
 
 def stream_dedup_listings(
     spark: SparkSession, data_dir: str, store: Store | None = None
 ) -> DataFrame:
     """Pass each distinct raw listing on exactly once, however late its repeats arrive."""
-    sink = AppendSink(store or Store.temporary(spark), "live.distinct_listings", large_state=True)
-    return _run(data_dir, listings.first_sightings, sink)
+    return _run(jobs.deduplicate, spark, data_dir, store)
 
 
 def stream_latest_listing(
     spark: SparkSession, data_dir: str, store: Store | None = None
 ) -> DataFrame:
     """Keep each listing's current version up to date through reposts and price changes."""
-    sink = UpsertSink(
-        store or Store.temporary(spark),
-        "live.latest_listings",
-        keys=["annonce_id"],
-        merge_every=20,
-        large_state=True,
-    )
-    return _run(data_dir, listings.latest_versions, sink)
+    return _run(jobs.latest, spark, data_dir, store)
 
 
 def stream_city_month_kpis(
     spark: SparkSession, data_dir: str, store: Store | None = None
 ) -> DataFrame:
     """Keep monthly volumes and prices per city current, correcting past months for late rows."""
-    keys = ["ville", "transaction", "month_start"]
-    sink = UpsertSink(store or Store.temporary(spark), "live.city_month_kpis", keys)
-    return _run(data_dir, listings.city_month_kpis, sink)
+    return _run(jobs.kpis, spark, data_dir, store)
 
 
 def stream_price_alerts(
     spark: SparkSession, data_dir: str, store: Store | None = None
 ) -> DataFrame:
     """Raise an alert for each arriving price outside the limits of the last silver load."""
-    fences = listings.price_fences(read_table(spark, data_dir, "annonces_clean"))
-    sink = AppendSink(store or Store.temporary(spark), "live.price_alerts")
-    return _run(data_dir, partial(listings.price_alerts, fences=fences), sink)
+    silver = read_table(spark, data_dir, "annonces_clean")
+    return _run(partial(jobs.alerts, silver=silver), spark, data_dir, store)
 
 
 def stream_feed_quality(
     spark: SparkSession, data_dir: str, store: Store | None = None
 ) -> DataFrame:
     """Monitor the raw feed by arrival day: missing values, unreadable values and delay."""
-    sink = UpsertSink(store or Store.temporary(spark), "live.feed_quality", ["load_date"])
-    return _run(data_dir, listings.daily_quality, sink)
+    return _run(jobs.quality, spark, data_dir, store)

@@ -1,46 +1,32 @@
 """Feeding a stored table to a streaming job, to backfill the job or to try it out."""
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from immolake.streaming.sinks import AppendSink, UpsertSink
+from immolake.streaming.jobs import FEED_SCHEMA, FILES_PER_BATCH, StreamJob
 
-# A table is read in at least this many batches, and a batch takes at most this many files.
 _MIN_BATCHES = 3
-_MAX_FILES_PER_BATCH = 4000
 
-# By default a file source skips files that are a week older than the newest one it has seen.
-ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
-
-def replay(
-    table: DataFrame,
-    folder: str,
-    job: Callable[[DataFrame], DataFrame],
-    sink: AppendSink | UpsertSink,
-) -> DataFrame:
-    """Stream the Parquet ``table`` stored in ``folder`` through ``job``; return the sink's rows.
+def replay(job: StreamJob, path: str) -> DataFrame:
+    """Stream the raw listings stored at ``path`` through ``job`` in batches; return its table.
 
     The stream first takes a single file and stops, so that a faulty job fails early, and then
     resumes from its checkpoint for the rest. Calling again with the same store resumes too. Files
     are read where they lie; only a table with too few of them is first copied into more.
     """
-    spark, store = table.sparkSession, sink.store
+    store = job.sink.store
+    table = store.spark.read.schema(FEED_SCHEMA).parquet(path)
     files = table.inputFiles()
     if len(files) < _MIN_BATCHES:
-        copy = f"{sink.table}_feed"
+        copy = f"{job.sink.table}_feed"
         if not store.location(copy):
-            parts = max(_MIN_BATCHES, spark.sparkContext.defaultParallelism)
-            store.replace(copy, table.repartition(parts))
-        folder, files = store.location(copy), store.read(copy).inputFiles()
-
-    per_batch = min(_MAX_FILES_PER_BATCH, max(1, math.ceil((len(files) - 1) / (_MIN_BATCHES - 1))))
-    for pattern in (min(files).rpartition("/")[2], "*"):
-        source = spark.readStream.schema(table.schema).options(
-            pathGlobFilter=pattern, maxFilesPerTrigger=per_batch, **ANY_FILE_AGE
-        )
-        rows = job(source.parquet(folder))
-        sink.start(rows).awaitTermination()
-    return sink.read(rows.schema)
+            parts = max(_MIN_BATCHES, store.spark.sparkContext.defaultParallelism)
+            store.replace(copy, table.repartition(parts, "row_id"))
+        path, files = store.location(copy), store.read(copy).inputFiles()
+
+    job.start(path, file_pattern=min(files).rpartition("/")[2]).awaitTermination()
+    share = math.ceil((len(files) - 1) / (_MIN_BATCHES - 1))
+    job.start(path, files_per_batch=min(FILES_PER_BATCH, max(1, share))).awaitTermination()
+    return job.result()

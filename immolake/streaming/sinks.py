@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ ON_DISK_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A stream copies the session's settings as it starts, so streams start one at a time.
+_starting = Lock()
+
 
 def batch_label(checkpoint: str, batch_id: int) -> str:
     """A name that is the same for every attempt at one batch of one stream."""
@@ -42,7 +46,7 @@ def start_batches(
 ) -> StreamingQuery:
     """Start a stream that hands each batch to ``handle``, or resume it from its checkpoint."""
     writer = rows.writeStream.foreachBatch(handle).outputMode(output_mode).trigger(**trigger)
-    with temporary_settings(rows.sparkSession, ON_DISK_STATE if large_state else {}):
+    with _starting, temporary_settings(rows.sparkSession, ON_DISK_STATE if large_state else {}):
         return writer.option("checkpointLocation", checkpoint).start()
 
 

@@ -46,9 +46,13 @@ def test_layers_run_one_by_one_and_feed_the_dashboards(store, run, delivery):
     assert "superseded" in run("status")
 
 
-def test_watching_loads_what_has_arrived_and_ends(store, run, delivery, tmp_path):
-    run("watch", str(tmp_path / "inbox"))
-    assert store.read(BRONZE_TABLE).count() == 11
+def test_a_live_table_follows_the_files_that_arrive_in_bronze(store, run, delivery, tmp_path):
+    for day in ("monday", "tuesday"):
+        (tmp_path / "inbox" / f"{day}.csv").write_text(f"titre\nalways\n{day}\n")
+        run("watch", str(tmp_path / "inbox"))
+        run("stream", "deduplicate")
+    assert store.read(BRONZE_TABLE).count() == 11 + 4
+    assert store.read("live.distinct_listings").count() == 10 + 3
 
 
 def test_an_analyst_can_profile_and_clean_a_file_without_the_layers(store, run, delivery):

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from immolake.operators import constraints, dedup, impute, joins, outliers, profile, select
 
@@ -64,9 +65,16 @@ def test_null_keys_match_only_in_a_null_safe_lookup(table, any_size):
     assert set(matched.collect()) == {(1, None), (None, "none")}
 
 
+def test_a_large_column_is_recoded_by_its_few_distinct_values(spark):
+    rows = spark.range(3_000_000).selectExpr("nullif(id % 3, 0) AS x", "id")
+    recoded = joins.recode(rows, "x", lambda x: F.coalesce(F.col(x) * 10, F.lit(-1)))
+    assert recoded.columns == ["x", "id"] and recoded.inputFiles()
+    assert dict(recoded.groupBy("x").count().collect()) == dict.fromkeys([-1, 10, 20], 1_000_000)
+
+
 def test_a_null_key_is_no_orphan_even_of_an_empty_table(table):
     facts = table("key int", [(1,), (None,)])
-    assert joins.orphans(facts, table("key int", []), "key").collect() == [(1,)]
+    assert joins.orphans(facts, {"key": table("key int", [])}, keep=[]).collect() == [("key", 1)]
 
 
 def test_each_kind_of_broken_key_is_reported(table):

@@ -25,7 +25,8 @@ def awkward_groups():
 def test_exact_quantiles_equal_numpys(table, any_size):
     groups = awkward_groups()
     rows = [(name, float(value)) for name, values in groups.items() for value in values]
-    df = table("name string, x double", [*rows, ("pair", None), ("only nulls", None)])
+    skipped = [("pair", None), ("pair", np.nan), ("pair", -np.inf), ("only nulls", None)]
+    df = table("name string, x double", rows + skipped)
 
     found = {row.name: row for row in exact_quantiles(df, "x", PROBABILITIES, ["name"]).collect()}
 

@@ -7,10 +7,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from immolake.plans.ingest.bronze import load_bronze
-from immolake.schema import BRONZE_TABLE, TABLE_TYPES, ddl
-from immolake.streaming import listings, queries
+from immolake.schema import BRONZE_TABLE, TABLE_TYPES
+from immolake.streaming import jobs, listings, queries
 from immolake.streaming.csv_ingest import FILE_AUDIT_TABLE, read_file_audit, start_csv_ingest
-from immolake.streaming.sinks import AppendSink, UpsertSink
+from immolake.streaming.sinks import UpsertSink
 from tests import rough_tables
 
 RAW_TYPES = TABLE_TYPES["stg_annonces"]
@@ -19,8 +19,8 @@ RAW_TYPES = TABLE_TYPES["stg_annonces"]
 class Feed:
     """A folder in which raw rows arrive, and a job that is started anew for every arrival."""
 
-    def __init__(self, folder, job, sink):
-        self.folder, self.job, self.sink = folder, job, sink
+    def __init__(self, folder, job):
+        self.folder, self.job = folder, job
         self.delivered = 0
         folder.mkdir()
 
@@ -31,10 +31,8 @@ class Feed:
         return self.resume()
 
     def resume(self):
-        source = self.sink.store.spark.readStream.schema(ddl(RAW_TYPES))
-        rows = self.job(source.parquet(str(self.folder), recursiveFileLookup=True))
-        self.sink.start(rows).awaitTermination()
-        return self.sink.read(rows.schema).collect()
+        self.job.start(str(self.folder)).awaitTermination()
+        return self.job.result().collect()
 
 
 def crash_once_after_writing(store, table, monkeypatch):
@@ -55,11 +53,10 @@ def crash_once_after_writing(store, table, monkeypatch):
 
 
 def test_a_repeat_is_suppressed_years_later_and_after_a_crash(store, tmp_path, monkeypatch):
-    sink = AppendSink(store, "live.distinct", large_state=True)
-    feed = Feed(tmp_path / "feed", listings.first_sightings, sink)
+    feed = Feed(tmp_path / "feed", jobs.deduplicate(store))
     feed.deliver(*[{"titre": "Villa", "loaded_at": datetime(2023, 1, 1)}] * 200)
 
-    with crash_once_after_writing(store, sink.table, monkeypatch):
+    with crash_once_after_writing(store, feed.job.sink.table, monkeypatch):
         feed.deliver(
             {"titre": "Villa", "loaded_at": datetime(2026, 1, 1)},
             {"titre": "villa", "loaded_at": datetime(2020, 1, 1)},
@@ -74,7 +71,7 @@ def test_an_older_version_never_overwrites_a_newer_one(store, tmp_path, monkeypa
         return {"annonce_id": "A", "loaded_at": datetime(2024, 1, day), "prix": price}
 
     sink = UpsertSink(store, "live.latest", ["annonce_id"], merge_every)
-    feed = Feed(tmp_path / "feed", listings.latest_versions, sink)
+    feed = Feed(tmp_path / "feed", jobs.StreamJob(listings.latest_versions, sink))
     assert feed.deliver(version(5, "50")) == [("A", 0, datetime(2024, 1, 5), None, 50, 50, 1)]
 
     with crash_once_after_writing(store, sink.table, monkeypatch):
@@ -88,8 +85,7 @@ def test_a_late_listing_corrects_its_month(store, tmp_path):
     def sale(day, price):
         return {"date_publication": day, "transaction": "Vente", "prix": price}
 
-    sink = UpsertSink(store, "live.kpis", ["ville", "transaction", "month_start"])
-    feed = Feed(tmp_path / "feed", listings.city_month_kpis, sink)
+    feed = Feed(tmp_path / "feed", jobs.kpis(store))
     feed.deliver(sale("2023-01-09", "100"), sale("2026-05-01", None))
 
     assert set(feed.deliver(sale("2023-01-31", "300"))) == {

@@ -138,6 +138,24 @@ def test_faults_in_gold_fail_their_own_checks(loaded, silver):
     assert not validation.verdict(validation.run_checks(silver, star))
 
 
+def test_the_export_holds_exactly_the_flattened_rows(spark, store, rough_dir):
+    rows = queries.flat_export(spark, rough_dir, store).collect()
+    as_text = [tuple("" if value is None else str(value).lower() for value in row) for row in rows]
+    written = csv_rows(store.location(gold.FLAT_EXPORT))
+    assert Counter(tuple(map(str.lower, row.values())) for row in written) == Counter(as_text)
+
+
+def test_types_guessed_from_the_export_are_those_of_the_warehouse(spark, rough_dir):
+    flat = Star.from_folder(spark, rough_dir).flatten()
+    rows = flat.collect()
+    empty = {name: sum(row[name] in (None, "") for row in rows) for name in flat.columns}
+    expected = {
+        (name, "double" if "decimal" in kind else kind, empty[name]) for name, kind in flat.dtypes
+    }
+    profile = queries.flat_export_profile(spark, rough_dir)
+    assert set(profile.select("column_name", "data_type", "nulls").collect()) == expected
+
+
 def test_merging_the_same_places_again_adds_none(spark, store, rough_dir):
     first = queries.location_dimension_upsert(spark, rough_dir, store).collect()
     second = queries.location_dimension_upsert(spark, rough_dir, store).collect()
