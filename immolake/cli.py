@@ -118,6 +118,8 @@ def _stream(store: Store, args: argparse.Namespace) -> None:
     if feed is None:
         raise SystemExit("there is no bronze table yet; load one or pass --feed")
     job = JOBS[args.job](store)
+    if args.from_scratch:
+        job.forget()
     job.start(feed, args.trigger).awaitTermination()
     job.result().show()
 
@@ -183,6 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = command(_stream, live)
     stream.add_argument("job", choices=JOBS)
     stream.add_argument("--feed", help="a folder of raw Parquet files to follow, if not bronze")
+    stream.add_argument("--from-scratch", action="store_true", help="rebuild the live table")
     command(_status)
     command(_reset)
     return parser

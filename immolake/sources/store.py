@@ -145,11 +145,15 @@ class Store:
         drops = sum(self._files.exists(f"{path}/{_DROPPED}") for path in paths)
         return f"{self._folder(table)}/checkpoint-{drops}"
 
+    def drop(self, table: str) -> None:
+        """Drop a table, if there is one."""
+        self._files.touch(f"{self._next_path(table)}/{_DROPPED}")
+        self._remove_own_snapshots(table)
+
     def drop_area(self, area: str) -> None:
         """Drop all tables of an area, half-built ones included."""
         for table in self._known_tables(area):
-            self._files.touch(f"{self._next_path(table)}/{_DROPPED}")
-            self._remove_own_snapshots(table)
+            self.drop(table)
 
     def superseded(self) -> Iterator[str]:
         """The snapshot folders that no reader uses any more. Ask while no load is running."""

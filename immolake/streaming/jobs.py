@@ -3,14 +3,16 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from immolake.schema import SILVER_TABLE, TABLE_TYPES, ddl
+from immolake.sources.files import FileSystem
 from immolake.sources.store import Store
 from immolake.streaming import listings
-from immolake.streaming.sinks import CATCH_UP, AppendSink, Trigger, UpsertSink
+from immolake.streaming.sinks import CATCH_UP, AppendSink, Trigger, UpsertSink, start_batches
 
 FEED_SCHEMA = ddl(TABLE_TYPES["stg_annonces"])
 FILES_PER_BATCH = 4000
@@ -25,6 +27,7 @@ class StreamJob:
 
     transform: Callable[[DataFrame], DataFrame]
     sink: AppendSink | UpsertSink
+    large_state: bool = False
 
     def start(
         self,
@@ -40,13 +43,31 @@ class StreamJob:
             maxFilesPerTrigger=files_per_batch,
             **ANY_FILE_AGE,
         )
-        return self.sink.start(self.transform(source.parquet(feed)), trigger)
+        rows = self.transform(source.parquet(feed))
+        checkpoint = self._checkpoint_for(feed)
+        return start_batches(rows, self.sink.write, checkpoint, trigger, self.large_state)
+
+    def forget(self) -> None:
+        """Drop the job's table and its progress, so that the next start reads the whole feed."""
+        self.sink.store.drop(self.sink.table)
 
     def result(self) -> DataFrame:
         """The job's table, as of its last complete batch."""
         no_rows = self.sink.store.spark.createDataFrame([], FEED_SCHEMA)
         return self.sink.read(self.transform(no_rows).schema)
 
+    def _checkpoint_for(self, feed: str) -> str:
+        """Refuses a second feed, such as a reloaded bronze table, whose rows would count twice."""
+        checkpoint = self.sink.store.checkpoint(self.sink.table)
+        files = FileSystem(self.sink.store.spark, checkpoint)
+        name = sha256(feed.rstrip("/").encode()).hexdigest()
+        followed = files.names_in(f"{checkpoint}/feed")
+        if not followed:
+            files.touch(f"{checkpoint}/feed/{name}")
+        elif name not in followed:
+            raise ValueError(f"{self.sink.table} follows another feed; start it from scratch")
+        return checkpoint
+
 
 def standardize(store: Store) -> StreamJob:
     """Types, standardizes and flags each raw listing."""
@@ -55,16 +76,14 @@ def standardize(store: Store) -> StreamJob:
 
 def deduplicate(store: Store) -> StreamJob:
     """Passes each distinct raw listing on exactly once."""
-    sink = AppendSink(store, "live.distinct_listings", large_state=True)
-    return StreamJob(listings.first_sightings, sink)
+    sink = AppendSink(store, "live.distinct_listings")
+    return StreamJob(listings.first_sightings, sink, large_state=True)
 
 
 def latest(store: Store) -> StreamJob:
     """Keeps the current version of each listing."""
-    sink = UpsertSink(
-        store, "live.latest_listings", ["annonce_id"], merge_every=20, large_state=True
-    )
-    return StreamJob(listings.latest_versions, sink)
+    sink = UpsertSink(store, "live.latest_listings", ["annonce_id"], merge_every=20)
+    return StreamJob(listings.latest_versions, sink, large_state=True)
 
 
 def kpis(store: Store) -> StreamJob:

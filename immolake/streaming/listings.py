@@ -9,15 +9,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from immolake.functions.text import fingerprint
 from immolake.operators.outliers import Fences
 from immolake.operators.quantiles import collect_quantiles
 from immolake.plans.cleaning import steps
 from immolake.rules import DEFAULT_RULES, CleaningRules
 from immolake.schema import RAW_COLUMNS
 
-_SALTS = 64
-
 
 def standardized(feed: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Each row typed, standardized and flagged by the rules that need no other row."""
@@ -33,15 +30,16 @@ def standardized(feed: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataF
 def first_sightings(feed: DataFrame) -> DataFrame:
     """Each distinct combination of the raw columns, the first time it arrives.
 
-    State holds digests, not rows. Copies first meet within salted groups, so that the task which
-    owns a much-repeated listing gets at most one row from each group.
+    ``dropDuplicates`` would send every copy of a much-repeated listing to one task, whereas an
+    aggregation collapses copies before the shuffle. A listing is new if all its copies carry the
+    same batch time, which Spark keeps unchanged when it repeats a batch.
     """
-    salt = F.pmod(F.xxhash64("row_id"), F.lit(_SALTS))
     return (
-        feed.select(*RAW_COLUMNS, fingerprint(*RAW_COLUMNS).alias("digest"), salt.alias("salt"))
-        .dropDuplicates(["digest", "salt"])
-        .dropDuplicates(["digest"])
-        .drop("digest", "salt")
+        feed.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*RAW_COLUMNS)
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .filter("is_new")
+        .drop("is_new")
     )
 
 

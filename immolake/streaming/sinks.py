@@ -41,11 +41,10 @@ def start_batches(
     handle: Callable[[DataFrame, int], None],
     checkpoint: str,
     trigger: Trigger = CATCH_UP,
-    output_mode: str = "append",
     large_state: bool = False,
 ) -> StreamingQuery:
-    """Start a stream that hands each batch to ``handle``, or resume it from its checkpoint."""
-    writer = rows.writeStream.foreachBatch(handle).outputMode(output_mode).trigger(**trigger)
+    """Start or resume a stream that hands each batch's new and changed rows to ``handle``."""
+    writer = rows.writeStream.foreachBatch(handle).outputMode("update").trigger(**trigger)
     with _starting, temporary_settings(rows.sparkSession, ON_DISK_STATE if large_state else {}):
         return writer.option("checkpointLocation", checkpoint).start()
 
@@ -56,11 +55,6 @@ class AppendSink:
 
     store: Store
     table: str
-    large_state: bool = False
-
-    def start(self, rows: DataFrame, trigger: Trigger = CATCH_UP) -> StreamingQuery:
-        checkpoint = self.store.checkpoint(self.table)
-        return start_batches(rows, self.write, checkpoint, trigger, "append", self.large_state)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         label = batch_label(self.store.checkpoint(self.table), batch_id)
@@ -82,21 +76,17 @@ class UpsertSink:
     table: str
     keys: Sequence[str]
     merge_every: int = 1
-    large_state: bool = False
-
-    def start(self, rows: DataFrame, trigger: Trigger = CATCH_UP) -> StreamingQuery:
-        checkpoint = self.store.checkpoint(self.table)
-        return start_batches(rows, self.write, checkpoint, trigger, "update", self.large_state)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         changes = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         if (batch_id + 1) % self.merge_every or not self.store.location(self.table):
-            label = batch_label(self.store.checkpoint(self.table), batch_id)
-            self.store.append(self.table, changes, label)
+            AppendSink(self.store, self.table).write(changes, batch_id)
         else:
             versions = changes.union(self.store.read_or_empty(self.table, changes.schema))
             self.store.replace(self.table, last_per_key(versions, self.keys, "batch_id"))
 
     def read(self, schema: StructType) -> DataFrame:
-        versions = self.store.read_or_empty(self.table, f"{schema.toDDL()}, batch_id bigint")
-        return last_per_key(versions, self.keys, "batch_id").select(*schema.names)
+        rows = self.store.read_or_empty(self.table, f"{schema.toDDL()}, batch_id bigint")
+        if self.merge_every > 1:
+            rows = last_per_key(rows, self.keys, "batch_id")
+        return rows.select(*schema.names)

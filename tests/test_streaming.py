@@ -94,6 +94,19 @@ def test_a_late_listing_corrects_its_month(store, tmp_path):
     }
 
 
+def test_a_job_takes_another_feed_only_from_scratch(store, tmp_path):
+    job = jobs.quality(store)
+    row = {"loaded_at": datetime(2024, 1, 1)}
+    Feed(tmp_path / "first", job).deliver(row)
+    reloaded = Feed(tmp_path / "second", job)
+    with pytest.raises(ValueError, match="another feed"):
+        reloaded.deliver(row, row)
+
+    job.forget()
+
+    assert [day.row_count for day in reloaded.resume()] == [2]
+
+
 def test_replaying_a_table_again_adds_nothing(spark, store, rough_dir):
     rows = queries.stream_standardize_listings(spark, rough_dir, store).count()
     assert queries.stream_standardize_listings(spark, rough_dir, store).count() == rows > 0
