@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from immolake.operators.joins import lookup
 from immolake.sources.scratch import materialize
+from immolake.sources.sizing import sized
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -39,10 +40,12 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    for end in ("one", "other"):
-        edges = lookup(edges, leaders.toDF(end, f"{end}_leader"), [end], "inner")
+    def lead(rows: DataFrame, end: str, far_end: str) -> DataFrame:
+        return lookup(rows, leaders.toDF(end, f"{end}_leader"), [end], "inner", spread_by=far_end)
+
     return (
-        edges.filter("one_leader != other_leader")
+        lead(sized(lead(edges, "one", "other")), "other", "one")
+        .filter("one_leader != other_leader")
         .selectExpr(
             "least(one_leader, other_leader) AS one", "greatest(one_leader, other_leader) AS other"
         )
@@ -52,5 +55,5 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 
 def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """Take the nodes of an earlier step on to where their leaders ended up."""
-    onward = earlier.join(later.toDF("leader", "last_leader"), "leader", "left")
+    onward = lookup(earlier, later.toDF("leader", "last_leader"), ["leader"], spread_by="node")
     return onward.selectExpr("node", "coalesce(last_leader, leader) AS leader")

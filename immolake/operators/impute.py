@@ -36,7 +36,7 @@ def fill_from_groups(df: DataFrame, statistics: DataFrame, by: Sequence[str]) ->
         only_row = statistics.first().asDict()
         return df.withColumns({name: F.coalesce(name, F.lit(x)) for name, x in only_row.items()})
     fills = {name: f"_fill_{name}" for name in statistics.columns if name not in by}
-    joined = lookup(df, statistics.withColumnsRenamed(fills), by)
+    joined = lookup(df, statistics.withColumnsRenamed(fills), by, spread_by=F.struct(*df.columns))
     filled = joined.withColumns({name: F.coalesce(name, fill) for name, fill in fills.items()})
     return filled.select(*df.columns)
 

@@ -1,21 +1,21 @@
-"""Equi-joins that broadcast a side only after checking its size."""
+"""Equi-joins that broadcast a side only after checking its size, and salt hot keys beyond it."""
 
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from immolake.functions.columns import quoted
+from immolake.functions.columns import ColumnOrName, quoted
 from immolake.sources.scratch import materialize
-from immolake.sources.sizing import is_small
+from immolake.sources.sizing import is_small, stored_bytes
 
+# A key is hot if it comes this often in a sample of this many stored bytes. Only the hottest are
+# salted; adaptive execution splits what skew the others leave.
+_SAMPLE_BYTES = 4 * 1024 * 1024
+_HOT_COUNT = 200
+_HOT_KEYS = 100
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if the files behind it are small enough.
-
-    A larger one is joined by shuffle, where adaptive execution splits skewed partitions.
-    """
-    return F.broadcast(table) if is_small(table) else table
+_SALTS_PER_PARTITION = 8
 
 
 def join_null_safe(
@@ -29,11 +29,49 @@ def join_null_safe(
 
 
 def lookup(
-    df: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", null_safe: bool = False
+    df: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    null_safe: bool = False,
+    spread_by: ColumnOrName | None = None,
 ) -> DataFrame:
-    """Add the columns of a table that has one row per key, by broadcast if it is small."""
-    table = broadcast_if_small(table)
-    return join_null_safe(df, table, on, how) if null_safe else df.join(table, list(on), how)
+    """Join the rows of ``df`` to a table, which is broadcast if the files behind it are small.
+
+    A larger table is joined by shuffle. If one key may hold much of ``df``, pass ``spread_by``,
+    something that differs between its rows. Hot keys are then found by a scan of the keys, and
+    their rows are spread over all tasks, each of which gets a copy of the table's matching rows.
+    """
+    join = join_null_safe if null_safe else lambda left, *rest: left.join(*rest)
+    if is_small(table):
+        return join(df, F.broadcast(table), list(on), how)
+
+    # Both sides must hash a key alike, even if they store it in different types.
+    types = dict(df.dtypes)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in on))
+    hot = [] if spread_by is None else _frequent_values(df, key_hash)
+    if not hot:
+        return join(df, table, list(on), how)
+
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(key_hash.isin(hot), _SALTS_PER_PARTITION * partitions).otherwise(1)
+    rows = df.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join(rows, copies, [*on, "_salt"], how).drop("_salt")
+
+
+def stored_position() -> Column:
+    """A ``spread_by`` for rows that may be exact copies. They must come straight from storage.
+
+    After a shuffle, a repeated task would meet its rows in another order and number them anew.
+    """
+    return F.monotonically_increasing_id()
+
+
+def _frequent_values(df: DataFrame, value: Column) -> list[int]:
+    sample = df.select(value).sample(min(1.0, _SAMPLE_BYTES / max(1, stored_bytes(df))), seed=0)
+    counts = sample.toDF("value").groupBy("value").count().filter(F.col("count") >= _HOT_COUNT)
+    return [row.value for row in counts.orderBy(F.desc("count")).take(_HOT_KEYS)]
 
 
 def recode(df: DataFrame, column: str, function: Callable[[str], Column]) -> DataFrame:
@@ -50,13 +88,15 @@ def recode(df: DataFrame, column: str, function: Callable[[str], Column]) -> Dat
 
 
 def orphans(df: DataFrame, tables: Mapping[str, DataFrame], keep: Sequence[str]) -> DataFrame:
-    """One row per row of ``df`` and non-null key that the key's table lacks, from one scan.
+    """One row per row of the stored ``df`` and non-null key that the key's table lacks.
 
     Each table has one row per key. Returns the ``keep`` columns, ``key_column`` and ``key_value``.
     """
+    df = df.withColumn("_position", stored_position())
     for key, table in tables.items():
         members = table.select(key, F.lit(True).alias("_found"))
         missing = F.when(F.isnull("_found"), F.col(key))
-        df = lookup(df, members, [key]).withColumn(key, missing).drop("_found")
+        df = lookup(df, members, [key], spread_by="_position")
+        df = df.withColumn(key, missing).drop("_found")
     keys = df.unpivot(list(keep), list(tables), "key_column", "key_value")
     return keys.dropna(subset="key_value")

@@ -55,7 +55,7 @@ def flag_group_outliers(
     """Add ``<column>_outlier`` by the quartiles of the row's group; false if a key is null."""
     quartiles = exact_quantiles(df, column, {"_q1": 0.25, "_q3": 0.75}, by).drop("value_count")
     flag = Fences.around("_q1", "_q3", multiplier).exclude(column)
-    joined = lookup(df, sized(quartiles), by)
+    joined = lookup(df, sized(quartiles), by, spread_by=F.struct(*df.columns))
     return joined.select(*df.columns, flag.alias(f"{column}_outlier"))
 
 

@@ -31,12 +31,13 @@ def group_reposts(raw: DataFrame) -> DataFrame:
         .agg(F.min("annonce_id").alias("first_id"), F.count("*").alias("ids"))
         .filter("ids > 1")
     )
-    links = lookup(described, shared, ["description"], "inner").filter("annonce_id != first_id")
-    members = materialize(connected_components(links.select("annonce_id", "first_id")))
+    tied = lookup(described, shared, ["description"], "inner", spread_by="annonce_id")
+    links = tied.filter("annonce_id != first_id").select("annonce_id", "first_id")
+    members = materialize(connected_components(links).withColumnRenamed("node", "annonce_id"))
     groups = members.groupBy("component").agg(
-        F.min("node").alias("group_id"), F.count("*").alias("group_size")
+        F.min("annonce_id").alias("group_id"), F.count("*").alias("group_size")
     )
-    linked = lookup(members, sized(groups), ["component"]).withColumnRenamed("node", "annonce_id")
+    linked = lookup(members, sized(groups), ["component"], spread_by="annonce_id")
     return (
         described.select("annonce_id")
         .distinct()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from immolake.functions.numeric import decimal_mean
-from immolake.operators.joins import broadcast_if_small, join_null_safe, lookup
+from immolake.operators.joins import lookup
 from immolake.operators.quantiles import exact_quantiles
 from immolake.plans.market.measures import measure
 from immolake.plans.market.model import market_listings, reporting_table
@@ -69,7 +69,8 @@ def totals_for_all_slicings(star: Star, slicers: Sequence[str]) -> DataFrame:
     # A median cannot be built from cells. Each price goes to its slicings under a plain number,
     # which is much cheaper to hash than their labels.
     members = sized(lookup(spread, slicings, keys, null_safe=True).select("cell.*", "slicing"))
-    prices = join_null_safe(market_listings(star, slicers), broadcast_if_small(members), slicers)
+    listings = market_listings(star, slicers).withColumn("prix", F.col("prix").cast("double"))
+    prices = lookup(listings, members, slicers, "inner", null_safe=True)
     medians = exact_quantiles(prices, "prix", {"median_prix": 0.5}, ["slicing"])
     figures = ("listings", "mean_prix", "median_prix", "mean_unit_price", "anomalies")
     return slicings.join(medians, "slicing", "left").select(*keys, *figures)

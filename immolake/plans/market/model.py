@@ -72,7 +72,8 @@ def market_listings(star: Star, attributes: Iterable[str]) -> DataFrame:
     if "reliable" in wanted:
         wanted.add("prix_par_m2_broken")
         derived["reliable"] = is_reliable()
-    listings = star.with_attributes(wanted).filter("prix_par_m2 IS NULL OR prix_par_m2 > 0")
+    counted = star.facts.filter("prix_par_m2 IS NULL OR prix_par_m2 > 0")
+    listings = star.replacing("fact_annonces", counted).with_attributes(wanted)
     return listings.withColumns(derived) if derived else listings
 
 

@@ -5,7 +5,7 @@ from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from immolake.operators.joins import lookup
+from immolake.operators.joins import lookup, stored_position
 from immolake.plans.warehouse.dimensions import PLACE, PROPERTY, read_dimension
 from immolake.schema import (
     CATEGORY_COLUMNS,
@@ -65,10 +65,9 @@ class Star:
         wanted = set(attributes)
         rows = self.facts
         if wanted & {"is_anomaly", *DETAIL_FLAGS}:
-            # This dimension grows with the facts, so it is joined first, while rows are narrow,
-            # and never marked for broadcast.
+            # This dimension grows with the facts, so it is joined first, while rows are narrow.
             anomalies = self.table("dim_anomalies").drop("annonce_id")
-            rows = rows.join(anomalies, "anomalie_id", how)
+            rows = lookup(rows, anomalies, ["anomalie_id"], how, spread_by=stored_position())
         if wanted.intersection(DETAIL_FLAGS):
             rows = lookup(rows, self.table("subdim_anomalie_detail"), ["detail_id"], how)
         for key, columns in _ATTRIBUTES.items():

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from immolake.functions.numeric import finite_or_null
 from immolake.operators.constraints import measure_checks, union_all
-from immolake.operators.joins import orphans
+from immolake.operators.joins import lookup, orphans, stored_position
 from immolake.plans.warehouse.star import Star
 from immolake.schema import DERIVED_TYPES, FACT_COLUMNS, FACT_KEYS
 
@@ -115,7 +115,7 @@ def verdict(checks: DataFrame) -> bool:
 def summarize(silver: DataFrame, star: Star) -> DataFrame:
     """One row: the size of both layers, the anomalies, cities and dates, and the price range."""
     flagged = star.table("dim_anomalies").filter("is_anomaly").select("anomalie_id", "is_anomaly")
-    facts = star.facts.join(flagged, "anomalie_id", "left").selectExpr(
+    facts = lookup(star.facts, flagged, ["anomalie_id"], spread_by=stored_position()).selectExpr(
         "count(*) AS gold_rows",
         "count(is_anomaly) AS anomalies",
         "min(prix) AS min_prix",

@@ -29,7 +29,7 @@ def sized(summary: DataFrame) -> DataFrame:
     """Store the summary of a large table before it is joined back to that table.
 
     Then ``is_small`` judges the summary by its own size. If it is large too, adaptive execution
-    can still split a hot key's rows, which it cannot do in a join fed directly by an aggregation.
+    can still split skewed partitions, which it cannot do in a join fed directly by an aggregation.
     """
     return summary if is_small(summary) else materialize(summary)
 

@@ -1,13 +1,14 @@
 """What must hold for the jobs to work on a large cluster: plans, hot keys and lost tasks."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from immolake.operators import dedup, impute, profile
-from immolake.operators.joins import lookup
+from immolake.operators.joins import lookup, stored_position
 from immolake.operators.ordering import fill_forward
 from immolake.operators.quantiles import exact_quantiles
 from immolake.plans.cleaning import queries as cleaning
@@ -71,6 +72,20 @@ def test_a_hot_key_does_not_pile_up_in_one_of_eight_tasks(skewed, operator):
     assert largest_share_of_a_shuffle(operator(skewed)) < 0.2
 
 
+@pytest.mark.parametrize("hot_key", ["7", "NULL"])
+@pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
+def test_copies_with_one_key_are_spread_in_a_large_join(spark, as_if_large, hot_key, how):
+    rows = spark.range(ROWS, numPartitions=2).selectExpr(f"if(id % 3 = 0, {hot_key}, id) AS key")
+    members = spark.range(5000).selectExpr("int(id) AS key", "-id AS value")
+
+    joined = lookup(rows, members, ["key"], how, spread_by=stored_position())
+
+    assert Counter(joined.collect()) == Counter(rows.join(members, "key", how).collect())
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        per_task = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert max(row["count"] for row in per_task) < ROWS / 5
+
+
 def test_a_median_sorts_only_a_sliver_of_a_large_group(spark, skewed, as_if_large):
     median = exact_quantiles(skewed, "id", {"median": 0.5}, ["text"])
     assert median.first()["median"] == (ROWS - 1) / 2
