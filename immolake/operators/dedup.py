@@ -1,8 +1,8 @@
 """Deduplication by aggregation, so that copies collapse in each task before the shuffle."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from immolake.functions.columns import ColumnOrName
@@ -16,18 +16,7 @@ def distinct_rows(df: DataFrame, columns: Sequence[str], order: str) -> DataFram
     return df.groupBy(*columns).agg(F.min(order).alias(order), F.count("*").alias("copies"))
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: ColumnOrName) -> DataFrame:
-    """The whole row with the lowest ``order`` for each key."""
-    return _pick(df, keys, order, F.min_by)
-
-
 def last_per_key(df: DataFrame, keys: Sequence[str], order: ColumnOrName) -> DataFrame:
     """The whole row with the highest ``order``, such as a version or a priority, for each key."""
-    return _pick(df, keys, order, F.max_by)
-
-
-def _pick(
-    df: DataFrame, keys: Sequence[str], order: ColumnOrName, choose: Callable[..., Column]
-) -> DataFrame:
     others = F.struct(*(name for name in df.columns if name not in keys))
-    return df.groupBy(*keys).agg(choose(others, order).alias("_row")).select(*keys, "_row.*")
+    return df.groupBy(*keys).agg(F.max_by(others, order).alias("_row")).select(*keys, "_row.*")

@@ -2,7 +2,7 @@
 
 Spark's ``percentile`` gathers all distinct values of a group in one task's memory. Here a
 histogram first shows which narrow buckets hold the wanted ranks, and a second scan keeps only the
-values in those buckets. So the rows themselves are never shuffled, and no task sorts a large group.
+values in those buckets. So only counts are shuffled, and no task sorts a large group.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -105,6 +105,9 @@ def _near_quantiles(
     mixed = wanted.filter("_lowest < _highest").select(*keys, "_below", "_total")
     if mixed.isEmpty():
         return known
+    if not is_small(mixed):
+        # With very many groups the join needs a shuffle, so equal values are counted first.
+        values = _counted(values, [*keys, "_value"])
     near = lookup(values.drop("_below", "_total"), mixed, keys, "inner", null_safe=True)
     return materialize(_counted(near, [*keys, "_value"]).unionByName(known.drop("_highest")))
 

@@ -18,14 +18,17 @@ def each(template: str, columns: str, separator: str = ", ") -> str:
 
 
 def trimmed(text: str) -> str:
+    """The text without Unicode white space at its ends."""
     return rf"regexp_replace({text}, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')"
 
 
 def normalized(text: str) -> str:
+    """The text trimmed and lower-cased."""
     return f"lower({trimmed(text)})"
 
 
 def number(text: str) -> str:
+    """The text as a finite double, else null."""
     value = f"try_cast({trimmed(text)} AS DOUBLE)"
     pattern = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
     well_formed = f"regexp_full_match({trimmed(text)}, '{pattern}')"
@@ -33,12 +36,14 @@ def number(text: str) -> str:
 
 
 def date(text: str) -> str:
+    """The text as a day that exists, else null."""
     pattern = r"\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?"
     day = f"try_cast(left({trimmed(text)}, 10) AS DATE)"
     return f"if(regexp_full_match({trimmed(text)}, '{pattern}') AND year({day}) > 0, {day}, NULL)"
 
 
 def city(text: str) -> str:
+    """The standard name of a city."""
     plain = f"strip_accents({normalized(text)})"
     return f"if(contains({plain}, 'casa'), 'casablanca', {plain})"
 
@@ -49,6 +54,7 @@ def money(value: str, digits: int) -> str:
 
 
 def outside_fences(value: str, window: str = "") -> str:
+    """Whether the value is an outlier by the quartiles of its window."""
     q1, q3 = (f"quantile_cont({value}::DOUBLE, {p}) OVER ({window})" for p in (0.25, 0.75))
     reach = f"1.5 * ({q3} - {q1})"
     return f"coalesce({value} < {q1} - {reach} OR {value} > {q3} + {reach}, false)"

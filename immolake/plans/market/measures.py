@@ -15,14 +15,17 @@ from immolake.rules import PRICE_CLASSES, RENTAL, SALE
 
 
 def listings(scope: Scope) -> Column:
+    """The number of listings, repeats included."""
     return scope.count()
 
 
 def mean_prix(scope: Scope) -> Column:
+    """The mean price in MAD."""
     return scope.mean("prix")
 
 
 def mean_surface(scope: Scope) -> Column:
+    """The mean area in square metres."""
     return scope.mean("surface")
 
 
@@ -103,7 +106,6 @@ TRENDS: dict[str, Formula] = {
     "listings_delta": lambda s: s.count() - s.earlier(12).count(),
 }
 
-DASHBOARDS = {"overview": OVERVIEW, "prices": PRICES, "geography": GEOGRAPHY, "trends": TRENDS}
 MEASURES = OVERVIEW | PRICES | GEOGRAPHY | TRENDS
 
 # Figures that reports show beside a measure to explain it.

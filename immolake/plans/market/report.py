@@ -52,6 +52,7 @@ class View:
 
     @property
     def keys(self) -> list[str]:
+        """The columns that identify a row of the report."""
         return [*self.by, PERIOD] if self.grain else list(self.by)
 
     @property
@@ -149,6 +150,10 @@ class _Report:
         return other
 
     def compute(self, sources: _Sources) -> DataFrame:
+        """Aggregate, add the side tables and apply the formulas.
+
+        Groups that the slicers hide are dropped last, because windows over the others need them.
+        """
         keys = self.view.keys
         totals = _in_periods(sources.totals, self.view.grain)
         groups = totals.groupBy(*keys).agg(*self._aggregates.values())

@@ -1,6 +1,6 @@
 """The dimensions of the snowflake, and how their members get surrogate keys."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -134,9 +134,9 @@ def stage_dimension(store: Store, dimension: Dimension, members: DataFrame) -> l
     return [*parts, store.stage(f"gold.{dimension.table}", table)]
 
 
-def read_dimension(store: Store, dimension: Dimension) -> DataFrame:
-    """A stored dimension together with the columns of its parts."""
-    table = store.read(f"gold.{dimension.table}")
+def read_dimension(read: Callable[[str], DataFrame], dimension: Dimension) -> DataFrame:
+    """A dimension together with the columns of its parts; ``read`` gives a stored table by name."""
+    table = read(f"gold.{dimension.table}")
     for part in dimension.parts:
-        table = lookup(table, store.read(f"gold.{part.table}"), [part.key])
+        table = lookup(table, read(f"gold.{part.table}"), [part.key])
     return table

@@ -137,7 +137,7 @@ def load_gold(
     """Replace the warehouse and its export, from ``silver`` or the stored silver table.
 
     Rows that cannot be loaded, and later rows of a repeated id, are listed with their reason in
-    ``audit.gold_set_aside``. No table is published before all 13 have passed their checks.
+    ``audit.gold_set_aside``. Nothing is published before all 13 tables have passed their checks.
     """
 
     def load() -> Snapshot:
@@ -150,9 +150,16 @@ def load_gold(
                 lambda: store.stage(SET_ASIDE_TABLE, set_aside),
             ],
         )
-        check_snowflake({each.table: store.read_snapshot(each.path) for each in staged})
-        store.publish(rejects, *staged)
-        export_flat(store, Star.from_store(store))
+        tables = {each.table: store.read_snapshot(each.path) for each in staged}
+        star = Star.from_snowflake(tables.get)
+        export, _ = run_concurrently(
+            store.spark,
+            [
+                lambda: store.stage(FLAT_EXPORT, star.flatten(), as_csv=True),
+                lambda: check_snowflake(tables),
+            ],
+        )
+        store.publish(rejects, *staged, export)
         return replace(staged[-1], metrics={"rows_set_aside": rejects.rows})
 
     return audit.run_audited(store, FACT_TABLE, load)

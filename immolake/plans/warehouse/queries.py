@@ -56,7 +56,7 @@ def gold_constraint_gate(
 
 def _build_dimension(store: Store, dimension: dims.Dimension, members: DataFrame) -> DataFrame:
     store.publish(*dims.stage_dimension(store, dimension, members))
-    return dims.read_dimension(store, dimension)
+    return dims.read_dimension(store.read, dimension)
 
 
 def location_dimension(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:

@@ -42,15 +42,18 @@ class Star:
 
     @classmethod
     def from_store(cls, store: Store) -> "Star":
-        """The gold layer of a store, with names, years and rooms folded into their dimensions."""
+        """The gold layer of a store."""
+        return cls.from_snowflake(store.read)
+
+    @classmethod
+    def from_snowflake(cls, read: Callable[[str], DataFrame]) -> "Star":
+        """The 13 gold tables, with names, years and rooms folded into their dimensions."""
         folded = {dimension.table: dimension for dimension in (PLACE, PROPERTY)}
 
-        def read(name: str) -> DataFrame:
-            if name in folded:
-                return read_dimension(store, folded[name])
-            return store.read(f"gold.{name}")
+        def read_folded(name: str) -> DataFrame:
+            return read_dimension(read, folded[name]) if name in folded else read(f"gold.{name}")
 
-        return cls(read)
+        return cls(read_folded)
 
     def replacing(self, name: str, table: DataFrame) -> "Star":
         """The same star with one table exchanged."""
