@@ -109,7 +109,8 @@ def _profile(store: Store, args: argparse.Namespace) -> None:
 
 def _watch(store: Store, args: argparse.Namespace) -> None:
     """append CSV files to bronze as they arrive"""
-    start_csv_ingest(store, args.inbox, trigger=args.trigger).awaitTermination()
+    stream = start_csv_ingest(store, args.csv, trigger=args.trigger, multi_line=args.multi_line)
+    stream.awaitTermination()
 
 
 def _stream(store: Store, args: argparse.Namespace) -> None:
@@ -181,7 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_publish).add_argument("url", help="a JDBC address")
     command(_explore, files, cleaning)
     command(_profile, files)
-    command(_watch, live).add_argument("inbox", help="the folder in which files arrive")
+    command(_watch, files, live)
     stream = command(_stream, live)
     stream.add_argument("job", choices=JOBS)
     stream.add_argument("--feed", help="a folder of raw Parquet files to follow, if not bronze")

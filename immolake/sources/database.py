@@ -83,10 +83,11 @@ class Database:
         Rows go to a staging table that takes the old one's place only when it is complete. A task
         that is lost just after its commit gets repeated, so the count is verified first.
         """
-        texts = [quoted(name) for name, kind in df.dtypes if kind == "string"]
-        longest = [f"max(octet_length({name}))" for name in texts]
-        rows, *widths = df.selectExpr("count(*)", *longest).first()
-        column_types = ", ".join(f"{name} VARCHAR({n or 1})" for name, n in zip(texts, widths))
+        longest_key = f"max(octet_length(string({quoted(key)})))"
+        rows, width = df.selectExpr("count(*)", longest_key).first()
+        # Text of unlimited length cannot be a key in every database.
+        is_text = dict(df.dtypes)[key] == "string"
+        column_types = f"{quoted(key)} VARCHAR({width or 1})" if is_text else None
         for _ in range(_LOAD_ATTEMPTS):
             staging = f"{table}_{uuid.uuid4().hex[:12]}"
             try:

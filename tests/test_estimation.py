@@ -9,16 +9,20 @@ import pytest
 
 from immolake.plans.duckdb_terms import KEYWORD_TYPE, LISTINGS, each, normalized, typed
 from immolake.plans.estimation import queries
+from immolake.session import temporary_settings
 from tests import brute_force
 from tests.compare import assert_same_rows, fetch
+from tests.conftest import FOLDERS
 
 POSITIVE = "isfinite(#) AND # > 0"
 KNOWN_TRANSACTION = "transaction IN ('vente', 'location')"
 
 
-@pytest.fixture(params=["data_dir", "rough_dir", "empty_dir"])
-def any_dir(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture(params=FOLDERS)
+def any_dir(spark, request):
+    fixture, settings = FOLDERS[request.param]
+    with temporary_settings(spark, settings):
+        yield request.getfixturevalue(fixture)
 
 
 def sorted_prices(rows, *keys):

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from immolake.operators import constraints, dedup, impute, joins, outliers, profile, select
+from immolake.plans.profiling.queries import seeded_sample
+from immolake.sources.tables import read_table
 
 
 def test_distinct_rows_keep_the_first_position_and_tell_null_from_empty(table):
@@ -110,6 +112,12 @@ def test_a_sample_is_spread_over_the_table_and_takes_all_of_a_short_one(spark):
     assert select.sample_rows(spark.range(3), 15, "id", 42).count() == 3
 
 
+def test_sampled_listings_are_unchanged_raw_rows(spark, rough_dir):
+    raw = set(read_table(spark, rough_dir, "stg_annonces").drop("loaded_at").collect())
+    drawn = set(seeded_sample(spark, rough_dir).drop("draw").collect())
+    assert len(drawn) == 15 and drawn <= raw
+
+
 def test_all_rows_at_the_minimum_are_returned(table):
     df = table("id int, x double", [(1, -2.0), (2, None), (3, -2.0), (4, 0.0)])
     assert sorted(select.rows_at_minimum(df, "x").collect()) == [(1, -2, 2), (3, -2, 2)]

@@ -4,17 +4,19 @@ import uuid
 from collections import Counter
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from immolake.operators.constraints import ConstraintError
 from immolake.plans.ingest.refresh import refresh, restart_gold
 from immolake.plans.warehouse import dimensions, gold, queries, validation
-from immolake.plans.warehouse.publish import publish_warehouse
+from immolake.plans.warehouse.publish import publish_facts, publish_warehouse
 from immolake.plans.warehouse.star import Star
 from immolake.schema import SILVER_TABLE
 from immolake.sources.audit import read_audit
 from immolake.sources.database import Database
 from immolake.sources.store import Store
+from immolake.sources.tables import read_table
 from tests import worked_example
 from tests.compare import csv_rows, gold_rows
 
@@ -138,6 +140,18 @@ def test_faults_in_gold_fail_their_own_checks(loaded, silver):
     assert not validation.verdict(validation.run_checks(silver, star))
 
 
+@pytest.mark.parametrize(
+    ("query", "tables"),
+    [
+        (queries.location_dimension, "dim_localisation subdim_quartier subdim_ville"),
+        (queries.anomaly_dimension, "dim_anomalies subdim_anomalie_detail"),
+    ],
+)
+def test_a_dimension_is_stored_with_its_parts(spark, store, rough_dir, query, tables):
+    query(spark, rough_dir, store)
+    assert store.tables("gold") == [f"gold.{name}" for name in tables.split()]
+
+
 def test_the_export_holds_exactly_the_flattened_rows(spark, store, rough_dir):
     rows = queries.flat_export(spark, rough_dir, store).collect()
     as_text = [tuple("" if value is None else str(value).lower() for value in row) for row in rows]
@@ -179,6 +193,22 @@ def test_the_whole_warehouse_is_published_unchanged(loaded, database):
     assert entries.collect() == [(1, 8, "SUCCESS")]
 
 
+def test_a_failed_publication_is_audited_and_leaves_the_last_one(loaded, database):
+    facts = Star.from_store(loaded).facts
+    publish_facts(facts, database)
+    with pytest.raises(PySparkException):
+        publish_facts(changed(facts, "L01", prix="raise_error('unreadable')"), database)
+    assert database.read("fact_annonces").count() == 8
+    entries = sorted(database.read("load_logs").collect())
+    assert [entry.load_status for entry in entries] == ["SUCCESS", "FAILED"]
+
+
+def test_any_table_can_go_to_the_database_and_back(spark, rough_dir, database):
+    raw = read_table(spark, rough_dir, "stg_annonces").drop("loaded_at")
+    database.replace("raw_listings", raw, "row_id")
+    assert set(database.read("raw_listings", split_by="row_id").collect()) == set(raw.collect())
+
+
 def test_rows_that_a_repeated_task_wrote_twice_are_never_published(spark, database, monkeypatch):
     database.replace("numbers", spark.range(2), "id")
     append, repeats = database.append, iter([2, 1])
