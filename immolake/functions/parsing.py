@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from immolake.functions.columns import ColumnOrName, as_column
 from immolake.functions.numeric import finite_or_null
-from immolake.functions.text import trim
+from immolake.functions.text import WHITE_SPACE, trim
 
 _INTEGER = r"[+-]?+[0-9]++"
 _NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
@@ -32,7 +32,8 @@ def parse_number(text: ColumnOrName) -> Column:
     text = as_column(text)
     # Most values are plain digits, which are read several times faster as integers.
     plain = F.when(text.rlike(r"\A[0-9]{1,15}+\z"), text.cast("bigint").cast("double"))
-    return plain.when(_is_well_formed(text, _NUMBER), finite_or_null(trim(text).cast("double")))
+    number = F.btrim(text, F.lit(WHITE_SPACE)).cast("double")
+    return plain.when(_is_well_formed(text, _NUMBER), finite_or_null(number))
 
 
 def parse_integer(text: ColumnOrName) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from immolake.functions.columns import first_label, quoted
+from immolake.functions.numeric import finite_or_null
 from immolake.functions.parsing import parse_integer, parse_number
 from immolake.functions.text import fingerprint, trim
 from immolake.operators.joins import lookup
@@ -129,8 +130,8 @@ def value_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def describe_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of each numeric column."""
-    counts = materialize(_value_counts(df, columns)).dropna(subset="value")
+    """Count, mean, sample deviation, extremes and quartiles of each column's finite values."""
+    counts = materialize(_value_counts(df, columns)).filter(finite_or_null("value").isNotNull())
     points = {"min_value": 0, "q1": 0.25, "median": 0.5, "q3": 0.75, "max_value": 1}
     quantiles = exact_quantiles(counts, "value", points, ["column_name"], weight="row_count")
     means = counts.groupBy("column_name").agg(

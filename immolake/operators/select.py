@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from immolake.sources.sizing import sized
+
 
 def head(df: DataFrame, count: int, order: str) -> DataFrame:
     """The first rows by ``order``."""
@@ -21,7 +23,6 @@ def sample_rows(df: DataFrame, count: int, key: str, seed: int) -> DataFrame:
 
 def rows_at_minimum(df: DataFrame, column: str) -> DataFrame:
     """All rows that share the column's lowest value, with their number in ``rows_at_minimum``."""
-    counts = df.groupBy(column).agg(F.count("*"))
-    lowest, ties = counts.orderBy(F.asc_nulls_last(column)).first() or (None, 0)
-    at_minimum = df.filter(F.col(column) == lowest)
-    return at_minimum.withColumn("rows_at_minimum", F.lit(ties).cast("bigint"))
+    lowest = df.agg(F.min(column)).first()[0]
+    ties = sized(df.filter(F.col(column) == lowest))
+    return ties.withColumn("rows_at_minimum", ties.agg(F.count("*")).scalar())

@@ -28,21 +28,21 @@ _SMOOTHING = 0.02
 _CLASSES = 128
 
 
-def _terms(other_label: str) -> Column:
-    """A listing's title words and word pairs, and its numbers in coarse bands."""
-    title = F.coalesce(F.lower("titre"), F.lit(""))
-    words = F.regexp_extract_all(title, F.lit(r"(\p{L}++)"))
-    pairs = F.regexp_extract_all(title, F.lit(r"(?<!\p{L})(?=(\p{L}++\P{L}++\p{L}++))"))
+def _with_terms(listings: DataFrame, other_label: str) -> DataFrame:
+    """Add ``terms``: hashes of the title's words and word pairs, and of numbers in coarse bands."""
+    words = F.regexp_extract_all(F.coalesce(F.lower("titre"), F.lit("")), F.lit(r"(\p{L}++)"))
+    pairs = "transform(words, (word, i) -> hash(word, get(words, i + 1)))"
     bands = {
         "prix": "floor(log2(prix))",
         "surface": "floor(3 * log2(surface))",
         "unit_price": "floor(log2(prix) - log2(surface))",
         "built": "floor(annee_construction / 20)",
-        "layout": "concat(floor(2 * log2(surface)), '/', nb_chambres)",
+        "layout": "floor(2 * log2(surface)), nb_chambres",
         **{name: name for name in (*ROOM_COLUMNS, other_label)},
     }
-    facts = ", ".join(f"concat_ws('=', '#{name}', {band})" for name, band in bands.items())
-    return F.concat(words, pairs, F.expr(f"array({facts})"))
+    facts = ", ".join(f"hash('#{name}', {band})" for name, band in bands.items())
+    worded = listings.withColumn("words", F.transform(words, lambda word: F.hash(word)))
+    return worded.withColumn("terms", F.expr(f"concat(words, {pairs}, array({facts}))"))
 
 
 def class_probabilities(raw: DataFrame, target: str, label: Column, *kept: Column) -> DataFrame:
@@ -53,8 +53,8 @@ def class_probabilities(raw: DataFrame, target: str, label: Column, *kept: Colum
     """
     other_label = "type_bien" if target == "transaction" else "transaction"
     typed = standardize(spread(raw, "row_id"), "transaction", "type_bien", *NUMERIC_COLUMNS)
-    listings = typed.select(
-        "row_id", label.alias("label"), *kept, listing_fold(), _terms(other_label).alias("terms")
+    listings = _with_terms(typed, other_label).select(
+        "row_id", label.alias("label"), *kept, listing_fold(), "terms"
     )
     hashing = HashingTF(
         inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True

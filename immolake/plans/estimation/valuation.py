@@ -40,8 +40,8 @@ def fair_prices(listings: DataFrame) -> DataFrame:
     """
     estimated = _with_property_estimates(materialize(_examples(listings)))
     districts, cities = _place_premiums(estimated)
-    placed = lookup(estimated, cities, ["fold", "ville"], null_safe=True)
-    placed = lookup(placed, districts, ["fold", *PLACE_COLUMNS], null_safe=True)
+    add = partial(lookup, null_safe=True, spread_by="row_id")
+    placed = add(add(estimated, cities, ["fold", "ville"]), districts, ["fold", *PLACE_COLUMNS])
     premium = (
         f"(coalesce(excess, 0) + {_PRIOR_LISTINGS} * coalesce(city_premium, 0))"
         f" / (coalesce(listings, 0) + {_PRIOR_LISTINGS})"

@@ -100,12 +100,13 @@ def attach_keys(
     """Add each dimension's key from the member with equal values, null equalling null."""
     for dimension, table in members.items():
         keyed = table.select(dimension.key, *dimension.columns)
-        rows = lookup(rows, keyed, dimension.columns, how, null_safe=True)
+        rows = lookup(rows, keyed, dimension.columns, how, null_safe=True, spread_by="row_id")
     return rows
 
 
-def prefer_luxury(categories: DataFrame) -> DataFrame:
-    """One row per pair of price and size class: a luxury one where the pair has any."""
+def prefer_luxury(listings: DataFrame) -> DataFrame:
+    """One category per pair of price and size class: the luxury one where the pair has it."""
+    categories = distinct_rows(listings, CATEGORY.columns, "row_id")
     return last_per_key(categories, ["prix_category", "surface_category"], "luxury")
 
 

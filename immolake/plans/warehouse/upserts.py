@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from immolake.operators.dedup import last_per_key
+from immolake.operators.dedup import distinct_rows, last_per_key
 from immolake.operators.joins import lookup
 from immolake.plans.warehouse import dimensions as dims
 from immolake.plans.warehouse.gold import with_fact_measures
@@ -27,7 +27,8 @@ def merge_members(dimension: dims.Dimension, existing: DataFrame, silver: DataFr
     """The existing members and, marked ``is_new``, silver's others under the next free keys."""
     columns = (dimension.key, *dimension.columns)
     highest = existing.agg(F.max(dimension.key)).first()[0] or 0
-    unseen = lookup(dims.conform(silver), existing, dimension.columns, "left_anti", null_safe=True)
+    incoming = distinct_rows(dims.conform(silver), dimension.columns, "row_id")
+    unseen = lookup(incoming, existing, dimension.columns, "left_anti", null_safe=True)
     added = dims.number_members(dimension, unseen, start=highest + 1)
     return existing.selectExpr(*columns, "false AS is_new").union(
         added.selectExpr(*columns, "true AS is_new")
