@@ -125,6 +125,12 @@ def _stream(store: Store, args: argparse.Namespace) -> None:
     job.result().show()
 
 
+def _sql(store: Store, args: argparse.Namespace) -> None:
+    """show the result of a SQL query on the stored tables"""
+    store.create_views()
+    store.spark.sql(args.query).show(args.rows, truncate=False)
+
+
 def _status(store: Store, args: argparse.Namespace) -> None:
     """show each layer's load history and the folders that are no longer used"""
     layer_status(read_audit(store)).show(truncate=False)
@@ -187,6 +193,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=JOBS)
     stream.add_argument("--feed", help="a folder of raw Parquet files to follow, if not bronze")
     stream.add_argument("--from-scratch", action="store_true", help="rebuild the live table")
+    sql = command(_sql)
+    sql.add_argument("query", help="such as 'SELECT count(*) FROM fact_annonces'")
+    sql.add_argument("--rows", type=int, default=20, help="how many rows to show")
     command(_status)
     command(_reset)
     return parser

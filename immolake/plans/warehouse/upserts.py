@@ -42,15 +42,15 @@ def _lowest_keys(table: DataFrame, key: str, columns: tuple[str, ...]) -> DataFr
 
 def incoming_facts(star: Star, silver: DataFrame) -> DataFrame:
     """A fact for the last silver row of each id. A key that finds no member is null."""
-    columns = [name for dimension in _MATCHED for name in dimension.columns]
     rows = with_fact_measures(dims.conform(silver.dropna(subset="annonce_id")))
-    latest = last_per_key(
-        rows.select("annonce_id", "row_id", *columns, *MEASURE_TYPES), ["annonce_id"], "row_id"
+    members = {d: _lowest_keys(star.table(d.table), d.key, d.columns) for d in _MATCHED}
+    # Keys replace the labels before the shuffle, which makes its rows much narrower.
+    keyed = dims.attach_keys(rows, members).select(
+        "annonce_id", "row_id", *(dimension.key for dimension in _MATCHED), *MEASURE_TYPES
     )
+    latest = last_per_key(keyed, ["annonce_id"], "row_id")
     anomalies = _lowest_keys(star.table("dim_anomalies"), "anomalie_id", ("annonce_id",))
-    members = {d: _lowest_keys(star.table(d.table), d.key, d.columns) for d in _MATCHED}
-    keyed = dims.attach_keys(latest.join(anomalies, "annonce_id", "left"), members)
-    return keyed.select(*FACT_COLUMNS)
+    return latest.join(anomalies, "annonce_id", "left").select(*FACT_COLUMNS)
 
 
 def merge_facts(existing: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -32,9 +32,9 @@ class Snapshot:
 class Store:
     """Plain Parquet and CSV folders at ``<root>/<area>/<table>/<snapshot number>``.
 
-    Tables are named ``area.table``. Replacing one writes the next numbered folder and then marks
-    it as published, so a failed load leaves the last good table readable and a job may replace
-    a table that it reads. One job at a time may write a given table.
+    Tables are named ``area.table``, and CSV exports end in ``_csv``. Replacing one writes the next
+    numbered folder and then marks it as published, so a failed load leaves the last good table
+    readable and a job may replace a table that it reads. One job at a time may write a table.
 
     A store removes a superseded snapshot only if it wrote that snapshot itself. What earlier runs
     wrote is left to the storage's retention policy; ``superseded`` lists it.
@@ -83,6 +83,13 @@ class Store:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
 
+    def create_views(self) -> None:
+        """Let ``spark.sql`` query the current Parquet tables, by their names without the area."""
+        for area in self._files.names_in(self.root):
+            for table in self.tables(area):
+                if not table.endswith("_csv"):
+                    self.read(table).createOrReplaceTempView(table.partition(".")[2])
+
     def read_snapshot(self, path: str) -> DataFrame:
         """The rows of one snapshot, published or not."""
         reader = self.spark.read
@@ -90,9 +97,7 @@ class Store:
             reader = reader.schema(self._written[path])
         return reader.parquet(path, recursiveFileLookup=True)
 
-    def stage(
-        self, table: str, df: DataFrame, *metrics: Column, as_csv: bool = False
-    ) -> Snapshot:
+    def stage(self, table: str, df: DataFrame, *metrics: Column, as_csv: bool = False) -> Snapshot:
         """Write the table's next snapshot without showing it to readers.
 
         ``metrics`` are named aggregates, which are evaluated during the write.
@@ -125,11 +130,8 @@ class Store:
 
     def append(self, table: str, df: DataFrame, label: str | None = None) -> None:
         """Add rows to a table, all or none. Appending again under one label adds nothing."""
-        path = self.location(table)
-        if path is None:
-            path = self._next_path(table)
-            self._files.touch(f"{path}/{_PUBLISHED}")
-            self._written[path] = df.schema
+        current = self.location(table)
+        path = current or self._next_path(table)
         # Spark does not read folders whose name starts with an underscore.
         attempt = f"{path}/_attempt-{uuid.uuid4().hex}"
         target = f"{path}/{label or uuid.uuid4().hex}"
@@ -138,6 +140,9 @@ class Store:
             self._files.remove_own(attempt)
         else:
             self._files.rename(attempt, target)
+        if current is None:
+            self._files.touch(f"{path}/{_PUBLISHED}")
+            self._written[path] = df.schema
 
     def checkpoint(self, table: str) -> str:
         """The checkpoint folder of the stream that feeds a table. Dropping it starts a new one."""

@@ -6,6 +6,7 @@ from immolake.cli import main
 from immolake.plans.cleaning.exploratory import EXPLORATION_EXPORT
 from immolake.plans.market.dashboards import MEASURES_TABLE
 from immolake.schema import BRONZE_TABLE, SILVER_TABLE
+from immolake.sources.database import Database
 from tests import worked_example
 from tests.compare import csv_rows
 
@@ -37,7 +38,12 @@ def test_layers_run_one_by_one_and_feed_the_dashboards(store, run, delivery):
     shares = store.read(MEASURES_TABLE).select("ville", "listings", "market_share")
     assert sorted(shares.collect()) == [("casablanca", 3, 0.5), ("fes", 3, 0.5)]
 
-    store.replace(SILVER_TABLE, store.read(SILVER_TABLE).limit(1))
+    dearest = "FROM fact_annonces JOIN dim_date USING (date_id) ORDER BY prix DESC"
+    assert "2025-01-10" in run("sql", f"SELECT date_publication {dearest}", "--rows", "1")
+
+    store.replace(SILVER_TABLE, store.read(SILVER_TABLE).replace("L01", "L02"))
+    with pytest.raises(SystemExit, match="load refused"):
+        run("gold", "--strict")
     with pytest.raises(SystemExit, match="validation failed"):
         run("validate")
 
@@ -46,6 +52,13 @@ def test_layers_run_one_by_one_and_feed_the_dashboards(store, run, delivery):
     assert "superseded" in run("status")
 
 
+def test_a_delivery_reaches_the_database_in_two_commands(spark, run, delivery):
+    database = Database.embedded(spark, "command_line")
+    assert "flat export" in run("refresh", delivery)
+    run("publish", database.url)
+    assert database.read("subdim_ville").count() == 3
+
+
 def test_a_live_table_follows_the_files_that_arrive_in_bronze(store, run, delivery, tmp_path):
     for day in ("monday", "tuesday"):
         (tmp_path / "inbox" / f"{day}.csv").write_text(f"titre\nalways\n{day}\n")

@@ -11,6 +11,7 @@ from immolake.sources import audit
 from immolake.sources.scratch import materialize, scratch_scope, shared_folder
 from immolake.sources.sizing import is_small, sized
 from immolake.sources.store import Store
+from immolake.sources.tables import read_table
 
 TABLE = "silver.numbers"
 
@@ -79,6 +80,15 @@ def test_a_failed_load_is_audited_and_raised(spark, store):
     ]
 
 
+def test_new_entries_follow_an_imported_history(spark, store, rough_dir):
+    history = read_table(spark, rough_dir, "load_logs")
+    audit.import_history(store, history)
+    audit.record(store, "silver", TABLE, 2**40)
+    *earlier, latest = sorted(audit.read_audit(store).collect())
+    assert earlier == sorted(history.collect())
+    assert (latest.log_id, latest.rows_loaded) == (earlier[-1].log_id + 1, 2**40)
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
     lasting = folder_behind(materialize(spark.range(1)))
     with scratch_scope(spark):

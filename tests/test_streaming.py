@@ -6,7 +6,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from immolake.plans.ingest.bronze import load_bronze
+from immolake.plans.ingest.bronze import REJECTS_TABLE, load_bronze
 from immolake.schema import BRONZE_TABLE, TABLE_TYPES
 from immolake.streaming import jobs, listings, queries
 from immolake.streaming.csv_ingest import FILE_AUDIT_TABLE, read_file_audit, start_csv_ingest
@@ -129,6 +129,8 @@ def test_arriving_files_are_loaded_once_and_after_the_rows_in_bronze(store, tmp_
     start_csv_ingest(store, str(inbox)).awaitTermination()
 
     assert [row.prix for row in sorted(store.read(BRONZE_TABLE).collect())] == list("1234")
+    refused = sorted(line.line_text for line in store.read(REJECTS_TABLE).collect())
+    assert refused == ["Rabat,0,surplus", "agence", "x"]
     entries = read_file_audit(store).collect()
     assert sorted((os.path.basename(entry.file_name), *entry[1:4]) for entry in entries) == [
         ("old.csv", True, 2, 0),
