@@ -17,6 +17,7 @@ from immolake.schema import DETAIL_FLAGS, FACT_KEYS
 from immolake.sources.csv_files import read_inferred_csv
 from immolake.sources.database import Database
 from immolake.sources.scratch import materialize, scratch_scope
+from immolake.sources.sizing import sized
 from immolake.sources.store import Store
 from immolake.sources.tables import read_table
 
@@ -97,7 +98,7 @@ def fact_surrogate_keys(
 
 def category_priority_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings lost if each pair of classes keeps one dimension row, the luxury one first."""
-    pairs = (
+    pairs = sized(
         dims.conform(_silver(spark, data_dir))
         .groupBy("prix_category", "surface_category")
         .agg(
