@@ -141,8 +141,8 @@ def _raw_listings(draw):
 
 def _delivered_lines(draw):
     def field(value):
-        value = draw.choice(["", "N/A", "null"]) if value is None else value.replace("\n", " ")
-        quote = draw.random() < 0.1 or "," in value or '"' in value
+        value = draw.choice(["", "N/A", "null"]) if value is None else value
+        quote = draw.random() < 0.1 or any(special in value for special in ',"\n')
         return '"' + value.replace('"', '""') + '"' if quote else value
 
     layouts = {

@@ -112,6 +112,24 @@ def test_replaying_a_table_again_adds_nothing(spark, store, rough_dir):
     assert queries.stream_standardize_listings(spark, rough_dir, store).count() == rows > 0
 
 
+def test_a_running_ingest_picks_up_files_with_line_breaks(store, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    trigger = {"processingTime": "100 milliseconds"}
+    stream = start_csv_ingest(store, str(inbox), trigger=trigger, multi_line=True)
+    try:
+        for name in "ba":
+            (tmp_path / name).write_text(f'titre\n"{name}\nsuite"\n')
+            (tmp_path / name).rename(inbox / f"{name}.csv")
+            # The first wait may end on a listing that was taken just before the file came.
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    titles = [row.titre for row in sorted(store.read(BRONZE_TABLE).collect())]
+    assert titles == ["b\nsuite", "a\nsuite"]
+
+
 def test_arriving_files_are_loaded_once_and_after_the_rows_in_bronze(store, tmp_path, monkeypatch):
     (tmp_path / "first.csv").write_text("prix\n1\n")
     load_bronze(store, str(tmp_path / "first.csv"))
