@@ -42,22 +42,26 @@ def lookup(
     something that differs between its rows. Hot keys are then found by a scan of the keys, and
     their rows are spread over all tasks, each of which gets a copy of the table's matching rows.
     """
-    join = join_null_safe if null_safe else lambda left, *rest: left.join(*rest)
+
+    def join(left: DataFrame, right: DataFrame, *more_keys: str) -> DataFrame:
+        keys = [*on, *more_keys]
+        return join_null_safe(left, right, keys, how) if null_safe else left.join(right, keys, how)
+
     if is_small(table):
-        return join(df, F.broadcast(table), list(on), how)
+        return join(df, F.broadcast(table))
 
     # Both sides must hash a key alike, even if they store it in different types.
     types = dict(df.dtypes)
     key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in on))
     hot = [] if spread_by is None else _frequent_values(df, key_hash)
     if not hot:
-        return join(df, table, list(on), how)
+        return join(df, table)
 
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = F.when(key_hash.isin(hot), _SALTS_PER_PARTITION * partitions).otherwise(1)
     rows = df.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join(rows, copies, [*on, "_salt"], how).drop("_salt")
+    return join(rows, copies, "_salt").drop("_salt")
 
 
 def stored_position() -> Column:
