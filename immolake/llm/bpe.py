@@ -6,7 +6,7 @@ the form in which training jobs map them into memory.
 
 import json
 import unicodedata
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import chain, pairwise
 from pathlib import Path
@@ -18,14 +18,19 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from immolake.llm.frames import or_empty, utf8_bytes, with_computed
+from immolake.llm.frames import cut_bytes, or_empty, utf8_bytes, with_computed
 from immolake.llm.merge_trees import EMPTY, MergeTable
 
-# How byte-level tokenizers cut a text into words when their file names no pattern.
-_BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The two usual patterns that cut a text into words. The first keeps white space.
+_SPACED_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_BARE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-# A task remembers the ids of about this many words.
-_REMEMBERED_WORDS = 400_000
+# The UTF-8 bytes that never start a white-space character. Under both patterns a new word begins
+# at a space before one of them, so the pieces between such spaces can be encoded separately.
+_STARTS_VISIBLE = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+
+# A task remembers the ids of about this many pieces and words.
+_REMEMBERED = 600_000
 _ID = np.dtype("<u4")
 
 
@@ -45,10 +50,11 @@ class Tokenizer:
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = map(regex.escape, sorted(self._added, key=len, reverse=True))
         self._added_pattern = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
-        self._normalizers = list(map(_normalizer, _steps(spec["normalizer"], "normalizers")))
-        splitters = _steps(spec["pre_tokenizer"], "pretokenizers")
-        self._word_pattern = regex.compile(_word_pattern(splitters))
-        self._known: dict[str | int, bytes] = {}
+        pattern = _word_pattern(_steps(spec["pre_tokenizer"], "pretokenizers"))
+        self._word_pattern = regex.compile(pattern)
+        self._normalizers = list(_normalizers(_steps(spec["normalizer"], "normalizers"), pattern))
+        self._piece_ids: dict[str, bytes] = {}
+        self._word_ids: dict[str | int, bytes] = {}
 
         # A file without a decoder asks for the tokens as they are spelled, with spaces between.
         self._separator = b"" if spec["decoder"] else b" "
@@ -60,13 +66,15 @@ class Tokenizer:
         self._spellings = pa.array([spelled.get(number) for number in range(max(spelled) + 2)])
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The packed ids of each text."""
-        if len(self._known) > _REMEMBERED_WORDS or not self._known:
-            self._known = {number: number.to_bytes(4, "little") for number in self._added.values()}
-        words, known = list(map(self._words, texts.to_pylist())), self._known
-        new = list(set(chain.from_iterable(words)).difference(known))
-        known.update(zip(new, self._merged([word.encode() for word in new])))
-        return pa.array([b"".join(map(known.__getitem__, some)) for some in words], pa.binary())
+        """The packed ids of each text. Only its distinct pieces are handled one by one."""
+        data, offsets = utf8_bytes(texts)
+        is_cut = np.zeros(len(data) + 1, bool)
+        spaces = np.flatnonzero(data[:-1] == 0x20)
+        is_cut[spaces[_STARTS_VISIBLE[data[spaces + 1]]]] = is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        pieces = cut_bytes(data, cuts, pa.large_string()).dictionary_encode()
+        ids, ends = utf8_bytes(self._encoded(pieces.dictionary.to_pylist()).take(pieces.indices))
+        return cut_bytes(ids, ends[np.searchsorted(cuts, offsets)], pa.large_binary())
 
     def decode(self, packed: pa.Array) -> pa.Array:
         """The text of each run of packed ids."""
@@ -79,6 +87,18 @@ class Tokenizer:
         joined = pc.binary_join(runs, self._separator).to_pylist()
         return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
+    def _encoded(self, pieces: list[str]) -> pa.Array:
+        if not 0 < len(self._piece_ids) + len(self._word_ids) < _REMEMBERED:
+            self._piece_ids = {}
+            self._word_ids = {token: token.to_bytes(4, "little") for token in self._added.values()}
+        packed, word_ids = list(map(self._piece_ids.get, pieces)), self._word_ids
+        unknown = {at: self._words(pieces[at]) for at, ids in enumerate(packed) if ids is None}
+        new = list(set(chain.from_iterable(unknown.values())).difference(word_ids))
+        word_ids.update(zip(new, self._merged([word.encode() for word in new])))
+        for at, words in unknown.items():
+            packed[at] = self._piece_ids[pieces[at]] = b"".join(map(word_ids.get, words))
+        return pa.array(packed, pa.large_binary())
+
     def _words(self, text: str) -> list[str | int]:
         """The normalized words of a text, with the id of each added token in its place."""
         words = []
@@ -149,27 +169,29 @@ def _steps(section: dict | None, members: str) -> list[dict]:
     return section.get(members, [section]) if section else []
 
 
-def _normalizer(step: dict) -> Callable[[str], str]:
-    match step:
-        case {"type": "NFC" | "NFD" | "NFKC" | "NFKD" as form}:
-            return partial(unicodedata.normalize, form)
-        case {"type": "Lowercase"}:
-            # Tokenizers lower each letter by itself, without the rule for a final sigma.
-            return lambda text: text.replace("Σ", "σ").lower()
-        case {"type": "Replace", "pattern": {"Regex": pattern}, "content": content}:
-            compiled, literal = regex.compile(pattern), content.replace("\\", r"\\")
-            return lambda text: compiled.sub(literal, text)
-    raise ValueError(f"unsupported normalizer: {step}")
+def _normalizers(steps: list[dict], word_pattern: str) -> Iterator[Callable[[str], str]]:
+    for step in steps:
+        match step:
+            case {"type": "NFC" | "NFD" as form}:
+                yield partial(unicodedata.normalize, form)
+            case {"type": "Lowercase"}:
+                # Tokenizers lower each letter by itself, without the rule for a final sigma.
+                yield lambda text: text.replace("Σ", "σ").lower()
+            case {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}:
+                if word_pattern != _BARE_WORDS:
+                    raise ValueError("white space can only be collapsed where words drop it")
+            case _:
+                raise ValueError(f"unsupported normalizer: {step}")
 
 
 def _word_pattern(steps: list[dict]) -> str:
     match steps:
         case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]:
-            return _BYTE_LEVEL_WORDS
+            return _SPACED_WORDS
         case [
             {"type": "Split", "pattern": {"Regex": words}, "behavior": "Removed", "invert": True},
             {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
-        ]:
+        ] if words in (_SPACED_WORDS, _BARE_WORDS):
             return words
     raise ValueError(f"unsupported pre-tokenizer: {steps}")
 

@@ -51,6 +51,12 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def cut_bytes(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """The reverse of ``utf8_bytes``, for large strings or large binaries."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     """The Arrow form of a Spark schema string."""
     return to_arrow_schema(StructType.fromDDL(ddl))

@@ -9,6 +9,7 @@ Words of similar length lie side by side in one array, and all take their next m
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 
 EMPTY = -1
 
@@ -18,16 +19,14 @@ class MergeTable:
 
     def __init__(self, merges: Sequence[tuple[int, int, int]]):
         left, right, self._results = np.array(merges, np.int64).reshape(-1, 3).T
-        pairs = (left << 32) | right
-        order = np.argsort(pairs)
-        self._never = len(pairs)
-        self._pairs = np.append(pairs[order], np.iinfo(np.int64).max)
-        self._ranks = np.append(order, self._never)
+        ranks = {pair: rank for rank, pair in enumerate(((left << 32) | right).tolist())}
+        self._never = len(merges)
+        self._pairs = pd.Index(list(ranks), np.int64)
+        self._ranks = np.array([*ranks.values(), self._never])
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        pairs = (left << 32) | right
-        found = np.searchsorted(self._pairs, pairs)
-        return np.where(self._pairs[found] == pairs, self._ranks[found], self._never)
+        found = self._pairs.get_indexer(((left << 32) | right).ravel())
+        return self._ranks[found].reshape(left.shape)
 
     def merge(self, words: np.ndarray) -> np.ndarray:
         """Merge each row of ids until no pair is left; absorbed symbols become ``EMPTY``.
