@@ -83,17 +83,18 @@ def computed(compute: Callable[..., Sequence], schema: str, *inputs: ColumnOrNam
     """
     fields = arrow_schema(schema)
 
-    def run(*arrays: pa.Array) -> pa.Array:
-        results = (compute(*(array[part] for array in arrays)) for part in slices(arrays[0]))
-        parts = [pa.record_batch(list(result), schema=fields) for result in results]
-        return pa.concat_batches(parts).to_struct_array()
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for part in slices(batch.field(0)):
+                result = list(compute(*batch[part].flatten()))
+                yield pa.record_batch(result, schema=fields).to_struct_array()
 
     # The mark keeps the optimizer from running the function once more for a filter on its result.
-    return F.arrow_udf(run, StructType.fromDDL(schema)).asNondeterministic()(*inputs)
+    return F.arrow_udf(run, StructType.fromDDL(schema)).asNondeterministic()(F.struct(*inputs))
 
 
 def with_computed(
-    df: DataFrame, compute: Callable[[pa.Array], Sequence], schema: str, source: Column
+    df: DataFrame, compute: Callable[[pa.Array], Sequence], schema: str, source: ColumnOrName
 ) -> DataFrame:
     """Add the fields of ``schema`` to every row, computed from bounded slices of ``source``."""
     rows = set_aside(df, result=computed(compute, schema, source))

@@ -2,19 +2,28 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immolake.llm.bpe import Tokenizer, encode_texts
 from immolake.llm.exact_duplicates import mark_exact_duplicates
 from immolake.llm.frames import or_empty
+from immolake.llm.language import LanguageModel, fit_languages, identify_languages
 from immolake.llm.mixing import plan_mix, repeating_weights, word_count
+from immolake.llm.near_duplicates import mark_near_duplicates
+from immolake.llm.page_text import extract_main_text
+from immolake.llm.pivot_index import build_index, quantized, search
 from immolake.llm.repeated_lines import remove_repeated_lines
 from immolake.llm.sharding import assign_shards
+from immolake.llm.toxicity import fit_toxicity, score_toxicity
 from immolake.sources.scratch import materialize
 from immolake.sources.tables import read_table
 
+VECTOR_SCALE = 1024
+QUERY_STRIDE = 100
+MATCHES = 10
 SHARDS = 8
+TOXIC_SCORE = 0.3
 MIX_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -25,10 +34,48 @@ def load_tokenizer(folder: str | None = None) -> Tokenizer:
     return Tokenizer(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
+def is_held_out() -> Column:
+    """Whether a document is in the quarter that is kept from the models to measure them."""
+    return F.expr("crc32(string(doc_id)) % 4 <=> 2")
+
+
+def learn_languages(docs: DataFrame) -> LanguageModel:
+    """The language model of the documents that are not held out."""
+    return fit_languages(docs.filter(~is_held_out()))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that share 75% of their five-word shingles, link by link."""
+    return mark_near_duplicates(_texts(spark, data_dir)).drop("text")
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without the site's menus, adverts and other furniture."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages).drop("html")
+
+
+def top_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest inner products of every hundredth embedding, after rounding to integers."""
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", quantized("embedding", VECTOR_SCALE).alias("vector")
+    )
+    index = build_index(vectors, "vec_id", "vector")
+    asked = vectors.filter(F.col("vec_id") % QUERY_STRIDE == 0)
+    return search(index, asked, "vec_id", "vector", MATCHES).withColumnRenamed("match_id", "vec_id")
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, and whether it is too far from all to be trusted."""
+    docs = read_table(spark, data_dir, "documents")
+    rows = docs.select("doc_id", is_held_out().alias("held_out"), "text")
+    return identify_languages(rows, learn_languages(docs)).drop("text")
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of three lines that occur earlier, and what was removed."""
     return remove_repeated_lines(_texts(spark, data_dir))
@@ -50,6 +97,14 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, and the verdict at a threshold that favours recall."""
+    docs = _texts(spark, data_dir).withColumn("held_out", is_held_out())
+    labels = read_table(spark, data_dir, "labels").filter(~is_held_out())
+    scored = score_toxicity(docs, fit_toxicity(docs.filter("NOT held_out"), labels))
+    return scored.drop("text").withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of 150% of the corpus takes from each document, at most twice over."""
     docs = read_table(spark, data_dir, "documents")

@@ -18,7 +18,11 @@ _PADDING = " \t\r\f\v"
 
 
 def remove_repeated_lines(
-    docs: DataFrame, window: int = 3, key: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    window: int = 3,
+    drop_emptied: bool = False,
+    key: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """Cut from ``text`` every run of ``window`` lines that has occurred before.
 
@@ -28,9 +32,10 @@ def remove_repeated_lines(
     overlap, so a longer passage goes whole, and a long run of one line is left with that line once.
 
     Adds ``removed_spans``, the merged ranges of removed lines counted from 0 with ``stop`` outside
-    the range, and their total ``removed_lines``. Null and shorter texts stay as they are, and a
-    text that loses every line becomes empty. Rows equal in key and text count as one document and
-    get the same result; a hash of the text orders different texts under one key.
+    the range, and their total ``removed_lines``. Null and shorter texts stay as they are. A text
+    that loses all its words stays as a blank one, unless ``drop_emptied`` is set. Rows equal in key
+    and text count as one document and get the same result; a hash of the text orders different
+    texts under one key. An empty table stays empty.
     """
     if window < 1:
         raise ValueError("a window needs at least one line")
@@ -38,6 +43,8 @@ def remove_repeated_lines(
     cuts = materialize(_merged_spans(_later_occurrences(materialize(_windows(rows, window)))))
     rows = lookup(rows, cuts, _DOCUMENT, null_safe=True)
     rows = rows.withColumn("lines", F.when(F.isnotnull("spans"), F.split("text", "\n")))
+    if drop_emptied:
+        rows = rows.filter(F.isnull("spans") | _text_between_spans().rlike(r"\S"))
     spans = F.coalesce("spans", F.array())
     results = {
         text: F.when(F.isnull("spans"), F.col("text")).otherwise(_text_between_spans()),
