@@ -77,8 +77,8 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of three lines that occur earlier, and what was removed."""
-    return remove_repeated_lines(_texts(spark, data_dir))
+    """Each document without the runs of three lines that occur earlier, and how many lines went."""
+    return remove_repeated_lines(_texts(spark, data_dir)).drop("removed_spans")
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
