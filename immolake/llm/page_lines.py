@@ -99,6 +99,10 @@ class _Reader(HTMLParser):
         elif self.current.tag == "title":
             self.title = self.title or data.strip()
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Read ``<![...>`` as a comment, as browsers do, where the base class may raise."""
+        return self.parse_bogus_comment(i, report)
+
     def end_line(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
             self.lines.append((text, self.current.block, 3 * self._linked > 2 * len(text)))
@@ -108,7 +112,7 @@ class _Reader(HTMLParser):
 def read_lines(html: str) -> tuple[str, list[tuple[str, int]]]:
     """The page's title, and the text and role of each visible line."""
     page = _Reader()
-    page.feed(html.removeprefix("﻿"))
+    page.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
     page.close()
     page.end_line()
     lines, blocks = page.lines, page.blocks
