@@ -12,6 +12,7 @@ import numpy as np
 
 _MOST_STEPS = 100
 _TOLERANCE = 1e-4
+_LEANING = 0.5
 
 # Every estimate leans toward "this voter says nothing about the class" by this many rows.
 _PRIOR_ROWS = 1.0
@@ -50,15 +51,22 @@ def sigmoid(odds: np.ndarray) -> np.ndarray:
 def fit_label_model(
     patterns: np.ndarray, labels: np.ndarray, counts: np.ndarray, voters: int
 ) -> LabelModel:
-    """Fit the model to ``counts`` of rows by vote pattern and label, which is NaN if unknown."""
+    """Fit the model to ``counts`` of rows by vote pattern and label, which is NaN if unknown.
+
+    Votes alone do not say which class is which. Unless both occur among the labels, rows therefore
+    lean toward class 1 if any voter fires, and toward class 0 if none does.
+    """
     votes, is_known = _unpack(patterns, voters), ~np.isnan(labels)
-    beliefs = np.where(is_known, labels, np.where(patterns > 0, 0.9, 0.01))
     if len(np.unique(labels[is_known])) > 1:
-        first = _maximize(votes[is_known], labels[is_known], counts[is_known])
-        beliefs = np.where(is_known, labels, first.posterior(patterns))
+        supervised = _maximize(votes[is_known], labels[is_known], counts[is_known])
+        leaning, guesses = 0.0, supervised.posterior(patterns)
+    else:
+        leaning = np.where(patterns > 0, _LEANING, -_LEANING)
+        guesses = np.where(patterns > 0, 0.9, 0.01)
+    beliefs = np.where(is_known, labels, guesses)
     for _ in range(_MOST_STEPS):
         model = _maximize(votes, beliefs, counts)
-        beliefs, previous = np.where(is_known, labels, model.posterior(patterns)), beliefs
+        beliefs, previous = np.where(is_known, labels, model.posterior(patterns, leaning)), beliefs
         if np.abs(beliefs - previous).max(initial=0) < _TOLERANCE:
             break
     return model
@@ -66,7 +74,7 @@ def fit_label_model(
 
 def _unpack(patterns: np.ndarray, voters: int) -> np.ndarray:
     """One column per voter, and a last one that never fires, which is the parent of the root."""
-    packed = np.asarray(patterns, "<i8").view(np.uint8).reshape(-1, 8)
+    packed = np.ascontiguousarray(patterns, "<i8").view(np.uint8).reshape(-1, 8)
     return np.unpackbits(packed, axis=1, count=voters + 1, bitorder="little")
 
 

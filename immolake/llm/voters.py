@@ -12,14 +12,13 @@ import pyarrow.compute as pc
 
 from immolake.llm.terms import term_presence
 
-# Common English words of abuse, by kind, and words of courtesy, which speak against it.
+# Common English words of abuse, by kind.
 LEXICONS = {
     "insults": "idiot idiots stupid moron morons dumb imbecile fool clown cretin jerk loser".split(),
     "contempt": "pathetic worthless useless disgusting repulsive despicable vile".split(),
     "dehumanizing": "scum trash garbage filth vermin parasite parasites subhuman".split(),
     "profanity": "fuck* shit* bitch bastard asshole crap damn".split(),
     "violence": "kill murder strangle stab lynch exterminate".split(),
-    "courtesy": "please thanks thank welcome kindly appreciate regards".split(),
 }
 
 # Common shapes of abuse, in RE2 syntax.
