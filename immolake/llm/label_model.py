@@ -1,9 +1,9 @@
 """A generative model of how voters fire, given a class that is mostly unobserved.
 
-Each voter depends on the class and on one other voter. These links form the tree of the strongest
-conditional dependencies (Chow and Liu, 1968), so voters that copy each other are not counted as
-separate evidence. The tree and its probabilities are fitted by expectation maximization on counts
-of vote patterns; the few rows with a known label keep it.
+Each voter depends on the class and on at most one other voter. These links are the clear ones in the
+tree of strongest conditional dependencies (Chow and Liu, 1968), so voters that copy each other are
+not counted as separate evidence. Links and probabilities are fitted by expectation maximization on
+counts of vote patterns; the few rows with a known label keep it.
 """
 
 from dataclasses import dataclass
@@ -14,6 +14,9 @@ _MOST_STEPS = 100
 _TOLERANCE = 1e-4
 _LEANING = 0.5
 
+# A weaker link would only take up agreement that the class should explain.
+_LEAST_CORRELATION = 0.2
+
 # Every estimate leans toward "this voter says nothing about the class" by this many rows.
 _PRIOR_ROWS = 1.0
 
@@ -73,7 +76,7 @@ def fit_label_model(
 
 
 def _unpack(patterns: np.ndarray, voters: int) -> np.ndarray:
-    """One column per voter, and a last one that never fires, which is the parent of the root."""
+    """One column per voter, and a last one that never fires, to stand for no parent."""
     packed = np.ascontiguousarray(patterns, "<i8").view(np.uint8).reshape(-1, 8)
     return np.unpackbits(packed, axis=1, count=voters + 1, bitorder="little")
 
@@ -85,21 +88,23 @@ def _maximize(votes: np.ndarray, beliefs: np.ndarray, counts: np.ndarray) -> Lab
     margins = tables.sum(axis=4, keepdims=True) * tables.sum(axis=3, keepdims=True)
     independent = margins / np.maximum(sizes, 1e-9).reshape(2, 1, 1, 1, 1)
     information = (tables * np.log((tables + 1e-9) / (independent + 1e-9))).sum(axis=(0, 3, 4))
+    covariances = (tables - independent)[:, :-1, :-1, 1, 1].sum(axis=0)
+    spreads = np.sqrt(np.maximum(covariances.diagonal(), 1e-9))
+    correlations = covariances / np.outer(spreads, spreads)
     parents = _strongest_tree(information[:-1, :-1])
+    parents[np.abs(correlations[voters, parents]) < _LEAST_CORRELATION] = -1
 
     seen = tables[:, parents, voters]
     pooled = seen.sum(axis=0) + 0.5
     seen = seen + _PRIOR_ROWS * pooled / pooled.sum(axis=-1, keepdims=True)
     prior = (sizes[1] + 0.1) / (sizes.sum() + 1)
     fired = tables[:, voters, voters, 1, 1]
-    covariances = (tables - independent)[:, :-1, :-1, 1, 1].sum(axis=0)
-    spreads = np.sqrt(np.maximum(covariances.diagonal(), 1e-9))
     return LabelModel(
         prior=prior,
         parents=parents,
         chances=seen / seen.sum(axis=-1, keepdims=True),
         accuracies=(fired[1] + _PRIOR_ROWS * prior) / (fired.sum(axis=0) + _PRIOR_ROWS),
-        correlations=covariances / np.outer(spreads, spreads),
+        correlations=correlations,
     )
 
 
