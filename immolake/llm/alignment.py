@@ -1,4 +1,4 @@
-"""The longest common subsequence of two sequences of hashes, in linear memory (Hirschberg, 1975)."""
+"""The longest common subsequence of two lists of hashes, in linear memory (Hirschberg, 1975)."""
 
 import numpy as np
 

@@ -1,9 +1,9 @@
 """A generative model of how voters fire, given a class that is mostly unobserved.
 
-Each voter depends on the class and on at most one other voter. These links are the clear ones in the
-tree of strongest conditional dependencies (Chow and Liu, 1968), so voters that copy each other are
-not counted as separate evidence. Links and probabilities are fitted by expectation maximization on
-counts of vote patterns; the few rows with a known label keep it.
+Each voter depends on the class and on at most one other voter. These links are the clear ones in
+the tree of strongest conditional dependencies (Chow and Liu, 1968), so voters that copy each other
+are not counted as separate evidence. Links and probabilities are fitted by expectation maximization
+on counts of vote patterns; the few rows with a known label keep it.
 """
 
 from dataclasses import dataclass

@@ -132,7 +132,7 @@ def _targets(sources: DataFrame, share: float, max_epochs: int) -> DataFrame:
 
 
 def _thresholds(rows: DataFrame, targets: DataFrame) -> DataFrame:
-    """Narrow each boundary bucket down until it holds one draw, which is taken if that is nearer."""
+    """Narrow each boundary bucket down to one draw, which is taken if that is nearer."""
     rows = rows.filter("tokens > 0")
     searches = targets.selectExpr(
         "share", "source", "0L AS parent", "target - epochs * source_size AS wanted"

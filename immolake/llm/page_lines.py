@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Set
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -10,6 +11,7 @@ FURNITURE, OPEN, PROSE = range(3)
 
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _PROSE_TAGS = _HEADINGS | set("p li dt dd td th pre blockquote caption figcaption".split())
+_PART_TAGS = (_PROSE_TAGS - {"td"}) | {"section", "header", "hgroup"}
 _FURNITURE_TAGS = set("nav aside footer form menu dialog search".split())
 _BLOCK_TAGS = _PROSE_TAGS | _FURNITURE_TAGS | set(
     "html body main article section header hgroup div center ul ol dl table thead tbody tfoot tr"
@@ -34,6 +36,9 @@ _ARTICLE_NAMES = set("article post entry story content main".split())
 _NAME_WORDS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+|[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# A headline with this many characters under it is an article, however much else the page holds.
+_ARTICLE_CHARS = 500
+
 
 @dataclass(eq=False)
 class _Element:
@@ -66,8 +71,7 @@ class _Reader(HTMLParser):
         if tag in _VOID_TAGS:
             return
         above, given = self.current, dict(attrs)
-        labels = " ".join(given.get(name) or "" for name in ("class", "id", "role")) if attrs else ""
-        names = {word.lower() for word in _NAME_WORDS.findall(labels)} if tag != "body" else set()
+        names = _names(given) if attrs and tag not in ("html", "body") else set()
         is_header = (tag == "header" or "header" in names) and not above.in_article
         is_furniture = tag in _FURNITURE_TAGS or is_header or not names.isdisjoint(_FURNITURE_NAMES)
         is_article = tag in ("article", "main") or not names.isdisjoint(_ARTICLE_NAMES)
@@ -109,23 +113,21 @@ class _Reader(HTMLParser):
         self._parts, self._linked = [], 0
 
 
-def read_lines(html: str) -> tuple[str, list[tuple[str, int]]]:
-    """The page's title, and the text and role of each visible line."""
+def read_lines(html: str, deleted: Set[int] = frozenset()) -> tuple[str, list[tuple[str, int]]]:
+    """The page's title, and the text and role of each visible line that is not ``deleted``."""
     page = _Reader()
     page.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
     page.close()
     page.end_line()
-    lines, blocks = page.lines, page.blocks
+    blocks, lines = page.blocks, [line for at, line in enumerate(page.lines) if at not in deleted]
 
     # An element around a headline and most of the text is a layout wrapper, whatever its name.
     sizes, headlines = _totals(blocks, lines)
-    furniture = _within(
-        blocks,
-        {b for b in blocks if b.is_furniture and not (headlines[b] and _is_major(b, sizes, blocks))},
-    )
+    wrappers = {block for block in +headlines if _is_major(block, sizes, blocks)}
+    furniture = _within(blocks, {block for block in blocks if block.is_furniture} - wrappers)
     body = [line for line in lines if line[1] not in furniture and not _is_menu(*line[1:])]
-    regions, is_declared = _article_regions(blocks, body)
-    article = _within(blocks, regions)
+    regions = _article_regions(blocks, body)
+    article, is_declared = _within(blocks, regions), all(block.is_article for block in regions)
     has_headline = any(block.tag == "h1" and block in article for _, block, _ in body)
 
     def role(block: _Element, is_links: bool) -> int:
@@ -138,21 +140,31 @@ def read_lines(html: str) -> tuple[str, list[tuple[str, int]]]:
     return page.title, [(text, role(block, is_links)) for text, block, is_links in lines]
 
 
+def _names(attributes: dict[str, str | None]) -> set[str]:
+    labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+    return {word.lower() for word in _NAME_WORDS.findall(labels)}
+
+
 def _is_menu(block: _Element, is_links: bool) -> bool:
     return is_links and not (block.in_article and (block.tag == "p" or block.tag in _HEADINGS))
 
 
-def _article_regions(blocks: list[_Element], body: list) -> tuple[set[_Element], bool]:
-    """The elements that hold the article, and whether the markup names them as such."""
+def _article_regions(blocks: list[_Element], body: list) -> set[_Element]:
+    """The elements that hold the article; the whole page if nothing marks it off."""
     sizes, headlines = _totals(blocks, body)
-    for tag in ("article", "main"):
-        found = {block for block in blocks if block.tag == tag and sizes[block]}
-        if any(headlines[b] for b in found) or 2 * sum(sizes[b] for b in found) > sizes[blocks[0]]:
-            return found, True
-    major = [b for b in blocks if _is_major(b, sizes, blocks) and b.tag not in _PROSE_TAGS]
-    headed = [block for block in major if headlines[block]]
-    region = (headed[-1:] or [block for block in major if block.is_article][:1] or blocks)[0]
-    return {region}, region.is_article
+    articles = {block for block in blocks if block.tag == "article" and sizes[block]}
+    if headed := {block for block in articles if headlines[block]}:
+        return headed
+    if 2 * sum(sizes[block] for block in articles) > sizes[blocks[0]]:
+        return articles
+
+    containers = [block for block in blocks if block.tag not in _PART_TAGS]
+    major = [block for block in containers if _is_major(block, sizes, blocks)]
+    stories = [b for b in containers if b.tag == "main" or sizes[b] >= _ARTICLE_CHARS]
+    headed = {block for block in (*major, *stories) if headlines[block]}
+    if innermost := headed - _around(blocks, headed):
+        return {max((block for block in blocks if block in innermost), key=sizes.get)}
+    return {next((block for block in major if block.is_article), blocks[0])}
 
 
 def _is_major(block: _Element, sizes: Counter, blocks: list[_Element]) -> bool:
@@ -178,3 +190,11 @@ def _within(blocks: list[_Element], tops: set[_Element]) -> set[_Element]:
         if block.parent.block in inside:
             inside.add(block)
     return inside
+
+
+def _around(blocks: list[_Element], bottoms: set[_Element]) -> set[_Element]:
+    outside = set()
+    for block in blocks[:0:-1]:
+        if block in bottoms or block in outside:
+            outside.add(block.parent.block)
+    return outside

@@ -118,6 +118,6 @@ def _shared_lines(page: dict) -> list[int]:
 def _remaining_text(pages: pa.Array, deletions: pa.Array) -> list:
     texts = []
     for html, shared in zip(pages.to_pylist(), map(set, deletions.to_pylist())):
-        lines = (line for at, line in enumerate(read_lines(html)[1]) if at not in shared)
+        _, lines = read_lines(html, shared)
         texts.append("\n".join(text for text, role in lines if role != FURNITURE))
     return [texts]

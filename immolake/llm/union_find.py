@@ -22,7 +22,7 @@ def union_find(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
     tasks = links.count() // links_per_task + 1
     shares = links.select("one", "other").repartitionByRange(tasks, "one", "other")
     forests = materialize(shares.mapInArrow(_forest, "node long, root long"))
-    if tasks == 1 and len(forests.inputFiles()) == 1:
+    if len(forests.inputFiles()) == 1:
         return forests
 
     trees = materialize(forests.groupBy("node").agg(F.min("root").alias("tree")))

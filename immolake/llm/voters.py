@@ -14,7 +14,7 @@ from immolake.llm.terms import term_presence
 
 # Common English words of abuse, by kind.
 LEXICONS = {
-    "insults": "idiot idiots stupid moron morons dumb imbecile fool clown cretin jerk loser".split(),
+    "insults": "idiot stupid moron morons dumb imbecile fool clown cretin jerk loser".split(),
     "contempt": "pathetic worthless useless disgusting repulsive despicable vile".split(),
     "dehumanizing": "scum trash garbage filth vermin parasite parasites subhuman".split(),
     "profanity": "fuck* shit* bitch bastard asshole crap damn".split(),
