@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from immolake.operators.joins import lookup
-from immolake.sources.scratch import materialize
+from immolake.sources.scratch import discard, materialize
 from immolake.sources.sizing import sized
 
 
@@ -19,15 +19,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of a two-column table of undirected edges with its ``component``.
 
     The label is one of the component's nodes. Every step is stored, which keeps plans short and
-    limits what a lost executor makes Spark repeat.
+    limits what a lost executor makes Spark repeat. Only the result stays on storage.
     """
     edges = materialize(edges.toDF("one", "other"))
     merges = []
     while not (merges and edges.isEmpty()):
         # Using each order twice collapses a hub and all its leaves in two steps.
         merges.append(materialize(_leaders(edges, seed=len(merges) // 2)))
-        edges = materialize(_contract(edges, merges[-1]))
-    return reduce(_follow, reversed(merges)).toDF("node", "component")
+        edges = _contract(edges, merges[-1])
+    components = materialize(reduce(_follow, reversed(merges)).toDF("node", "component"))
+    discard(edges, *merges)
+    return components
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -40,17 +42,22 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Replace the stored edges by those that remain between their ends' leaders."""
+
     def lead(rows: DataFrame, end: str, far_end: str) -> DataFrame:
         return lookup(rows, leaders.toDF(end, f"{end}_leader"), [end], "inner", spread_by=far_end)
 
-    return (
-        lead(sized(lead(edges, "one", "other")), "other", "one")
+    half_led = sized(lead(edges, "one", "other"))
+    contracted = materialize(
+        lead(half_led, "other", "one")
         .filter("one_leader != other_leader")
         .selectExpr(
             "least(one_leader, other_leader) AS one", "greatest(one_leader, other_leader) AS other"
         )
         .distinct()
     )
+    discard(edges, half_led)
+    return contracted
 
 
 def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:

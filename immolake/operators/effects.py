@@ -1,103 +1,83 @@
-"""Least-squares effects of one categorical column, net of the effects of others."""
+"""Least-squares effects of one categorical column, net of the effects of others.
+
+The normal equations are solved by conjugate gradients, in the form that needs one pass per step
+(Chronopoulos and Gear, 1989). The unknowns are rows of a table, so any column may have any number
+of levels, and only two sums per step leave the cluster.
+"""
 
-import json
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from immolake.operators.joins import lookup
-from immolake.sources.scratch import materialize
-from immolake.sources.sizing import sized
-
-DIRECT_LEVELS = 1000
+from immolake.sources.scratch import discard, materialize
 
-_TOLERANCE = 1e-11
-_MAX_SWEEPS = 1000
+# Steps go on until the residual is this small a part of the values' spread. The equations get a
+# ridge of the same size, so that rounding cannot stall the steps where effects are undetermined.
+_TOLERANCE = 1e-13
 
 
-def adjusted_effects(
-    df: DataFrame,
-    value: str,
-    factor: str,
-    controls: Sequence[str],
-    direct_levels: int = DIRECT_LEVELS,
-) -> DataFrame:
+def adjusted_effects(df: DataFrame, value: str, factor: str, controls: Sequence[str]) -> DataFrame:
     """Fit ``value`` as an effect of ``factor`` plus one effect per control; none may be null.
 
     Returns each value of ``factor`` with its ``row_count`` and its ``effect``, shifted to average
     zero over the rows. Rows are read once, into a count and a mean per combination of levels.
-    Controls with up to ``direct_levels`` levels in all are solved exactly, others by iteration.
     """
-    cells = materialize(
-        df.groupBy(factor, *controls).agg(F.count("*").alias("rows"), F.avg(value).alias("mean"))
-    )
-    names = F.array(*(F.concat(F.lit(f"{name}="), name) for name in controls))
-    cells = cells.withColumn("levels", names)
-    found = cells.select(F.explode("levels")).distinct().take(direct_levels + 1)
-    if 0 < len(found) <= direct_levels:
-        effects = _solve_directly(cells, factor, sorted(row[0] for row in found))
-    else:
-        effects = _backfit(cells, factor, controls)
+    columns = [factor, *controls]
+    names = F.array(*(F.concat(F.lit(f"{i}="), name) for i, name in enumerate(columns)))
+    cells = df.groupBy(columns).agg(F.count("*").alias("rows"), F.avg(value).alias("mean"))
+    cells = materialize(cells.select(names.alias("levels"), "rows", "mean"))
+    own_level = F.expr("substr(level, 3)").cast(dict(df.dtypes)[factor]).alias(factor)
+    solved = _solve(cells, len(columns)).filter("startswith(level, '0=')")
+    effects = solved.select(own_level, "row_count", "effect")
     centre = effects.agg(F.expr("sum(effect * row_count) / sum(row_count)")).scalar()
     return effects.withColumn("effect", F.col("effect") - centre)
 
 
-def _solve_directly(cells: DataFrame, factor: str, levels: list[str]) -> DataFrame:
-    """Absorb the factor by centring within each of its values (Frisch, Waugh and Lovell).
-
-    That leaves one equation per control level, however many values the factor has.
-    """
-    known = F.from_json(F.lit(json.dumps(levels)), "array<string>")
-    present = F.transform(known, lambda level: F.array_contains("levels", level).cast("double"))
-    design = cells.withColumn("terms", F.array_append(present, F.col("mean")))
-    weight = F.col("rows").cast("double")
-    centres = sized(
-        design.groupBy(factor).agg(
-            F.sum("rows").alias("row_count"),
-            vector_to_array(Summarizer.mean(array_to_vector("terms"), weight)).alias("centre"),
-        )
-    )
-    centred = array_to_vector(F.zip_with("terms", "centre", lambda term, centre: term - centre))
-    equations = sorted(
-        lookup(design, centres, [factor], "inner")
-        .withColumn("level", F.explode("levels"))
+def _solve(cells: DataFrame, width: int) -> DataFrame:
+    """Each level's ``effect``. Dividing a residual by its level's rows is the preconditioner."""
+    overall = cells.agg(F.expr("sum(mean * rows) / sum(rows)")).first()[0] or 0.0
+    deviation = F.col("mean") - overall
+    spread = cells.agg(F.sum(deviation**2 * F.col("rows"))).first()[0] or 0.0
+    levels = (
+        cells.withColumn("level", F.explode("levels"))
         .groupBy("level")
-        .agg(F.sum("rows").alias("rows"), Summarizer.sum(centred, weight).alias("sums"))
-        .collect()
+        .agg(F.sum("rows").alias("row_count"), F.sum(deviation * F.col("rows")).alias("residual"))
+        .withColumns(dict.fromkeys(["effect", "direction", "response"], F.lit(0.0)))
     )
-
-    # Scaling by level size puts all eigenvalues on one footing, so that those of redundant
-    # levels can be told from those of rare ones.
-    system = np.array([row.sums.toArray() for row in equations])
-    scale = np.array([row.rows for row in equations]) ** -0.5
-    sizes, directions = np.linalg.eigh(system[:, :-1] * np.outer(scale, scale))
-    real = sizes > _TOLERANCE
-    solution = directions[:, real] @ (directions[:, real].T @ (system[:, -1] * scale) / sizes[real])
-
-    weights = F.from_json(F.lit(json.dumps([*(-solution * scale), 1.0])), "array<double>")
-    products = F.zip_with("centre", weights, lambda centre, weight: centre * weight)
-    effect = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-    return centres.select(factor, "row_count", effect.alias("effect"))
+    levels = stored = materialize(levels)
+    last_error = stride = float("inf")
+    while True:
+        superseded, stored = stored, materialize(_with_pull(levels, cells, width))
+        discard(superseded)
+        error, curvature = stored.selectExpr(
+            "sum(residual * residual / row_count)", "sum(pull * residual / row_count)"
+        ).first()
+        if not (error or 0.0) > _TOLERANCE**2 * spread:
+            return stored
+        momentum = error / last_error
+        stride, last_error = error / (curvature - momentum * error / stride), error
+        direction = F.expr("residual / row_count") + momentum * F.col("direction")
+        response = F.col("pull") + momentum * F.col("response")
+        levels = stored.withColumns(
+            {
+                "direction": direction,
+                "response": response,
+                "effect": F.col("effect") + stride * direction,
+                "residual": F.col("residual") - stride * response,
+            }
+        ).drop("pull")
 
 
-def _backfit(cells: DataFrame, factor: str, controls: Sequence[str]) -> DataFrame:
-    """Take each column's mean residual out in turn, until the residuals stop moving."""
-    columns = [*controls, factor]
-    state = cells.selectExpr(*columns, "rows", "mean AS residual", "0D AS effect")
-    for _ in range(_MAX_SWEEPS):
-        state = state.withColumn("before", F.col("residual"))
-        for column in columns:
-            shifts = state.groupBy(column).agg(F.expr("sum(residual * rows) / sum(rows) AS shift"))
-            moves = {"residual": F.expr("residual - shift")}
-            if column == factor:
-                moves["effect"] = F.expr("effect + shift")
-            shifted = lookup(state, sized(shifts), [column]).withColumns(moves)
-            state = materialize(shifted.drop("shift"))
-        if state.filter(f"abs(residual - before) > {_TOLERANCE}").isEmpty():
-            totals = [F.sum("rows").alias("row_count"), F.max("effect").alias("effect")]
-            return state.groupBy(factor).agg(*totals)
-    raise RuntimeError(f"the effects of {factor} did not converge in {_MAX_SWEEPS} sweeps")
+def _with_pull(levels: DataFrame, cells: DataFrame, width: int) -> DataFrame:
+    """Add how each level's fitted total would change if all moved by their mean residuals."""
+    moves = levels.selectExpr("level", "residual / row_count AS move")
+    cells = cells.withColumn("moved", F.lit(0.0))
+    for column in range(width):
+        cells = cells.withColumn("level", F.col("levels")[column])
+        cells = lookup(cells, moves, ["level"], spread_by="levels")
+        cells = cells.selectExpr("levels", "rows", "moved + move AS moved")
+    pulls = cells.selectExpr("explode(levels) AS level", "moved * rows AS pull")
+    pulled = levels.join(pulls.groupBy("level").agg(F.sum("pull").alias("pull")), "level")
+    return pulled.withColumn("pull", F.col("pull") + _TOLERANCE * F.col("residual"))

@@ -1,36 +1,31 @@
 """Learning a listing's transaction or property type from the rest of its raw row.
 
-The model is naive Bayes over hashed terms. It trains in one aggregation, and its size depends on
-neither the number of rows nor their vocabulary.
+The model is naive Bayes over hashed terms. It is a table of counts by fold, term and label, built
+from all labelled rows and applied by a join, so there may be any number of labels.
 """
 
-from functools import partial
-
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from immolake.operators.constraints import union_all
+from immolake.operators.joins import lookup
 from immolake.plans.cleaning.steps import standardize
 from immolake.plans.estimation.folds import FOLDS, listing_fold
 from immolake.schema import NUMERIC_COLUMNS, ROOM_COLUMNS
-from immolake.session import run_concurrently
-from immolake.sources.scratch import materialize
-from immolake.sources.sizing import spread
+from immolake.sources.scratch import discard, materialize
+from immolake.sources.sizing import sized, spread
 
-_HASHED_TERMS = 2**15
-_SMOOTHING = 0.02
+_HASHED_TERMS = 2**20
+_SMOOTHING = 0.2
 
-# A model tells this many of the most frequent labels apart. Rarer ones are in practice typing
-# errors; their rows are still scored.
-_CLASSES = 128
+# The labels that each have less than this share of a term's rows pool their counts for that term.
+# A word that all labels use then costs little, while one that marks a rare label still names it.
+_OWN_COUNT_SHARE = 0.02
 
 
 def _with_terms(listings: DataFrame, other_label: str) -> DataFrame:
     """Add ``terms``: hashes of the title's words and word pairs, and of numbers in coarse bands."""
-    words = F.regexp_extract_all(F.coalesce(F.lower("titre"), F.lit("")), F.lit(r"(\p{L}++)"))
+    title = F.coalesce(F.lower("titre"), F.lit(""))
+    words = F.regexp_extract_all(title, F.lit(r"([\p{L}\p{N}]++)"))
     pairs = "transform(words, (word, i) -> hash(word, get(words, i + 1)))"
     bands = {
         "prix": "floor(log2(prix))",
@@ -42,40 +37,74 @@ def _with_terms(listings: DataFrame, other_label: str) -> DataFrame:
     }
     facts = ", ".join(f"hash('#{name}', {band})" for name, band in bands.items())
     worded = listings.withColumn("words", F.transform(words, lambda word: F.hash(word)))
-    return worded.withColumn("terms", F.expr(f"concat(words, {pairs}, array({facts}))"))
+    terms = f"transform(concat(words, {pairs}, array({facts})), x -> pmod(x, {_HASHED_TERMS}))"
+    return worded.withColumn("terms", F.array_distinct(F.expr(terms)))
 
 
 def class_probabilities(raw: DataFrame, target: str, label: Column, *kept: Column) -> DataFrame:
     """Each row's ``row_id``, ``label``, ``kept`` columns and a map of class ``probabilities``.
 
     ``target`` is ``transaction`` or ``type_bien``; ``label`` is derived from its normalized text
-    and is null where unknown. The map is empty if the other folds hold no labelled row.
+    and is null where unknown. The map holds the classes that some term of the row speaks about,
+    and is null if the other folds know none of its terms.
     """
     other_label = "type_bien" if target == "transaction" else "transaction"
     typed = standardize(spread(raw, "row_id"), "transaction", "type_bien", *NUMERIC_COLUMNS)
-    listings = _with_terms(typed, other_label).select(
-        "row_id", label.alias("label"), *kept, listing_fold(), "terms"
+    examples = materialize(
+        _with_terms(typed, other_label).select(
+            "row_id", label.alias("label"), *kept, listing_fold(), "terms"
+        )
+    )
+    terms = examples.select("row_id", "label", "fold", F.explode("terms").alias("term"))
+    model = _weights(examples.dropna(subset="label"), terms.dropna(subset="label"))
+    scores = (
+        lookup(terms.drop("label"), model, ["fold", "term"], "inner", spread_by="row_id")
+        .groupBy("row_id", "label")
+        .agg(F.expr("ln(max(prior)) + double(sum(weight)) AS score"))
+        .groupBy("row_id")
+        .agg(F.expr("sort_array(collect_list(struct(score, label)), false) AS ranked"))
+        .withColumn("odds", F.expr("transform(ranked, one -> exp(one.score - ranked[0].score))"))
+    )
+    shares = "transform(odds, own -> own / aggregate(odds, 0D, (total, next) -> total + next))"
+    found = scores.selectExpr("row_id", f"map_from_arrays(ranked.label, {shares}) AS probabilities")
+    return examples.drop("fold", "terms").join(found, "row_id", "left")
+
+
+def _counts_outside_fold(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """For each fold, the rows that each key has in the other folds."""
+    others = F.expr(f"explode(array_remove(sequence(0, {FOLDS - 1}), fold))")
+    counts = rows.groupBy("fold", *keys).count().withColumn("fold", others)
+    return counts.groupBy("fold", *keys).agg(F.sum("count").alias(name))
+
+
+def _weights(examples: DataFrame, terms: DataFrame) -> DataFrame:
+    """By how much a term's rate in a label exceeds its rate in the pooled labels, as a logarithm.
+
+    Weights are decimals, so that their sums do not depend on the order of the rows.
+    """
+    totals = sized(_counts_outside_fold(examples, [], "all_rows"))
+    labels = materialize(
+        lookup(_counts_outside_fold(examples, ["label"], "label_rows"), totals, ["fold"])
     )
-    hashing = HashingTF(
-        inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True
+    counts = materialize(_counts_outside_fold(terms, ["term", "label"], "rows"))
+    usage = sized(counts.groupBy("fold", "term").agg(F.sum("rows").alias("term_rows")))
+    own = lookup(counts, usage, ["fold", "term"], spread_by="label")
+    own = own.filter(F.col("rows") >= _OWN_COUNT_SHARE * F.col("term_rows"))
+    own = lookup(own, labels, ["fold", "label"], spread_by="term")
+
+    def smoothed(rows: Column, among: Column) -> Column:
+        return F.zeroifnull(F.try_divide(rows, among)) * F.col("all_rows") + _SMOOTHING
+
+    same_term = Window.partitionBy("fold", "term")
+    pooled = smoothed(
+        F.col("term_rows") - F.sum("rows").over(same_term),
+        F.col("all_rows") - F.sum("label_rows").over(same_term),
     )
-    examples = materialize(hashing.transform(listings).drop("terms"))
-    scored = [partial(_score_fold, examples, fold) for fold in range(FOLDS)]
-    return union_all(run_concurrently(raw.sparkSession, scored)).drop("fold", "features")
-
-
-def _score_fold(examples: DataFrame, fold: int) -> DataFrame:
-    held_out = examples.filter(f"fold = {fold}")
-    training = examples.filter(f"fold != {fold} AND label IS NOT NULL")
-    frequent = training.groupBy("label").count().orderBy(F.desc("count"), "label").take(_CLASSES)
-    if not frequent:
-        return held_out.withColumn("probabilities", F.expr("cast(map() AS map<string, double>)"))
-
-    classes = F.lit([row.label for row in frequent])
-    indexed = training.withColumn("class", F.array_position(classes, F.col("label")) - 1)
-    model = NaiveBayes(labelCol="class", smoothing=_SMOOTHING).fit(indexed.filter("class >= 0"))
-    probabilities = F.map_from_arrays(classes, vector_to_array("probability"))
-    return model.transform(held_out).select(*held_out.columns, probabilities.alias("probabilities"))
+    weight = F.log(smoothed(F.col("rows"), F.col("label_rows")) / pooled).cast("decimal(8, 5)")
+    prior = F.expr("label_rows / all_rows AS prior")
+    model = materialize(own.select("fold", "term", "label", prior, weight.alias("weight")))
+    discard(totals, labels, counts, usage)
+    return model
 
 
 def likeliest_class() -> Column:

@@ -33,7 +33,7 @@ def group_reposts(raw: DataFrame) -> DataFrame:
     )
     tied = lookup(described, shared, ["description"], "inner", spread_by="annonce_id")
     links = tied.filter("annonce_id != first_id").select("annonce_id", "first_id")
-    members = materialize(connected_components(links).withColumnRenamed("node", "annonce_id"))
+    members = connected_components(links).withColumnRenamed("node", "annonce_id")
     groups = members.groupBy("component").agg(
         F.min("annonce_id").alias("group_id"), F.count("*").alias("group_size")
     )

@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from immolake.session import is_local
 from immolake.sources.files import FileSystem
 
 _job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,4 +63,13 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a scratch table and return that table."""
     path = scratch_path(df.sparkSession, "table")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _table_folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free tables that ``materialize`` returned and nothing reads any more. Others are ignored."""
+    for table in tables:
+        if folder := _table_folders.pop(table, None):
+            FileSystem(table.sparkSession, folder).remove_own(folder)

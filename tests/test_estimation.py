@@ -140,6 +140,15 @@ def test_learned_property_types_beat_title_keywords(spark, larger_data_dir):
     assert sum(row.predicted != row.label for row in rows) <= 0.6 * keyword_errors
 
 
+def test_hundreds_of_property_types_can_all_be_learned(spark, folder_of):
+    rows = [
+        {"row_id": n, "type_bien": f"type{n % 400}", "titre": f"Beau type{n % 400} à vendre"}
+        for n in range(8000)
+    ]
+    found = queries.learned_property_type(spark, folder_of(stg_annonces=rows)).collect()
+    assert len(found) == 8000 and all(row.predicted == row.label for row in found)
+
+
 def test_fair_prices_beat_the_median_price(spark, larger_data_dir):
     rows = queries.learned_fair_price(spark, larger_data_dir).collect()
     groups = sorted_prices(rows, "transaction")

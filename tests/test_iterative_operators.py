@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -46,23 +47,39 @@ def test_trimming_ends_where_a_plain_loop_ends(table, values_per_task):
     assert_same_rows(found.collect(), expected)
 
 
-@pytest.mark.parametrize("direct_levels", [1000, 0], ids=["solved", "iterated"])
-def test_effects_are_those_of_least_squares(table, direct_levels):
+def test_effects_are_those_of_least_squares(table, any_size):
     draw = random.Random(4)
     cells = [(draw.choice("abcd"), draw.choice("xy"), draw.choice([1, 2])) for _ in range(600)]
     rows = [(*cell, ord(cell[0]) * 0.3 + ord(cell[1]) + draw.gauss(0, 1)) for cell in cells]
     df = table("city string, kind string, year int, y double", rows)
 
-    found = adjusted_effects(df, "y", "city", ["kind", "year"], direct_levels)
+    found = adjusted_effects(df, "y", "city", ["kind", "year"])
 
     assert {row.city: row.effect for row in found.collect()} == pytest.approx(
         brute_force.effects(rows), abs=1e-8
     )
 
 
+def test_two_cities_with_2000_types_are_compared_through_a_single_listing(table):
+    draw = random.Random(6)
+    rows = [("ab"[kind % 2], f"t{kind}", draw.gauss(9, 1)) for kind in [*range(2000)] * 2]
+    df = table("city string, kind string, y double", [*rows, ("b", "t0", 12.0)])
+    found = {row.city: row.effect for row in adjusted_effects(df, "y", "city", ["kind"]).collect()}
+    assert found["b"] - found["a"] == pytest.approx(12 - (rows[0][2] + rows[2000][2]) / 2, abs=1e-7)
+
+
 def test_undetermined_effects_still_fit_what_can_be_compared(table):
     rows = [("a", "x", 1.0), ("b", "x", 3.0), ("island", "y", 50.0)]
     df = table("city string, kind string, y double", rows)
     found = {row.city: row.effect for row in adjusted_effects(df, "y", "city", ["kind"]).collect()}
     assert found["b"] - found["a"] == pytest.approx(2)
     assert sum(found.values()) == pytest.approx(0, abs=1e-9)
+
+
+def test_iterations_leave_only_their_results_on_storage(spark, table):
+    def scratch_tables():
+        return len(list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/table-*")))
+
+    before = scratch_tables()
+    connected_components(table("a int, b int", zip(range(40), range(1, 41))))
+    assert scratch_tables() == before + 1
