@@ -23,7 +23,6 @@ from immolake.session import build_session
 from immolake.sources.audit import read_audit
 from immolake.sources.csv_files import read_inferred_csv
 from immolake.sources.database import Database
-from immolake.sources.deliveries import read_lines
 from immolake.sources.scratch import materialize
 from immolake.sources.store import Store
 from immolake.streaming.csv_ingest import start_csv_ingest
@@ -80,7 +79,8 @@ def _dashboards(store: Store, args: argparse.Namespace) -> None:
         slicers.setdefault(attribute, []).append(value)
     star = Star.from_store(store)
     dashboards.refresh_reporting_table(store, star)
-    dashboards.refresh_measures(store, star, View(args.by, slicers, args.grain))
+    grain = None if args.grain == "none" else args.grain
+    dashboards.refresh_measures(store, star, View(args.by, slicers, grain, undated=True))
     for table in (dashboards.REPORTING_TABLE, dashboards.MEASURES_TABLE):
         print(f"{table}: {store.location(table)}")
 
@@ -92,8 +92,7 @@ def _publish(store: Store, args: argparse.Namespace) -> None:
 
 def _explore(store: Store, args: argparse.Namespace) -> None:
     """give CSV files the analyst's quick clean, without touching the layers"""
-    lines = read_lines(store.spark, args.csv, args.multi_line)
-    export_quick_clean(store, lines, CleaningRules(args.as_of_year))
+    export_quick_clean(store, args.csv, CleaningRules(args.as_of_year), args.multi_line)
     print(f"cleaned CSV: {store.location(EXPLORATION_EXPORT)}")
 
 
@@ -146,6 +145,7 @@ def _reset(store: Store, args: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="immolake", description=__doc__)
     parser.add_argument("--store", required=True, help="the folder that holds all layers")
+    parser.add_argument("--flat-export", metavar="FOLDER", help="its address, if not in the store")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -181,7 +181,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_validate)
     view = command(_dashboards)
     view.add_argument("--by", nargs="*", default=dashboards.DEFAULT_VIEW.by, metavar="ATTRIBUTE")
-    view.add_argument("--grain", choices=GRAINS, default=dashboards.DEFAULT_VIEW.grain)
+    view.add_argument("--grain", choices=(*GRAINS, "none"), default=dashboards.DEFAULT_VIEW.grain)
     view.add_argument(
         "--slicer", nargs=2, action="append", default=[], metavar=("ATTRIBUTE", "VALUE")
     )
@@ -206,4 +206,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("immolake").setLevel(logging.INFO)
-    args.run(Store(build_session(), args.store), args)
+    addresses = {FLAT_EXPORT: args.flat_export} if args.flat_export else {}
+    args.run(Store(build_session(), args.store, addresses), args)

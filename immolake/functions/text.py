@@ -36,7 +36,8 @@ def strip_accents(text: ColumnOrName) -> Column:
     text = as_column(text)
     normalizer, compatibility = F.lit("com.ibm.icu.text.Normalizer"), F.lit(False)
     decomposed = F.java_method(normalizer, F.lit("decompose"), text, compatibility)
-    return F.when(text.isNotNull(), F.regexp_replace(decomposed, r"\p{Mn}+", ""))
+    beyond_ascii = F.octet_length(text) > F.length(text)
+    return F.when(beyond_ascii, F.regexp_replace(decomposed, r"\p{Mn}+", "")).otherwise(text)
 
 
 def map_aliases(text: ColumnOrName, aliases: Mapping[str, str]) -> Column:

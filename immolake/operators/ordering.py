@@ -43,6 +43,18 @@ def fill_forward(
     return joined.withColumns(filled).drop(*inherited.columns)
 
 
+def fill_gaps(df: DataFrame, column: str, order: str, backfill: bool = False) -> DataFrame:
+    """``fill_forward`` for one column of a stored table with wide rows.
+
+    Only that column and ``order`` are sorted. Rows that have a value never enter a shuffle.
+    """
+    is_gap = F.isnull(column)
+    narrow = fill_forward(df.select(order, column, is_gap.alias("_gap")), [column], order, backfill)
+    fills = materialize(narrow.filter("_gap").drop("_gap"))
+    filled = lookup(df.filter(is_gap).drop(column), fills, [order])
+    return df.filter(~is_gap).unionByName(filled)
+
+
 def _end_values(firsts: Sequence[str], lasts: Sequence[str], order: str) -> list[Column]:
     """Aggregates for the first and the last non-null value of each column."""
     return [

@@ -42,13 +42,6 @@ class Fences(NamedTuple):
         return is_true((value < self.low) | (value > self.high))
 
 
-def flag_outliers(df: DataFrame, columns: Sequence[str], multiplier: float = 1.5) -> DataFrame:
-    """Add ``<column>_outlier`` for each column, by its quartiles over all rows."""
-    quartiles = collect_quantiles(df, {name: name for name in columns}, (0.25, 0.75))
-    fences = {name: Fences.of(quartiles[name], multiplier) for name in columns}
-    return df.withColumns({f"{name}_outlier": fences[name].exclude(name) for name in columns})
-
-
 def flag_group_outliers(
     df: DataFrame, column: str, by: Sequence[str], multiplier: float = 1.5
 ) -> DataFrame:

@@ -113,7 +113,7 @@ def value_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     Only the distinct counts are ranked. There are at most sqrt(2 n) of them for n rows, so the
     window stays small even for a column of unique values.
     """
-    counts = _value_counts(df, columns)
+    counts = sized(_value_counts(df, columns))
     same_column = "PARTITION BY column_name"
     ranks = (
         counts.groupBy("column_name", "row_count")
@@ -125,7 +125,7 @@ def value_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             f"dense_rank() OVER ({same_column} ORDER BY row_count DESC) AS frequency_rank",
         )
     )
-    ranked = counts.join(ranks, ["column_name", "row_count"])
+    ranked = lookup(counts, sized(ranks), ["column_name", "row_count"], spread_by="value")
     return ranked.select("column_name", "value", "row_count", "share", "frequency_rank")
 
 
@@ -134,14 +134,17 @@ def describe_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     counts = materialize(_value_counts(df, columns)).filter(finite_or_null("value").isNotNull())
     points = {"min_value": 0, "q1": 0.25, "median": 0.5, "q3": 0.75, "max_value": 1}
     quantiles = exact_quantiles(counts, "value", points, ["column_name"], weight="row_count")
-    means = counts.groupBy("column_name").agg(
-        F.expr("sum(double(value) * row_count) / sum(row_count) AS mean")
+    # Sums run in units of a power of two near the largest magnitude, so none can overflow.
+    unit = F.expr("pow(2, least(nvl(floor(log2(max(abs(double(value))))), 0), 1023)) AS unit")
+    scaled = lookup(counts, sized(counts.groupBy("column_name").agg(unit)), ["column_name"])
+    means = scaled.groupBy("column_name").agg(
+        F.expr("sum(value / unit * row_count) / sum(row_count) AS centre")
     )
-    variance = "try_divide(sum(pow(value - mean, 2) * row_count), sum(row_count) - 1)"
+    variance = "try_divide(sum(pow(value / unit - centre, 2) * row_count), sum(row_count) - 1)"
     moments = (
-        lookup(counts, sized(means), ["column_name"])
-        .groupBy("column_name", "mean")
-        .agg(F.expr(f"sqrt({variance}) AS std_dev"))
+        lookup(scaled, sized(means), ["column_name"])
+        .groupBy("column_name", "centre", "unit")
+        .agg(F.expr("centre * unit AS mean"), F.expr(f"sqrt({variance}) * unit AS std_dev"))
     )
     report = _for_every_column(quantiles.join(moments, "column_name"), columns, "value_count")
     return report.select("column_name", "value_count", "mean", "std_dev", *points)

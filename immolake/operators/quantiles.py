@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from immolake.functions.columns import ColumnOrName, as_column, quoted
 from immolake.functions.numeric import finite_or_null
 from immolake.operators.joins import lookup
-from immolake.sources.scratch import materialize
+from immolake.sources.scratch import discard, materialize
 from immolake.sources.sizing import is_small
 
 # Buckets per doubling of the value, in each successive histogram. The first has buckets 1% wide,
@@ -36,17 +36,57 @@ def exact_quantiles(
     named probability. Null is a group like any other. ``weight`` names a column that tells how
     many rows each row stands for.
     """
-    # A cell is a group, or one bucket of it. Each value carries the number of the group's values
-    # below its cell, and the group's total once that is known.
-    cell = list(by)
-    values = _with_finite_value(df, value).selectExpr(
+    return _select(_unplaced(df, value, by, weight), probabilities, by, 0)
+
+
+def pooled_quantiles(
+    df: DataFrame,
+    value: ColumnOrName,
+    probabilities: Mapping[str, float],
+    members: DataFrame,
+    pool: str,
+) -> DataFrame:
+    """Like ``exact_quantiles``, for pools of groups that may overlap, as in a cube.
+
+    ``members`` has the column ``pool`` and the keys of each of its groups. Values are counted per
+    group and bucket first. Only these counts, and then the few values near a quantile, are copied
+    to all the pools of their group.
+    """
+    group, bucket = [name for name in members.columns if name != pool], "_bucket_0"
+    bars, pooled_bars = [*group, bucket], [pool, bucket]
+    values = _unplaced(df, value, group).withColumn(bucket, _bucket_of_value(_RESOLUTIONS[0]))
+    counts = materialize(_counted(values, bars))
+    pooled = lookup(counts, members, group, "inner", null_safe=True)
+    wanted = _histogram(pooled, [pool], bucket).filter(_holds_a_neighbour(probabilities.values()))
+    wanted = materialize(wanted.drop("_copies"))
+    uses = materialize(lookup(pooled.select(*bars, pool), wanted, pooled_bars, "inner"))
+
+    near = _counted(lookup(values, uses, bars, "left_semi", null_safe=True), [*bars, "_value"])
+    near = lookup(near.drop("_below", "_total"), uses, bars, "inner", True, spread_by="_value")
+    near = materialize(_counted(near, [*pooled_bars, "_value"]))
+    discard(counts, wanted, uses)
+    return _select(near, probabilities, [pool], 1)
+
+
+def _unplaced(
+    df: DataFrame, value: ColumnOrName, by: Sequence[str], weight: str | None = None
+) -> DataFrame:
+    """Each value with room for the number of values below its cell, and for its group's total."""
+    return _with_finite_value(df, value).selectExpr(
         *map(quoted, by),
         "_value",
         f"if(_value IS NULL, 0L, {quoted(weight) if weight else 1}) AS _copies",
         "0L AS _below",
         "bigint(NULL) AS _total",
     )
-    for depth, resolution in enumerate(_RESOLUTIONS):
+
+
+def _select(
+    values: DataFrame, probabilities: Mapping[str, float], by: Sequence[str], narrowed: int
+) -> DataFrame:
+    """Go on from values that were ``narrowed`` so often. A cell is a group, or one bucket of it."""
+    cell = [*by, *(f"_bucket_{depth}" for depth in range(narrowed))]
+    for depth, resolution in enumerate(_RESOLUTIONS[narrowed:], narrowed):
         if is_small(values):
             break
         bucket = f"_bucket_{depth}"
@@ -92,12 +132,9 @@ def _near_quantiles(
     values: DataFrame, cell: Sequence[str], bucket: str, probabilities: Iterable[float]
 ) -> DataFrame:
     """The stored, distinct values of the buckets that hold a neighbour of some quantile."""
-    holds_a_neighbour = " OR ".join(
-        f"(ceil({position}) >= _below AND floor({position}) < _below + _copies)"
-        for position in map(_position, probabilities)
-    )
     extremes = F.expr("min(_value) AS _lowest"), F.expr("max(_value) AS _highest")
-    wanted = materialize(_histogram(values, cell, bucket, *extremes).filter(holds_a_neighbour))
+    histogram = _histogram(values, cell, bucket, *extremes)
+    wanted = materialize(histogram.filter(_holds_a_neighbour(probabilities)))
 
     # A bucket of equal values, as for room counts or a hot price, is known from the histogram.
     keys = [*cell, bucket]
@@ -112,6 +149,13 @@ def _near_quantiles(
     return materialize(_counted(near, [*keys, "_value"]).unionByName(known.drop("_highest")))
 
 
+def _holds_a_neighbour(probabilities: Iterable[float]) -> str:
+    return " OR ".join(
+        f"(ceil({position}) >= _below AND floor({position}) < _below + _copies)"
+        for position in map(_position, probabilities)
+    )
+
+
 def _position(probability: float) -> str:
     """Where the quantile lies among the sorted values, counted from 0."""
     if not 0 <= probability <= 1:

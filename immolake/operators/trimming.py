@@ -39,7 +39,7 @@ def trim_repeatedly(
         F.count("*").alias("distinct_values"), F.sum("copies").alias("row_count")
     )
     large = materialize(sizes.filter(F.col("distinct_values") > values_per_task))
-    small = lookup(counts, large, by, "left_anti", null_safe=True)
+    small = lookup(counts, large, by, "left_anti", null_safe=True, spread_by="value")
     return union_all(
         [_trim_in_tasks(small, by, multiplier), *_trim_across_tasks(counts, large, by, multiplier)]
     )
@@ -84,7 +84,7 @@ def _trim_across_tasks(
     """The summaries of ``groups``. What remains of a group is always one range of its values."""
 
     def within(ranges: DataFrame) -> DataFrame:
-        joined = lookup(counts, ranges, by, "inner", null_safe=True)
+        joined = lookup(counts, ranges, by, "inner", null_safe=True, spread_by="value")
         return joined.filter("value BETWEEN low AND high")
 
     state = [*by, "row_count", "passes"]

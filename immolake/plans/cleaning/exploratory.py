@@ -3,41 +3,61 @@
 It departs from the silver job on purpose. Repeats are found after numbers are typed, so ``3``
 equals ``3.0``; declared transactions are ignored in favour of the price; sales and rentals share
 their outlier limits; an unusual floor is no anomaly; a future build year gives a negative age;
-and a price of zero has no class.
+half bathrooms are kept; and a price of zero has no class.
 """
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from immolake.functions.columns import any_of
 from immolake.functions.numeric import building_age
 from immolake.operators.dedup import distinct_rows
 from immolake.operators.impute import fill_from_groups
-from immolake.operators.ordering import fill_forward
+from immolake.operators.ordering import fill_gaps
 from immolake.plans.cleaning import steps
 from immolake.rules import DEFAULT_RULES, TRANSACTIONS, CleaningRules
 from immolake.schema import ANOMALY_FLAGS, NUMERIC_COLUMNS, RAW_COLUMNS, SILVER_COLUMNS
 from immolake.session import run_concurrently
 from immolake.sources.csv_files import read_csv
-from immolake.sources.deliveries import accepted_records, classify_lines
+from immolake.sources.deliveries import accepted_records, classify_lines, read_lines
 from immolake.sources.scratch import materialize, scratch_scope
 from immolake.sources.store import Store
 
 EXPLORATION_EXPORT = "exploration.annonces_clean_csv"
+EXPLORATION_COLUMNS = tuple(x for x in SILVER_COLUMNS if x not in ("prix_par_m2_broken", "day"))
+
+log = logging.getLogger(__name__)
 
 
 def export_quick_clean(
-    store: Store, lines: DataFrame, rules: CleaningRules = DEFAULT_RULES
+    store: Store,
+    source: str | DataFrame,
+    rules: CleaningRules = DEFAULT_RULES,
+    multi_line: bool = False,
 ) -> DataFrame:
-    """Clean delivered CSV ``lines`` into the store's exploration CSV, and return that CSV."""
+    """Replace the exploration CSV from a folder of CSV files, or their lines, and return it.
+
+    Logs the number of duplicates removed and the nulls that remain.
+    """
     with scratch_scope(store.spark):
-        cleaned = quick_clean(accepted_records(classify_lines(lines)), rules)
-        export = store.replace(EXPLORATION_EXPORT, cleaned, as_csv=True)
+        lines = read_lines(store.spark, source, multi_line) if isinstance(source, str) else source
+        repeats = Observation()
+        cleaned = (
+            quick_clean(accepted_records(classify_lines(lines)), rules)
+            .observe(repeats, F.expr("coalesce(sum(copies - 1), 0) AS removed"))
+            .drop("copies")
+        )
+        nulls = [F.count_if(F.isnull(name)).alias(name) for name in RAW_COLUMNS]
+        export = store.replace(EXPLORATION_EXPORT, cleaned, *nulls)
+    remaining = {name: count for name, count in export.metrics.items() if count}
+    log.info("removed %d duplicates; nulls left: %s", repeats.get["removed"], remaining)
     return read_csv(store.spark, export.path, cleaned.schema)
 
 
 def quick_clean(records: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Silver's columns for raw text ``records`` that carry a ``row_id``."""
+    """The exploration columns, and the ``copies`` of each row, for raw text with a ``row_id``."""
     listings = materialize(
         records.transform(steps.standardize, *NUMERIC_COLUMNS)
         .transform(distinct_rows, RAW_COLUMNS, "row_id")
@@ -52,8 +72,12 @@ def quick_clean(records: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Dat
             lambda: steps.transaction_from_rank(listings),
         ],
     )
-    imputed = steps.impute_rooms_and_year(listings.withColumn("transaction", transaction), rooms)
-    market = steps.market_quantiles(imputed, rules)
+
+    def imputed(rows: DataFrame) -> DataFrame:
+        labelled = rows.withColumn("transaction", transaction)
+        return steps.impute_rooms_and_year(labelled, rooms, fractional=["nb_salles_bain"])
+
+    market = steps.market_quantiles(imputed(listings), rules)
     pooled = {**market, **dict.fromkeys(TRANSACTIONS, market["prix"])}
     departures = {
         "is_anomaly": any_of(flag for flag in ANOMALY_FLAGS if flag != "etage_outlier"),
@@ -61,10 +85,10 @@ def quick_clean(records: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Dat
         "categorie_prix": F.when(F.col("prix") > 0, steps.price_class(market["prix"])),
     }
     return (
-        imputed.transform(fill_forward, ["date_publication"], "row_id", backfill=True)
+        imputed(fill_gaps(listings, "date_publication", "row_id", backfill=True))
         .transform(fill_from_groups, districts, ["ville"])
         .transform(steps.flag_anomalies, pooled, rules)
         .transform(steps.add_features, rules)
         .withColumns(departures)
-        .select(*SILVER_COLUMNS)
+        .select(*EXPLORATION_COLUMNS, "copies")
     )

@@ -152,7 +152,7 @@ def anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality flags of every raw sale and rental."""
     columns = ("transaction", "prix", *steps.POOLED_MEASURES)
     typed = steps.standardize(_raw(spark, data_dir).select("row_id", *columns), *columns)
-    listings = steps.sales_and_rentals(typed)
+    listings = materialize(steps.sales_and_rentals(typed))
     return steps.flag_anomalies(listings, steps.market_quantiles(listings)).drop(*columns)
 
 
@@ -273,7 +273,7 @@ def silver_csv_round_trip(
     """Export silver as CSV, read it back and show, column by column, that nothing changed."""
     store = store or Store.temporary(spark)
     silver = read_table(spark, data_dir, "annonces_clean")
-    export = store.replace(SILVER_EXPORT, silver, as_csv=True)
+    export = store.replace(SILVER_EXPORT, silver)
     return compare_copy(read_csv(spark, export.path, silver.schema), silver, "row_id")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from immolake.operators.dedup import distinct_rows
 from immolake.operators.impute import fill_from_groups
-from immolake.operators.ordering import fill_forward
+from immolake.operators.ordering import fill_gaps
 from immolake.plans.cleaning import steps
 from immolake.rules import DEFAULT_RULES, CleaningRules
 from immolake.schema import BRONZE_TABLE, RAW_COLUMNS, SILVER_COLUMNS, SILVER_TABLE
@@ -34,16 +34,20 @@ def clean(listings: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFram
     Which rows a statistic sees matters. A row whose transaction stays unknown still lends its
     date and its district to others, but takes no part in room medians or outlier limits.
     """
-    districts, implied = run_concurrently(
+    districts, implied, dated = run_concurrently(
         listings.sparkSession,
-        [lambda: steps.usual_districts(listings), lambda: steps.transaction_from_price(listings)],
+        [
+            lambda: steps.usual_districts(listings),
+            lambda: steps.transaction_from_price(listings),
+            lambda: fill_gaps(listings, "date_publication", "row_id", backfill=True),
+        ],
     )
-    labelled = listings.withColumn("transaction", F.coalesce("transaction", implied))
-    kept = steps.sales_and_rentals(labelled)
+    transaction = F.coalesce("transaction", implied)
+    kept = steps.sales_and_rentals(listings.withColumn("transaction", transaction))
     rooms = steps.usual_rooms_and_year(kept)
     market = steps.market_quantiles(steps.impute_rooms_and_year(kept, rooms), rules)
     return (
-        labelled.transform(fill_forward, ["date_publication"], "row_id", backfill=True)
+        dated.withColumn("transaction", transaction)
         .transform(steps.sales_and_rentals)
         .transform(fill_from_groups, districts, ["ville"])
         .transform(steps.impute_rooms_and_year, rooms)
@@ -75,7 +79,7 @@ def load_silver(
         export, (distinct, received) = run_concurrently(
             store.spark,
             [
-                lambda: store.stage(SILVER_EXPORT, store.read_snapshot(silver.path), as_csv=True),
+                lambda: store.stage(SILVER_EXPORT, store.read_snapshot(silver.path)),
                 listings.selectExpr("count(*)", "coalesce(sum(copies), 0)").first,
             ],
         )

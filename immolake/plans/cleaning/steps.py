@@ -1,7 +1,7 @@
 """The cleaning steps for listings. Each works alone; ``silver`` runs them in the right order."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -133,10 +133,12 @@ def usual_rooms_and_year(listings: DataFrame) -> DataFrame:
     return materialize(years.join(medians, list(SIMILAR_LISTINGS), "full"))
 
 
-def impute_rooms_and_year(listings: DataFrame, usual: DataFrame) -> DataFrame:
-    """Fill rooms, floor and build year from ``usual``, then truncate them to integers."""
+def impute_rooms_and_year(
+    listings: DataFrame, usual: DataFrame, fractional: Collection[str] = ()
+) -> DataFrame:
+    """Fill rooms, floor and build year from ``usual``; truncate all but the ``fractional`` ones."""
     filled = fill_from_groups(listings, usual, SIMILAR_LISTINGS)
-    columns = (*ROOM_COLUMNS, "annee_construction")
+    columns = [name for name in (*ROOM_COLUMNS, "annee_construction") if name not in fractional]
     return filled.withColumns({name: truncate_to_int(name) for name in columns})
 
 

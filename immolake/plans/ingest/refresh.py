@@ -15,14 +15,18 @@ from immolake.sources.store import LAYERS, Store
 
 
 def refresh(
-    store: Store, csv_path: str, rules: CleaningRules = DEFAULT_RULES, multi_line: bool = False
+    store: Store,
+    csv_path: str,
+    rules: CleaningRules = DEFAULT_RULES,
+    multi_line: bool = False,
+    line_end: str = "\n",
 ) -> DataFrame:
     """Rebuild bronze, silver, gold and both exports from a CSV file or folder.
 
     Each layer reads the stored layer before it. The first failure is audited and raised, so no
     later layer runs on stale data. Returns this run's three audit entries.
     """
-    load_bronze(store, csv_path, multi_line)
+    load_bronze(store, csv_path, multi_line, line_end)
     load_silver(store, rules=rules)
     load_gold(store)
     latest = read_audit(store).orderBy(F.desc("log_id")).limit(len(LAYERS))

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from immolake.functions.numeric import decimal_mean
-from immolake.operators.joins import lookup
-from immolake.operators.quantiles import exact_quantiles
+from immolake.operators.joins import join_null_safe, lookup
+from immolake.operators.quantiles import exact_quantiles, pooled_quantiles
 from immolake.plans.market.measures import measure
-from immolake.plans.market.model import market_listings, reporting_table
+from immolake.plans.market.model import market_listings, reporting_table, with_display_labels
 from immolake.plans.market.report import View
 from immolake.plans.warehouse.star import Star
+from immolake.schema import MEASURE_TYPES
 from immolake.sources.scratch import materialize, scratch_scope
 from immolake.sources.sizing import sized
 from immolake.sources.store import Store
@@ -19,7 +20,7 @@ from immolake.sources.store import Store
 REPORTING_TABLE = "reporting.listings"
 MEASURES_TABLE = "reporting.measures"
 
-DEFAULT_VIEW = View(by=("ville", "transaction"), grain="month")
+DEFAULT_VIEW = View(by=("ville", "transaction"), grain="month", undated=True)
 
 
 def refresh_reporting_table(store: Store, star: Star) -> DataFrame:
@@ -29,9 +30,12 @@ def refresh_reporting_table(store: Store, star: Star) -> DataFrame:
 
 
 def refresh_measures(store: Store, star: Star, view: View = DEFAULT_VIEW) -> DataFrame:
-    """Replace the table of all 41 measures for a view that has a grain, and return it."""
+    """Replace the table of all 41 measures for any view, and return it.
+
+    Districts are grouped, sliced and named by the labels of the reporting table.
+    """
     with scratch_scope(store.spark):
-        store.replace(MEASURES_TABLE, measure(star, view))
+        store.replace(MEASURES_TABLE, measure(with_display_labels(star), view))
     return store.read(MEASURES_TABLE)
 
 
@@ -66,16 +70,31 @@ def totals_for_all_slicings(star: Star, slicers: Sequence[str]) -> DataFrame:
         .withColumn("slicing", F.monotonically_increasing_id())
     )
 
-    # A median cannot be built from cells. Each price goes to its slicings under a plain number,
-    # which is much cheaper to hash than their labels.
     members = sized(lookup(spread, slicings, keys, null_safe=True).select("cell.*", "slicing"))
-    listings = market_listings(star, slicers).withColumn("prix", F.col("prix").cast("double"))
-    prices = lookup(listings, members, slicers, "inner", null_safe=True)
-    medians = exact_quantiles(prices, "prix", {"median_prix": 0.5}, ["slicing"])
+    listings = market_listings(star, slicers)
+    medians = pooled_quantiles(listings, "prix", {"median_prix": 0.5}, members, "slicing")
     figures = ("listings", "mean_prix", "median_prix", "mean_unit_price", "anomalies")
     return slicings.join(medians, "slicing", "left").select(*keys, *figures)
 
 
+def flat_file_overview(flat: DataFrame) -> DataFrame:
+    """The figures of the single-table report, by city and transaction, from a flat export."""
+    keys = ["ville", "transaction"]
+    counted = flat.filter("prix_par_m2 IS NULL OR prix_par_m2 > 0")
+    listings = materialize(counted.select(*keys, "is_anomaly", *MEASURE_TYPES))
+    means = {name: decimal_mean(F.sum(name), F.count(name)) for name in MEASURE_TYPES}
+    groups = listings.groupBy(keys).agg(
+        F.count("*").alias("listings"),
+        means["prix"].alias("mean_prix"),
+        means["surface"].alias("mean_surface"),
+        means["prix_par_m2"].alias("mean_unit_price"),
+        F.expr("count_if(is_anomaly) / count(*) AS anomaly_rate"),
+    )
+    medians = exact_quantiles(listings, "prix", {"median_prix": 0.5}, keys)
+    figures = ("mean_prix", "median_prix", "mean_surface", "mean_unit_price", "anomaly_rate")
+    return join_null_safe(groups, medians, keys, "left").select(*keys, "listings", *figures)
+
+
 def _per_subset(rows: DataFrame, slicers: Sequence[str]) -> DataFrame:
     """A copy of each row for every subset of ``slicers``, with the others ``cleared`` to null."""
     subsets = F.expr(f"explode(sequence(0, {2 ** len(slicers) - 1}))")

@@ -1,6 +1,7 @@
 """What the market queries return, stated for DuckDB."""
 
 from immolake.plans.duckdb_terms import FLAGS, LISTINGS, each
+from immolake.plans.warehouse.duckdb_sql import FLAT_EXPORT, GOLD_BUILD
 
 _DATED = f"""(
     SELECT *, date_trunc('month', date_publication)::DATE AS month_start
@@ -196,3 +197,10 @@ SEASONAL_PROFILE = f"""
               avg(count(*)) OVER (PARTITION BY type_bien) AS usual
           FROM {_DATED} GROUP BY type_bien, month_start)
     GROUP BY 1, 2"""
+
+FLAT_FILE_REPORT = f"""
+    SELECT refresh, ville, transaction, count(*) AS listings, avg(prix) AS mean_prix,
+        median(prix::DOUBLE) AS median_prix, avg(surface) AS mean_surface,
+        avg(prix_par_m2) AS mean_unit_price, avg(is_anomaly::INT) AS anomaly_rate
+    FROM (SELECT 1 AS refresh, * FROM ({FLAT_EXPORT}) UNION ALL SELECT 2, * FROM ({GOLD_BUILD}))
+    WHERE prix_par_m2 IS NULL OR prix_par_m2 > 0 GROUP BY ALL"""

@@ -124,6 +124,20 @@ SUPPORTING: dict[str, Formula] = {
 
 
 def measure(star: Star, view: View, *names: str) -> DataFrame:
-    """The named measures or supporting figures for a view; all 41 measures if none is named."""
-    known = MEASURES | SUPPORTING
-    return evaluate(star, view, {name: known[name] for name in names or MEASURES})
+    """The named measures or supporting figures for a view.
+
+    If none is named, all 41 measures; those that move through time are null without a period.
+    """
+    if names:
+        return evaluate(star, view, {name: (MEASURES | SUPPORTING)[name] for name in names})
+    timed = {name: _in_a_period(name) for name in ("growth", *TRENDS)}
+    return evaluate(star, view, MEASURES | timed)
+
+
+def _in_a_period(name: str) -> Formula:
+    def formula(scope: Scope) -> Column:
+        if scope.grain is None:
+            return F.lit(None).cast("bigint" if name.startswith("listings") else "double")
+        return F.when(F.isnotnull(PERIOD), MEASURES[name](scope))
+
+    return formula

@@ -1,11 +1,11 @@
 """The reporting model: the warehouse's listings with their attributes and display labels."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from immolake.functions.columns import is_true
+from immolake.functions.columns import all_of, is_true
 from immolake.functions.dates import month_label, month_sort_key, quarter_label
 from immolake.functions.text import map_aliases
 from immolake.plans.warehouse.star import Star
@@ -54,8 +54,10 @@ def is_reliable() -> Column:
     return is_true(F.expr("NOT is_anomaly AND NOT prix_par_m2_broken"))
 
 
-def market_listings(star: Star, attributes: Iterable[str]) -> DataFrame:
-    """The facts that reports count, with the named attributes.
+def market_listings(
+    star: Star, attributes: Iterable[str], where: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """The facts that reports count, with the named attributes, each within its ``where``.
 
     A fact with a zero or negative unit price is left out. One whose key finds no dimension row
     stays, with null attributes. Date labels are made once per date, not once per fact.
@@ -73,12 +75,20 @@ def market_listings(star: Star, attributes: Iterable[str]) -> DataFrame:
         wanted.add("prix_par_m2_broken")
         derived["reliable"] = is_reliable()
     counted = star.facts.filter("prix_par_m2 IS NULL OR prix_par_m2 > 0")
-    listings = star.replacing("fact_annonces", counted).with_attributes(wanted)
-    return listings.withColumns(derived) if derived else listings
+    stored = dict(where or {})
+    late = [stored.pop(name) for name in derived if name in stored]
+    listings = star.replacing("fact_annonces", counted).with_attributes(wanted, where=stored)
+    listings = listings.withColumns(derived) if derived else listings
+    return listings.filter(all_of(late)) if late else listings
+
+
+def with_display_labels(star: Star) -> Star:
+    """The star as dashboards show it, where a missing district has a French label."""
+    district = map_aliases("quartier", {UNKNOWN: UNKNOWN_DISTRICT_LABEL})
+    places = star.table("dim_localisation").withColumn("quartier", district)
+    return star.replacing("dim_localisation", places)
 
 
 def reporting_table(star: Star) -> DataFrame:
     """One wide, labelled row per listing, for dashboards to slice."""
-    district = map_aliases("quartier", {UNKNOWN: UNKNOWN_DISTRICT_LABEL})
-    listings = market_listings(star, REPORTING_COLUMNS)
-    return listings.withColumn("quartier", district).select(*REPORTING_COLUMNS)
+    return market_listings(with_display_labels(star), REPORTING_COLUMNS).select(*REPORTING_COLUMNS)

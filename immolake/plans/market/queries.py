@@ -3,13 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from immolake.operators.constraints import union_all
 from immolake.plans.market import dashboards
 from immolake.plans.market.measures import OVERVIEW, measure
 from immolake.plans.market.report import PERIOD, View, evaluate
+from immolake.plans.warehouse import gold
 from immolake.plans.warehouse.star import Star
 from immolake.rules import PRICE_CLASSES, SALE
 from immolake.schema import DETAIL_FLAGS
+from immolake.sources.scratch import materialize, scratch_path
 from immolake.sources.store import Store
+from immolake.sources.tables import read_table
 
 
 def reporting_model_refresh(
@@ -31,6 +35,25 @@ def dashboard_refresh(
     return dashboards.refresh_measures(store or Store.temporary(spark), star, view)
 
 
+def flat_file_report(spark: SparkSession, data_dir: str, address: str | None = None) -> DataFrame:
+    """The single-table report after each of two loads that export to the same ``address``.
+
+    The first load exports the folder's warehouse, and the second builds a new one from its silver
+    table. The report knows only the address, and imports whatever lies there.
+    """
+    address = address or scratch_path(spark, "export")
+    loads = [
+        lambda store: gold.export_flat(store, Star.from_folder(spark, data_dir)),
+        lambda store: gold.load_gold(store, read_table(spark, data_dir, "annonces_clean")),
+    ]
+    reports = []
+    for refresh, load in enumerate(loads, 1):
+        load(Store.temporary(spark, {gold.FLAT_EXPORT: address}))
+        figures = dashboards.flat_file_overview(gold.import_flat(spark, address))
+        reports.append(materialize(figures.select(F.lit(refresh).alias("refresh"), "*")))
+    return union_all(reports)
+
+
 def market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole market's volume, prices, area, cities, rental share and anomaly rate."""
     timeless = [name for name in OVERVIEW if name != "growth"]

@@ -40,11 +40,13 @@ class View:
     """What a report shows: a row per combination of ``by`` and period of ``grain``, if any.
 
     ``slicers`` restrict attributes, each to one value, a list of values or a Column condition.
+    A grain leaves out listings without a date, unless ``undated`` gives them a null period.
     """
 
     by: Sequence[str] = ()
     slicers: Mapping[str, object] = field(default_factory=dict)
     grain: str | None = None
+    undated: bool = False
 
     def __post_init__(self) -> None:
         if self.grain not in (None, *GRAINS):
@@ -69,8 +71,8 @@ class View:
 def evaluate(star: Star, view: View, formulas: Mapping[str, Formula]) -> DataFrame:
     """The view's keys and one column per formula, for each group that has listings."""
     report = _Report(view, formulas)
-    listings = market_listings(star, report.attributes)
-    listings = _sliced(listings, _without(view.slicers, report.lifted))
+    binding = _conditions(_without(view.slicers, report.lifted))
+    listings = market_listings(star, report.attributes, binding)
     attributes = sorted(report.attributes)
     totals = listings.selectExpr(*attributes, *(f"{x} AS {name}" for name, x in _TOTALS.items()))
     if report.regroups:
@@ -84,7 +86,7 @@ def _without(slicers: Mapping[str, object], names: Iterable[str]) -> dict[str, o
     return {name: choice for name, choice in slicers.items() if name not in names}
 
 
-def _matches(slicers: Mapping[str, object]) -> Column:
+def _conditions(slicers: Mapping[str, object]) -> dict[str, Column]:
     def condition(name: str, choice: object) -> Column:
         if isinstance(choice, Column):
             return choice
@@ -92,17 +94,17 @@ def _matches(slicers: Mapping[str, object]) -> Column:
             return F.col(name).isin(*choice)
         return F.col(name).eqNullSafe(choice)
 
-    return all_of(condition(name, choice) for name, choice in slicers.items())
+    return {name: condition(name, choice) for name, choice in slicers.items()}
 
 
-def _sliced(rows: DataFrame, slicers: Mapping[str, object]) -> DataFrame:
-    return rows.filter(_matches(slicers)) if slicers else rows
+def _matches(slicers: Mapping[str, object]) -> Column:
+    return all_of(_conditions(slicers).values())
 
 
-def _in_periods(rows: DataFrame, grain: str | None) -> DataFrame:
+def _in_periods(rows: DataFrame, grain: str | None, undated: bool = False) -> DataFrame:
     if grain is None:
         return rows
-    dated = rows.filter("date_publication IS NOT NULL")
+    dated = rows if undated else rows.filter("date_publication IS NOT NULL")
     return dated.withColumn(PERIOD, period_start("date_publication", grain))
 
 
@@ -155,7 +157,7 @@ class _Report:
         Groups that the slicers hide are dropped last, because windows over the others need them.
         """
         keys = self.view.keys
-        totals = _in_periods(sources.totals, self.view.grain)
+        totals = _in_periods(sources.totals, self.view.grain, self.view.undated)
         groups = totals.groupBy(*keys).agg(*self._aggregates.values())
         for index, build in enumerate(self._side_tables.values()):
             table, name = build(sources), f"_side_{index}"
@@ -242,8 +244,8 @@ class Scope:
 
         def medians(sources: _Sources) -> DataFrame:
             # These scans join only the view's own dimensions, which spares the large anomaly one.
-            listings = _sliced(market_listings(sources.star, view.attributes), view.slicers)
-            listings = _in_periods(listings, view.grain)
+            listings = market_listings(sources.star, view.attributes, _conditions(view.slicers))
+            listings = _in_periods(listings, view.grain, view.undated)
             found = exact_quantiles(listings, measure, {"median": 0.5}, view.keys)
             return found.drop("value_count")
 

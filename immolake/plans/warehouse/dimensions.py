@@ -139,5 +139,5 @@ def read_dimension(read: Callable[[str], DataFrame], dimension: Dimension) -> Da
     """A dimension together with the columns of its parts; ``read`` gives a stored table by name."""
     table = read(f"gold.{dimension.table}")
     for part in dimension.parts:
-        table = lookup(table, read(f"gold.{part.table}"), [part.key])
+        table = lookup(table, read(f"gold.{part.table}"), [part.key], spread_by=dimension.key)
     return table

@@ -239,8 +239,9 @@ SILVER_GOLD_RECONCILIATION = """
     SELECT annonce_id,
         CASE WHEN gold.n IS NULL THEN 'missing_in_gold'
             WHEN silver.n IS NULL THEN 'missing_in_silver'
-            WHEN (silver_prix IS NULL) != (gold_prix IS NULL)
-                OR abs(silver_prix - gold_prix) > 0.005 THEN 'price_differs' END AS status,
+            WHEN (silver_prix IS NULL) != (gold_prix IS NULL) OR abs(silver_prix) > 1e14
+                OR abs(try_cast(silver_prix::VARCHAR AS DECIMAL(35, 20)) - gold_prix) > 0.005
+                THEN 'price_differs' END AS status,
         coalesce(silver.n, 0) AS silver_rows, coalesce(gold.n, 0) AS gold_rows,
         silver_prix, gold_prix
     FROM silver FULL JOIN gold USING (annonce_id) WHERE status IS NOT NULL"""

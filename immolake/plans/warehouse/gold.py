@@ -4,7 +4,7 @@ from dataclasses import replace
 from functools import partial
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immolake.functions.columns import first_label, is_true
@@ -21,15 +21,18 @@ from immolake.plans.warehouse import dimensions as dims
 from immolake.plans.warehouse.star import Star
 from immolake.rules import TRANSACTIONS
 from immolake.schema import (
+    EXPORT_TYPES,
     FACT_COLUMNS,
     FACT_KEYS,
     FACT_TABLE,
     MEASURE_TYPES,
     SILVER_TABLE,
     TEXT_WIDTHS,
+    ddl,
 )
 from immolake.session import run_concurrently
 from immolake.sources import audit
+from immolake.sources.csv_files import read_csv
 from immolake.sources.scratch import materialize
 from immolake.sources.store import Snapshot, Store
 
@@ -101,7 +104,9 @@ def stage_snowflake(
 
     def stage_facts() -> list[Snapshot]:
         facts = dims.attach_keys(listings, members, "inner" if luxury_priority else "left")
-        return [store.stage(FACT_TABLE, facts.select(*FACT_COLUMNS))]
+        # In this order, Parquet's statistics let a date slicer skip most of each file.
+        facts = facts.select(*FACT_COLUMNS).sortWithinPartitions(dims.DATE.key)
+        return [store.stage(FACT_TABLE, facts)]
 
     writes = [
         partial(dims.stage_dimension, store, dimension, rows)
@@ -128,7 +133,12 @@ def check_snowflake(tables: dict[str, DataFrame]) -> None:
 
 def export_flat(store: Store, star: Star) -> Snapshot:
     """Replace the store's flat CSV export with the rows of ``star``."""
-    return store.replace(FLAT_EXPORT, star.flatten(), as_csv=True)
+    return store.replace(FLAT_EXPORT, star.flatten())
+
+
+def import_flat(spark: SparkSession, address: str) -> DataFrame:
+    """The rows of the flat export at ``address``, in the warehouse's types."""
+    return read_csv(spark, address, ddl(EXPORT_TYPES))
 
 
 def load_gold(
@@ -155,7 +165,7 @@ def load_gold(
         export, _ = run_concurrently(
             store.spark,
             [
-                lambda: store.stage(FLAT_EXPORT, star.flatten(), as_csv=True),
+                lambda: store.stage(FLAT_EXPORT, star.flatten()),
                 lambda: check_snowflake(tables),
             ],
         )

@@ -33,7 +33,7 @@ def gold_build(spark: SparkSession, data_dir: str, store: Store | None = None) -
     """Build the 13-table warehouse from silver and return its flat export."""
     store = store or Store.temporary(spark)
     gold.load_gold(store, _silver(spark, data_dir))
-    return Star.from_store(store).flatten()
+    return gold.import_flat(spark, store.location(gold.FLAT_EXPORT))
 
 
 def gold_build_luxury_priority(
@@ -45,7 +45,7 @@ def gold_build_luxury_priority(
     """
     store = store or Store.temporary(spark)
     gold.load_gold(store, _silver(spark, data_dir), luxury_priority=True)
-    return Star.from_store(store).flatten()
+    return gold.import_flat(spark, store.location(gold.FLAT_EXPORT))
 
 
 def gold_constraint_gate(
@@ -120,24 +120,22 @@ def location_dimension_upsert(
         existing = store.read(MERGED_PLACES)
     else:
         existing = read_table(spark, data_dir, "dim_localisation")
-    merged = upserts.merge_members(dims.PLACE, existing, _silver(spark, data_dir))
-    store.replace(MERGED_PLACES, merged)
-    return store.read(MERGED_PLACES)
+    merged = materialize(upserts.merge_members(dims.PLACE, existing, _silver(spark, data_dir)))
+    store.replace(MERGED_PLACES, merged.drop("is_new"))
+    return merged
 
 
 def fact_upsert(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Merge silver into a stored copy of the fact table, using the existing dimensions."""
     store = store or Store.temporary(spark)
     star = Star.from_folder(spark, data_dir)
-    upserts.upsert_facts(store, MERGED_FACTS, star, _silver(spark, data_dir))
-    return store.read(MERGED_FACTS)
+    return upserts.upsert_facts(store, MERGED_FACTS, star, _silver(spark, data_dir))
 
 
 def flat_export(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Write the warehouse as the 22-column CSV that reporting tools import; return its rows."""
-    star = Star.from_folder(spark, data_dir)
-    gold.export_flat(store or Store.temporary(spark), star)
-    return star.flatten()
+    export = gold.export_flat(store or Store.temporary(spark), Star.from_folder(spark, data_dir))
+    return gold.import_flat(spark, export.path)
 
 
 def flat_export_profile(
@@ -151,8 +149,9 @@ def flat_export_profile(
 def database_publish(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
     """Publish the facts to the database at ``url``, or the session's, and read them all back."""
     database = Database(spark, url) if url else Database.from_session(spark)
-    publish_facts(read_table(spark, data_dir, "fact_annonces"), database)
-    return database.read(PUBLISHED_FACTS, split_by="anomalie_id")
+    facts = read_table(spark, data_dir, "fact_annonces")
+    publish_facts(facts, database)
+    return database.read(PUBLISHED_FACTS, split_by="anomalie_id", spread_like=facts)
 
 
 def warehouse_validation(spark: SparkSession, data_dir: str) -> DataFrame:

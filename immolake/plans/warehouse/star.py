@@ -1,10 +1,12 @@
 """Reading a warehouse as a star, whichever way it is stored."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from immolake.functions.columns import all_of
 from immolake.operators.joins import lookup, stored_position
 from immolake.plans.warehouse.dimensions import PLACE, PROPERTY, read_dimension
 from immolake.schema import (
@@ -63,20 +65,49 @@ class Star:
     def facts(self) -> DataFrame:
         return self.table("fact_annonces")
 
-    def with_attributes(self, attributes: Iterable[str], how: str = "left") -> DataFrame:
-        """The facts with the named attributes, joining only the dimensions that hold them."""
-        wanted = set(attributes)
-        rows = self.facts
+    def with_attributes(
+        self,
+        attributes: Iterable[str],
+        how: str = "left",
+        where: Mapping[str, Column] | None = None,
+    ) -> DataFrame:
+        """The facts with the named attributes, joining only the dimensions that hold them.
+
+        ``where`` has a condition for some of the attributes. Their dimensions are joined first, so
+        that only the facts that remain meet the anomaly dimension, which grows with the facts. The
+        other dimensions come after that one, which keeps the rows of its shuffle narrow.
+        """
+        wanted, pending = set(attributes), dict(where or {})
+        keys = [key for key, columns in _ATTRIBUTES.items() if wanted.intersection(columns)]
+        tables = {key: self.table(FACT_KEYS[key]) for key in keys}
+        conditions = {
+            key: all_of(pending.pop(name) for name in table.columns if name in pending)
+            for key, table in tables.items()
+            if pending and pending.keys() & set(table.columns)
+        }
+        large = {}
         if wanted & {"is_anomaly", *DETAIL_FLAGS}:
-            # This dimension grows with the facts, so it is joined first, while rows are narrow.
-            anomalies = self.table("dim_anomalies").drop("annonce_id")
-            rows = lookup(rows, anomalies, ["anomalie_id"], how, spread_by=stored_position())
+            large["anomalie_id"] = self.table("dim_anomalies").drop("annonce_id")
         if wanted.intersection(DETAIL_FLAGS):
-            rows = lookup(rows, self.table("subdim_anomalie_detail"), ["detail_id"], how)
-        for key, columns in _ATTRIBUTES.items():
-            if wanted.intersection(columns):
-                rows = lookup(rows, self.table(FACT_KEYS[key]), [key], how)
-        return rows
+            large["detail_id"] = self.table("subdim_anomalie_detail")
+
+        rows = self._near_dates(conditions["date_id"]) if "date_id" in conditions else self.facts
+        rows = rows.withColumn("_position", stored_position())
+        for key, table in (dict.fromkeys(conditions) | large | tables).items():
+            rows = lookup(rows, table, [key], how, spread_by="_position")
+            if key in conditions:
+                rows = rows.filter(conditions[key])
+        return (rows.filter(all_of(pending.values())) if pending else rows).drop("_position")
+
+    def _near_dates(self, condition: Column) -> DataFrame:
+        """The facts within the range of date keys that meet a condition; scans skip by it."""
+        dates = self.table("dim_date")
+        no_date = dates.sparkSession.range(1).select()
+        chosen = dates.unionByName(no_date, allowMissingColumns=True).filter(condition)
+        figures = chosen.selectExpr("min(date_id)", "max(date_id)", "bool_or(date_id IS NULL)")
+        low, high, takes_undated = figures.first()
+        in_range = F.col("date_id").between(low, high)
+        return self.facts if takes_undated else self.facts.filter(in_range)
 
     def flatten(self) -> DataFrame:
         """The 22-column export: every fact whose six keys all find their dimension row."""

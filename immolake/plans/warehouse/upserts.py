@@ -12,7 +12,8 @@ from immolake.plans.warehouse import dimensions as dims
 from immolake.plans.warehouse.gold import with_fact_measures
 from immolake.plans.warehouse.star import Star
 from immolake.schema import FACT_COLUMNS, FACT_KEYS, MEASURE_TYPES
-from immolake.sources.store import Snapshot, Store
+from immolake.sources.scratch import materialize
+from immolake.sources.store import Store
 
 # A building's age changes with the year of the load, so it takes no part in matching.
 _AGELESS_PROPERTY = replace(
@@ -70,16 +71,17 @@ def merge_facts(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     return merged.select("annonce_id", "fact.*", "action")
 
 
-def upsert_facts(store: Store, table: str, star: Star, silver: DataFrame) -> Snapshot:
+def upsert_facts(store: Store, table: str, star: Star, silver: DataFrame) -> DataFrame:
     """Merge silver into the stored fact ``table``, which starts as a copy of the star's facts.
 
-    The snapshot's metrics count, per key, the incoming listings that found no dimension row.
+    Returns the facts with this merge's ``action``, which is not stored, and logs for each key how
+    many incoming listings found no dimension row.
     """
     existing = store.read(table) if store.location(table) else star.facts
-    unmatched = [
-        F.expr(f"count_if(action != 'kept' AND {key} IS NULL) AS {key}") for key in FACT_KEYS
-    ]
-    merged = store.replace(table, merge_facts(existing, incoming_facts(star, silver)), *unmatched)
-    if any(merged.metrics.values()):
-        log.warning("incoming listings without a dimension row: %s", merged.metrics)
+    merged = materialize(merge_facts(existing, incoming_facts(star, silver)))
+    store.replace(table, merged.select(*FACT_COLUMNS))
+    nulls = [F.count_if(F.isnull(key)).alias(key) for key in FACT_KEYS]
+    unmatched = merged.filter("action != 'kept'").agg(*nulls).first()
+    if any(unmatched):
+        log.warning("incoming listings without a dimension row: %s", unmatched.asDict())
     return merged

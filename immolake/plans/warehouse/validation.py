@@ -148,11 +148,13 @@ def reconcile(silver: DataFrame, facts: DataFrame, tolerance: float = 0.005) ->
     in_gold = facts.groupBy("annonce_id").agg(
         F.count("*").alias("gold_rows"), F.min("prix").alias("gold_prix")
     )
+    # In doubles, a price and its own rounding could seem further apart than half a cent.
+    gap = "abs(try_cast(silver_prix AS decimal(35, 20)) - gold_prix)"
     status = F.expr(
         "CASE WHEN gold_rows = 0 THEN 'missing_in_gold' "
         "WHEN silver_rows = 0 THEN 'missing_in_silver' "
-        "WHEN isnull(silver_prix) != isnull(gold_prix) "
-        f"OR abs(silver_prix - gold_prix) > {tolerance} THEN 'price_differs' END AS status"
+        "WHEN isnull(silver_prix) AND isnull(gold_prix) THEN NULL "
+        f"WHEN nvl({gap} > {tolerance}BD, true) THEN 'price_differs' END AS status"
     )
     return (
         in_silver.join(in_gold, "annonce_id", "full")

@@ -160,6 +160,13 @@ TABLE_TYPES = {
     },
 }
 
+_STAR_TYPES = {
+    name: data_type
+    for table in ("fact_annonces", *FACT_KEYS.values())
+    for name, data_type in TABLE_TYPES[table].items()
+}
+EXPORT_TYPES = {name: _STAR_TYPES[name] for name in EXPORT_COLUMNS}
+
 
 def ddl(types: dict[str, str]) -> str:
     """The schema string for a mapping from column name to type."""

@@ -4,17 +4,23 @@ import logging
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from immolake.functions.columns import quoted
+from immolake.operators.constraints import ConstraintError
 from immolake.session import is_local
 
 URL_SETTING = "spark.immolake.jdbc.url"
+KEY_FALLBACK = "the database takes some different keys for equal, so the key is a plain index"
 
 _LOAD_ATTEMPTS = 3
 
+# Text of unlimited length cannot be a key in every database. Only longer keys widen this.
+_KEY_WIDTH = 255
+
 log = logging.getLogger(__name__)
 
 
@@ -55,20 +61,26 @@ class Database:
         )
         return cls(spark, f"jdbc:derby:memory:{name};create=true")
 
-    def read(self, table: str, split_by: str | None = None) -> DataFrame:
-        """A whole table, read in parallel by ranges of the integer column ``split_by``."""
-        reader = self.spark.read.format("jdbc").options(
-            url=self.url, dbtable=table, fetchsize=10_000, **self.properties
-        )
-        if split_by:
-            low, high = self._numbers(f'SELECT MIN("{split_by}"), MAX("{split_by}") FROM {table}')
-            reader = reader.options(
-                partitionColumn=split_by,
-                lowerBound=low,
-                upperBound=high,
-                numPartitions=self.connections,
-            )
-        return reader.load()
+    def read(
+        self, table: str, split_by: str | None = None, spread_like: DataFrame | None = None
+    ) -> DataFrame:
+        """A whole table, read in parallel by ranges of the integer column ``split_by``.
+
+        The ranges are equally wide, or hold equal shares of that column in ``spread_like``.
+        """
+        properties = {"fetchsize": "10000", **self.properties}
+        if not split_by:
+            return self.spark.read.jdbc(self.url, table, properties=properties)
+        key, shares = f'"{split_by}"', [part / self.connections for part in range(self.connections)]
+        if spread_like is None:
+            low, high = self._numbers(f"SELECT MIN({key}), MAX({key}) FROM {table}")
+            cuts = [low + (high - low) * share for share in shares]
+        else:
+            cuts = spread_like.approxQuantile(split_by, shares, 0.01)
+        cuts = sorted({int(cut) for cut in cuts[1:]} or {0})
+        between = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
+        ranges = [f"{key} < {cuts[0]} OR {key} IS NULL", *between, f"{key} >= {cuts[-1]}"]
+        return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=properties)
 
     def append(self, table: str, df: DataFrame, column_types: str | None = None) -> None:
         """Add rows in batches, creating the table if it is missing."""
@@ -78,16 +90,19 @@ class Database:
         writer.jdbc(self.url, table, "append", self.properties)
 
     def replace(self, table: str, df: DataFrame, key: str) -> int:
-        """Replace a table by ``df``, whose column ``key`` is unique; return the row count.
+        """Replace a table by ``df``, with ``key`` as its primary key; return the row count.
 
-        Rows go to a staging table that takes the old one's place only when it is complete. A task
-        that is lost just after its commit gets repeated, so the count is verified first.
+        A null or repeated key raises ``ConstraintError`` before anything is written. Rows go to a
+        staging table that takes the old one's place only when it is complete. A task that is lost
+        just after its commit gets repeated, so the count is verified first.
         """
-        longest_key = f"max(octet_length(string({quoted(key)})))"
-        rows, width = df.selectExpr("count(*)", longest_key).first()
-        # Text of unlimited length cannot be a key in every database.
+        name = quoted(key)
+        figures = ("count(*)", f"count(DISTINCT {name})", f"max(octet_length(string({name})))")
+        rows, keys, width = df.selectExpr(*figures).first()
+        if keys < rows:
+            raise ConstraintError(f"{rows - keys} rows of {table} have a null or repeated {key}")
         is_text = dict(df.dtypes)[key] == "string"
-        column_types = f"{quoted(key)} VARCHAR({width or 1})" if is_text else None
+        column_types = f"{name} VARCHAR({max(width or 0, _KEY_WIDTH)})" if is_text else None
         for _ in range(_LOAD_ATTEMPTS):
             staging = f"{table}_{uuid.uuid4().hex[:12]}"
             try:
@@ -114,6 +129,13 @@ class Database:
                     return True
         return False
 
+    def has_primary_key(self, table: str) -> bool:
+        """Whether the table of this unquoted name has a primary key."""
+        with self._connection() as connection:
+            catalog = connection.getMetaData()
+            name = table.upper() if catalog.storesUpperCaseIdentifiers() else table.lower()
+            return catalog.getPrimaryKeys(None, connection.getSchema(), name).next()
+
     def _swap(self, staging: str, table: str, key: str, is_unique: bool) -> None:
         # Some databases ignore trailing blanks when they compare text. Keys that differ only in
         # those must all be kept, so they get a plain index.
@@ -123,6 +145,7 @@ class Database:
                 f'ALTER TABLE {staging} ADD PRIMARY KEY ("{key}")',
             ]
         else:
+            log.warning("%s: %s", table, KEY_FALLBACK)
             statements = [f'CREATE INDEX {staging}_key ON {staging} ("{key}")']
         if self.has_table(table):
             statements.append(f"DROP TABLE {table}")

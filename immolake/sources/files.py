@@ -1,5 +1,7 @@
 """The few file-system calls that the DataFrame API lacks, for any Hadoop-compatible storage."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -20,6 +22,18 @@ class FileSystem:
         entries = self._fs.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def files_under(self, pattern: str) -> Iterator[tuple[str, str, int]]:
+        """Every file at or below a path or glob: its URI, its path from there on and its size."""
+        pending = [("", entry) for entry in self._fs.globStatus(self._path(pattern)) or []]
+        while pending:
+            below, entry = pending.pop()
+            if entry.isDirectory():
+                children = self._fs.listStatus(entry.getPath())
+                pending += [(f"{below}/{child.getPath().getName()}", child) for child in children]
+            else:
+                uri = entry.getPath().toUri().toString()
+                yield uri, below or uri[uri.rindex("/") :], entry.getLen()
+
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 

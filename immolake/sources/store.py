@@ -1,8 +1,8 @@
 """The folder that holds the bronze, silver, gold and audit tables."""
 
 import uuid
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,10 @@ from immolake.sources.scratch import scratch_path
 LAYERS = ("bronze", "silver", "gold")
 AREAS = (*LAYERS, "audit")
 
+BUCKET = "bucket"
+
 _PUBLISHED = "_PUBLISHED"
+_PARTIAL = "_PARTIAL"
 _DROPPED = "_DROPPED"
 
 
@@ -32,24 +35,29 @@ class Snapshot:
 class Store:
     """Plain Parquet and CSV folders at ``<root>/<area>/<table>/<snapshot number>``.
 
-    Tables are named ``area.table``, and CSV exports end in ``_csv``. Replacing one writes the next
-    numbered folder and then marks it as published, so a failed load leaves the last good table
-    readable and a job may replace a table that it reads. One job at a time may write a table.
+    Tables are named ``area.table``. Replacing one writes the next numbered folder and then marks
+    it as published, so a failed load leaves the last good table readable and a job may replace a
+    table that it reads. One job at a time may write a table.
+
+    A name that ends in ``_csv`` is a CSV export. Other tools read it, so it is published by
+    renaming it to a fixed address: ``<root>/<area>/<table>/current``, or the folder that
+    ``addresses`` names for it. The export that was there is kept as a superseded snapshot.
 
     A store removes a superseded snapshot only if it wrote that snapshot itself. What earlier runs
     wrote is left to the storage's retention policy; ``superseded`` lists it.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, addresses: Mapping[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._addresses = {name: path.rstrip("/") for name, path in (addresses or {}).items()}
         self._files = FileSystem(spark, self.root)
         self._written: dict[str, StructType] = {}
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Store":
+    def temporary(cls, spark: SparkSession, addresses: Mapping[str, str] | None = None) -> "Store":
         """An empty store on shared scratch storage that lasts as long as the application."""
-        return cls(spark, scratch_path(spark, "store"))
+        return cls(spark, scratch_path(spark, "store"), addresses)
 
     def create_areas(self) -> None:
         """Create the bronze, silver, gold and audit areas if they are missing."""
@@ -57,13 +65,18 @@ class Store:
             self._files.make_folder(f"{self.root}/{area}")
 
     def location(self, table: str) -> str | None:
-        """The folder of the table's current snapshot, or None if there is no such table."""
-        for path in reversed(self._snapshot_paths(table)):
-            if self._files.exists(f"{path}/{_PUBLISHED}"):
-                return path
-            if self._files.exists(f"{path}/{_DROPPED}"):
+        """The folder of the table's newest snapshot, or None if there is no such table."""
+        return next(self._published(table), None)
+
+    def buckets(self, table: str) -> dict[str, str]:
+        """The current folder of each bucket, for a table that ``replace_buckets`` writes."""
+        folders: dict[str, str] = {}
+        for path in self._published(table):
+            names = [name for name in self._files.names_in(path) if name.startswith(f"{BUCKET}=")]
+            if not names:
                 break
-        return None
+            folders = {name.partition("=")[2]: f"{path}/{name}" for name in names} | folders
+        return folders
 
     def tables(self, area: str) -> list[str]:
         """The names of the area's current tables and exports."""
@@ -71,33 +84,33 @@ class Store:
 
     def read(self, table: str) -> DataFrame:
         """The current rows of a Parquet table."""
-        path = self.location(table)
-        if path is None:
+        folders = self._current_folders(table)
+        if not folders:
             raise FileNotFoundError(f"{table} has not been loaded into {self.root}")
-        return self.read_snapshot(path)
+        return self.read_snapshot(*folders)
 
     def read_or_empty(self, table: str, schema: StructType | str) -> DataFrame:
         """The current rows of a table that nothing may have been appended to yet."""
-        path = self.location(table)
-        if path is None:
+        folders = self._current_folders(table)
+        if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
     def create_views(self) -> None:
         """Let ``spark.sql`` query the current Parquet tables, by their names without the area."""
         for area in self._files.names_in(self.root):
             for table in self.tables(area):
-                if not table.endswith("_csv"):
+                if not _is_export(table):
                     self.read(table).createOrReplaceTempView(table.partition(".")[2])
 
-    def read_snapshot(self, path: str) -> DataFrame:
-        """The rows of one snapshot, published or not."""
+    def read_snapshot(self, path: str, *more: str) -> DataFrame:
+        """The rows of one snapshot, published or not, and of any ``more`` folders like it."""
         reader = self.spark.read
         if path in self._written:
             reader = reader.schema(self._written[path])
-        return reader.parquet(path, recursiveFileLookup=True)
+        return reader.parquet(path, *more, recursiveFileLookup=True)
 
-    def stage(self, table: str, df: DataFrame, *metrics: Column, as_csv: bool = False) -> Snapshot:
+    def stage(self, table: str, df: DataFrame, *metrics: Column) -> Snapshot:
         """Write the table's next snapshot without showing it to readers.
 
         ``metrics`` are named aggregates, which are evaluated during the write.
@@ -105,7 +118,7 @@ class Store:
         path = self._next_path(table)
         observation = Observation()
         observed = df.observe(observation, F.expr("count(*) AS _rows"), *metrics)
-        if as_csv:
+        if _is_export(table):
             write_csv(observed, path)
         else:
             observed.write.parquet(path)
@@ -115,18 +128,33 @@ class Store:
 
     def publish(self, *snapshots: Snapshot) -> None:
         """Make staged snapshots the current ones."""
+        exports = [snapshot for snapshot in snapshots if _is_export(snapshot.table)]
+        for export in exports:
+            self._check_address(export.table)
         for snapshot in snapshots:
-            self._files.touch(f"{snapshot.path}/{_PUBLISHED}")
+            self._storage(snapshot.table).touch(f"{snapshot.path}/{_PUBLISHED}")
+        for export in exports:
+            self._retire_export(export.table)
+            self._storage(export.table).rename(export.path, self._address(export.table))
+            del self._written[export.path]
         for snapshot in snapshots:
-            self._remove_own_snapshots(snapshot.table, keep=snapshot.path)
+            self._remove_own_snapshots(snapshot.table, keep={snapshot.path})
 
-    def replace(
-        self, table: str, df: DataFrame, *metrics: Column, as_csv: bool = False
-    ) -> Snapshot:
+    def replace(self, table: str, df: DataFrame, *metrics: Column) -> Snapshot:
         """Stage and publish one table or CSV export."""
-        snapshot = self.stage(table, df, *metrics, as_csv=as_csv)
+        snapshot = self.stage(table, df, *metrics)
         self.publish(snapshot)
-        return snapshot
+        return replace(snapshot, path=self._address(table)) if _is_export(table) else snapshot
+
+    def replace_buckets(self, table: str, df: DataFrame) -> None:
+        """Replace, all or none, the buckets that occur in the ``bucket`` column; keep the rest."""
+        path = self._next_path(table)
+        df.write.partitionBy(BUCKET).parquet(path)
+        self._written[path] = df.drop(BUCKET).schema
+        if any(name.startswith(f"{BUCKET}=") for name in self._files.names_in(path)):
+            self._files.touch(f"{path}/{_PARTIAL}")
+            self._files.touch(f"{path}/{_PUBLISHED}")
+        self._remove_own_snapshots(table, keep=self._snapshots_in_use(table))
 
     def append(self, table: str, df: DataFrame, label: str | None = None) -> None:
         """Add rows to a table, all or none. Appending again under one label adds nothing."""
@@ -152,8 +180,10 @@ class Store:
 
     def drop(self, table: str) -> None:
         """Drop a table, if there is one."""
-        self._files.touch(f"{self._next_path(table)}/{_DROPPED}")
-        self._remove_own_snapshots(table)
+        if _is_export(table) and self.location(table):
+            self._retire_export(table)
+        self._storage(table).touch(f"{self._next_path(table)}/{_DROPPED}")
+        self._remove_own_snapshots(table, keep=set())
 
     def drop_area(self, area: str) -> None:
         """Drop all tables of an area, half-built ones included."""
@@ -162,31 +192,76 @@ class Store:
 
     def superseded(self) -> Iterator[str]:
         """The snapshot folders that no reader uses any more. Ask while no load is running."""
-        for area in self._files.names_in(self.root):
+        export_areas = (name.partition(".")[0] for name in self._addresses)
+        for area in sorted({*self._files.names_in(self.root), *export_areas}):
             for table in self._known_tables(area):
-                current = self.location(table)
+                in_use, files = self._snapshots_in_use(table), self._storage(table)
                 for path in self._snapshot_paths(table):
-                    if path != current and not self._files.exists(f"{path}/{_DROPPED}"):
+                    if path not in in_use and not files.exists(f"{path}/{_DROPPED}"):
                         yield path
 
+    def _published(self, table: str) -> Iterator[str]:
+        """The published snapshots since the table was last dropped, newest first."""
+        files = self._storage(table)
+        paths = [self._address(table)] if _is_export(table) else self._snapshot_paths(table)
+        for path in reversed(paths):
+            if files.exists(f"{path}/{_PUBLISHED}"):
+                yield path
+            elif files.exists(f"{path}/{_DROPPED}"):
+                return
+
+    def _current_folders(self, table: str) -> list[str]:
+        path = self.location(table)
+        if path and self._files.exists(f"{path}/{_PARTIAL}"):
+            return list(self.buckets(table).values())
+        return [path] if path else []
+
+    def _snapshots_in_use(self, table: str) -> set[str]:
+        buckets = {} if _is_export(table) else self.buckets(table)
+        return {self.location(table), *(folder.rpartition("/")[0] for folder in buckets.values())}
+
+    def _address(self, export: str) -> str:
+        return self._addresses.get(export) or f"{self._folder(export)}/current"
+
+    def _check_address(self, export: str) -> None:
+        names = self._storage(export).names_in(self._address(export))
+        if names and _PUBLISHED not in names:
+            raise FileExistsError(f"{self._address(export)} holds something other than an export")
+
+    def _retire_export(self, export: str) -> None:
+        if self._storage(export).exists(self._address(export)):
+            self._storage(export).rename(self._address(export), self._next_path(export))
+
+    def _storage(self, table: str) -> FileSystem:
+        elsewhere = self._addresses.get(table)
+        return FileSystem(self.spark, elsewhere) if elsewhere else self._files
+
     def _known_tables(self, area: str) -> list[str]:
-        return [f"{area}.{name}" for name in self._files.names_in(f"{self.root}/{area}")]
+        stored = [f"{area}.{name}" for name in self._files.names_in(f"{self.root}/{area}")]
+        return sorted({*stored, *(name for name in self._addresses if name.startswith(f"{area}."))})
 
     def _folder(self, table: str) -> str:
+        if table in self._addresses:
+            return f"{self._addresses[table]}.snapshots"
         area, name = table.split(".", 1)
         return f"{self.root}/{area}/{name}"
 
     def _snapshot_paths(self, table: str) -> list[str]:
         folder = self._folder(table)
-        return [f"{folder}/{name}" for name in self._files.names_in(folder) if name.isdigit()]
+        names = self._storage(table).names_in(folder)
+        return [f"{folder}/{name}" for name in names if name.isdigit()]
 
     def _next_path(self, table: str) -> str:
         paths = self._snapshot_paths(table)
         last = int(paths[-1].rpartition("/")[2]) if paths else 0
         return f"{self._folder(table)}/{last + 1:08d}"
 
-    def _remove_own_snapshots(self, table: str, keep: str | None = None) -> None:
+    def _remove_own_snapshots(self, table: str, keep: set[str]) -> None:
         for path in list(self._written):
-            if path != keep and path.rpartition("/")[0] == self._folder(table):
+            if path not in keep and path.rpartition("/")[0] == self._folder(table):
                 del self._written[path]
-                self._files.remove_own(path)
+                self._storage(table).remove_own(path)
+
+
+def _is_export(table: str) -> bool:
+    return table.endswith("_csv")

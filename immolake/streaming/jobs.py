@@ -12,10 +12,18 @@ from immolake.schema import SILVER_TABLE, TABLE_TYPES, ddl
 from immolake.sources.files import FileSystem
 from immolake.sources.store import Store
 from immolake.streaming import listings
-from immolake.streaming.sinks import CATCH_UP, AppendSink, Trigger, UpsertSink, start_batches
+from immolake.streaming.sinks import (
+    CATCH_UP,
+    AppendSink,
+    DistinctSink,
+    Trigger,
+    UpsertSink,
+    start_batches,
+)
 
 FEED_SCHEMA = ddl(TABLE_TYPES["stg_annonces"])
 FILES_PER_BATCH = 4000
+BUCKETS_SETTING = "spark.immolake.liveTableBuckets"
 
 # By default a file source skips files that are a week older than the newest one it has seen.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
@@ -26,7 +34,7 @@ class StreamJob:
     """A transformation of raw listings, and the sink that stores its rows."""
 
     transform: Callable[[DataFrame], DataFrame]
-    sink: AppendSink | UpsertSink
+    sink: AppendSink
     large_state: bool = False
 
     def start(
@@ -49,7 +57,7 @@ class StreamJob:
 
     def forget(self) -> None:
         """Drop the job's table and its progress, so that the next start reads the whole feed."""
-        self.sink.store.drop(self.sink.table)
+        self.sink.drop()
 
     def result(self) -> DataFrame:
         """The job's table, as of its last complete batch."""
@@ -76,13 +84,13 @@ def standardize(store: Store) -> StreamJob:
 
 def deduplicate(store: Store) -> StreamJob:
     """Passes each distinct raw listing on exactly once."""
-    sink = AppendSink(store, "live.distinct_listings")
-    return StreamJob(listings.first_sightings, sink, large_state=True)
+    return StreamJob(listings.raw_text, DistinctSink(store, "live.distinct_listings"))
 
 
 def latest(store: Store) -> StreamJob:
     """Keeps the current version of each listing."""
-    sink = UpsertSink(store, "live.latest_listings", ["annonce_id"], merge_every=20)
+    buckets = int(store.spark.conf.get(BUCKETS_SETTING, "16"))
+    sink = UpsertSink(store, "live.latest_listings", ["annonce_id"], buckets)
     return StreamJob(listings.latest_versions, sink, large_state=True)
 
 

@@ -27,20 +27,9 @@ def standardized(feed: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataF
     )
 
 
-def first_sightings(feed: DataFrame) -> DataFrame:
-    """Each distinct combination of the raw columns, the first time it arrives.
-
-    ``dropDuplicates`` would send every copy of a much-repeated listing to one task, whereas an
-    aggregation collapses copies before the shuffle. A listing is new if all its copies carry the
-    same batch time, which Spark keeps unchanged when it repeats a batch.
-    """
-    return (
-        feed.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*RAW_COLUMNS)
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-        .filter("is_new")
-        .drop("is_new")
-    )
+def raw_text(feed: DataFrame) -> DataFrame:
+    """The columns that make two rows the same listing; position and arrival time do not."""
+    return feed.select(*RAW_COLUMNS)
 
 
 def latest_versions(feed: DataFrame) -> DataFrame:

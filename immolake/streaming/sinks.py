@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from immolake.operators.dedup import last_per_key
+from immolake.functions.text import fingerprint
+from immolake.operators.joins import lookup
 from immolake.session import temporary_settings
-from immolake.sources.store import Store
+from immolake.sources.scratch import materialize, scratch_scope
+from immolake.sources.sizing import sized
+from immolake.sources.store import BUCKET, Store
 
 Trigger = Mapping[str, object]
 
@@ -57,36 +60,67 @@ class AppendSink:
     table: str
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        label = batch_label(self.store.checkpoint(self.table), batch_id)
-        self.store.append(self.table, batch, label)
+        self.store.append(self.table, batch, self._label(batch_id))
 
     def read(self, schema: StructType) -> DataFrame:
         return self.store.read_or_empty(self.table, schema)
 
+    def drop(self) -> None:
+        self.store.drop(self.table)
+
+    def _label(self, batch_id: int) -> str:
+        return batch_label(self.store.checkpoint(self.table), batch_id)
+
+
+class DistinctSink(AppendSink):
+    """Appends each distinct row of text columns once, however many batches repeat it.
+
+    All that it remembers of a row is its 32-byte digest, in the table ``<table>_seen``.
+    """
+
+    @property
+    def seen_table(self) -> str:
+        return f"{self.table}_seen"
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.store.spark):
+            rows = materialize(batch.distinct().withColumn("digest", fingerprint(*batch.columns)))
+            seen = self.store.read_or_empty(self.seen_table, "digest binary")
+            # The batch is the smaller side, so the digests of all earlier batches stay in place.
+            repeats = sized(lookup(seen, rows.select("digest"), ["digest"], "left_semi"))
+            new = lookup(rows, repeats, ["digest"], "left_anti")
+            # Digests go last, so a crash in between cannot make a row count as passed on.
+            self.store.append(self.table, new.select(batch.columns), self._label(batch_id))
+            self.store.append(self.seen_table, new.select("digest"), self._label(batch_id))
+
+    def drop(self) -> None:
+        self.store.drop(self.seen_table)
+        super().drop()
+
 
 @dataclass(frozen=True)
-class UpsertSink:
-    """Keeps the latest row per key of a streaming aggregation in a table.
+class UpsertSink(AppendSink):
+    """Merges the changed rows of a streaming aggregation into a table of one row per key.
 
-    Every ``merge_every`` batches the table is rewritten with one row per key. In between, a batch
-    only adds its changed rows, which ``read`` lets win, so its cost does not grow with the table.
+    Rows lie in ``buckets`` folders by a hash of their key, and a batch rewrites only those that it
+    touches. Give a large table many; the number is fixed for the table's life.
     """
 
-    store: Store
-    table: str
     keys: Sequence[str]
-    merge_every: int = 1
+    buckets: int = 1
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        changes = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        if (batch_id + 1) % self.merge_every or not self.store.location(self.table):
-            AppendSink(self.store, self.table).write(changes, batch_id)
-        else:
-            versions = changes.union(self.store.read_or_empty(self.table, changes.schema))
-            self.store.replace(self.table, last_per_key(versions, self.keys, "batch_id"))
-
-    def read(self, schema: StructType) -> DataFrame:
-        rows = self.store.read_or_empty(self.table, f"{schema.toDDL()}, batch_id bigint")
-        if self.merge_every > 1:
-            rows = last_per_key(rows, self.keys, "batch_id")
-        return rows.select(*schema.names)
+        suffix, folders = f"-of-{self.buckets}", self.store.buckets(self.table)
+        laid_out_alike = folders and all(name.endswith(suffix) for name in folders)
+        if self.store.location(self.table) and not laid_out_alike:
+            raise ValueError(f"{self.table} has other buckets; start it from scratch")
+        bucket = F.concat(F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)), F.lit(suffix))
+        with scratch_scope(self.store.spark):
+            rows = materialize(batch)
+            touched = {row[0] for row in rows.select(bucket).distinct().collect()}
+            if stored := [folders[name] for name in touched & folders.keys()]:
+                old = batch.sparkSession.read.schema(batch.schema).parquet(*stored)
+                kept = lookup(old, rows.select(*self.keys), self.keys, "left_anti", null_safe=True)
+                rows = rows.unionByName(kept)
+            placed = rows.withColumn(BUCKET, bucket).hint("rebalance", BUCKET)
+            self.store.replace_buckets(self.table, placed)

@@ -5,11 +5,11 @@ import math
 import pytest
 
 from immolake.plans.cleaning import queries
-from immolake.plans.cleaning.exploratory import quick_clean
+from immolake.plans.cleaning.exploratory import export_quick_clean, quick_clean
 from immolake.plans.cleaning.silver import clean, distinct_listings, load_silver
 from immolake.plans.duckdb_terms import NUMBERS, each, number
 from immolake.plans.ingest.duckdb_sql import BRONZE_LOAD
-from immolake.schema import DERIVED_TYPES, SILVER_COLUMNS, SILVER_TABLE
+from immolake.schema import SILVER_COLUMNS, SILVER_TABLE
 from immolake.sources.csv_files import read_csv, write_csv
 from immolake.sources.tables import read_table
 from tests import worked_example
@@ -49,7 +49,7 @@ def by_id(df):
 
 
 def flags(row):
-    return {name for name in DERIVED_TYPES if row[name] is True}
+    return {name for name, value in row.asDict().items() if value is True}
 
 
 def test_the_worked_example(store, raw):
@@ -150,12 +150,22 @@ def test_the_exploration_export_holds_every_distinct_delivered_listing(spark, ro
     typed = f"SELECT * REPLACE ({each(number('#') + ' AS #', NUMBERS)}) FROM ({BRONZE_LOAD})"
     firsts = f"SELECT min(row_id) AS first_id, * EXCLUDE (row_id) FROM ({typed}) GROUP BY ALL"
 
-    assert cleaned.columns == list(SILVER_COLUMNS)
+    assert cleaned.columns == [x for x in SILVER_COLUMNS if x not in ("prix_par_m2_broken", "day")]
     labels = dict(cleaned.select("row_id", "transaction").collect())
     assert sorted(labels) == sorted(row["first_id"] for row in fetch(rough_dir, firsts))
     assert set(labels.values()) == {"vente", "location"}
 
 
+def test_the_quick_clean_of_a_folder_keeps_half_bathrooms_and_reports(store, tmp_path, caplog):
+    lines = ["annonce_id,ville,type_bien,nb_salles_bain", "A,Fès,villa,1", "A,Fès,villa,1.0"]
+    (tmp_path / "in.csv").write_text("\n".join([*lines, "B,Fès,villa,2", "C,Fès,villa,"]))
+    with caplog.at_level("INFO", "immolake"):
+        cleaned = export_quick_clean(store, str(tmp_path / "in.csv"))
+    bathrooms = dict(cleaned.select("annonce_id", "nb_salles_bain").collect())
+    assert bathrooms == {"A": 1, "B": 2, "C": 1.5}
+    assert "removed 1 duplicates" in caplog.text and "'prix': 3" in caplog.text
+
+
 def test_any_text_and_number_survive_a_csv_round_trip(spark, table, tmp_path):
     texts = [None, "", " ", '"', '""', "\\", '\\"', "a\r\nb", "\r", "\n", "#", "null", "\0", "é,🏠 "]
     doubles = [None, math.inf, -math.inf, math.nan, 5e-324, 0.1 + 0.2, 1e308] * 2

@@ -37,6 +37,8 @@ def test_layers_run_one_by_one_and_feed_the_dashboards(store, run, delivery):
     run("dashboards", "--by", "ville", "--grain", "year", "--slicer", "year", "2024")
     shares = store.read(MEASURES_TABLE).select("ville", "listings", "market_share")
     assert sorted(shares.collect()) == [("casablanca", 3, 0.5), ("fes", 3, 0.5)]
+    run("dashboards", "--by", "ville", "--grain", "none")
+    assert sum(row.listings for row in store.read(MEASURES_TABLE).collect()) == 8
 
     dearest = "FROM fact_annonces JOIN dim_date USING (date_id) ORDER BY prix DESC"
     assert "2025-01-10" in run("sql", f"SELECT date_publication {dearest}", "--rows", "1")
@@ -52,9 +54,10 @@ def test_layers_run_one_by_one_and_feed_the_dashboards(store, run, delivery):
     assert "superseded" in run("status")
 
 
-def test_a_delivery_reaches_the_database_in_two_commands(spark, run, delivery):
+def test_a_delivery_reaches_the_database_in_two_commands(spark, run, delivery, tmp_path):
     database = Database.embedded(spark, "command_line")
-    assert "flat export" in run("refresh", delivery)
+    assert "flat export" in run("--flat-export", str(tmp_path / "flat"), "refresh", delivery)
+    assert len(csv_rows(tmp_path / "flat")) == 8
     run("publish", database.url)
     assert database.read("subdim_ville").count() == 3
 

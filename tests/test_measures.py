@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from immolake.plans.duckdb_terms import LISTINGS
 from immolake.plans.market import queries
-from immolake.plans.market.measures import MEASURES, measure
+from immolake.plans.market.dashboards import DEFAULT_VIEW
+from immolake.plans.market.measures import MEASURES, TRENDS, measure
 from immolake.plans.market.report import View
 from immolake.plans.warehouse.star import Star
 from tests.compare import fetch, same_value
@@ -150,7 +151,10 @@ VIEWS = {
 
 @pytest.mark.parametrize("view", VIEWS.values(), ids=VIEWS)
 def test_every_measure_equals_its_definition(spark, rough_dir, view):
-    dated = f"SELECT *, year(date_publication) AS year FROM {LISTINGS} WHERE year IS NOT NULL"
+    dated = f"""
+        SELECT * REPLACE (if(quartier = 'unknown', 'Non spécifié', quartier) AS quartier),
+            year(date_publication) AS year
+        FROM {LISTINGS} WHERE year IS NOT NULL"""
     listings = [
         {**row, "period_start": start_of(row["date_publication"], view.grain)}
         for row in fetch(rough_dir, dated)
@@ -172,6 +176,28 @@ def test_every_measure_equals_its_definition(spark, rough_dir, view):
             assert same_value(found[name], value), f"{name} of {keys}: {found[name]}, not {value}"
 
 
+@pytest.mark.parametrize("view", [View(("ville",)), DEFAULT_VIEW], ids=["no grain", "default"])
+def test_a_stored_dashboard_counts_undated_listings_without_trends(spark, rough_dir, view):
+    report = queries.dashboard_refresh(spark, rough_dir, view=view)
+    rows = [row.asDict() for row in report.collect()]
+    assert report.columns == [*view.keys, *MEASURES]
+    assert sum(row["listings"] for row in rows) == len(fetch(rough_dir, f"FROM {LISTINGS}"))
+    timeless = [row for row in rows if row.get("period_start") is None]
+    assert timeless and {row[name] for row in timeless for name in ("growth", *TRENDS)} == {None}
+
+
+def test_a_dashboard_is_sliced_by_the_district_label_that_it_shows(spark, rough_dir):
+    view = View(slicers={"quartier": "Non spécifié"})
+    [card] = queries.dashboard_refresh(spark, rough_dir, view=view).collect()
+    assert card.listings == len(fetch(rough_dir, f"FROM {LISTINGS} WHERE quartier = 'unknown'")) > 0
+
+
+def test_a_slicer_can_ask_for_listings_without_a_date(spark, rough_dir):
+    card = measure(Star.from_folder(spark, rough_dir), View(slicers={"year": None}), "listings")
+    undated = fetch(rough_dir, f"FROM {LISTINGS} WHERE date_publication IS NULL")
+    assert card.first().listings == len(undated) > 0
+
+
 @pytest.fixture
 def market(folder_of):
     """Makes a data folder from listings given as a day, a city and a price."""

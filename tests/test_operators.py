@@ -47,7 +47,8 @@ def test_each_column_takes_its_own_group_median(table, any_size):
 def test_a_value_on_a_fence_is_no_outlier(table):
     # The quartiles are 10 and 20, so the fences are -5 and 35.
     values = [-6.0, -5.0, 10.0, 12.0, 15.0, 18.0, 20.0, 35.0, 36.0, None]
-    flags = dict(outliers.flag_outliers(table("x double", zip(values)), ["x"]).collect())
+    df = table("x double, kind string", [(value, "all") for value in values])
+    flags = dict(outliers.flag_group_outliers(df, "x", ["kind"]).drop("kind").collect())
     assert flags == {value: value in (-6, 36) for value in values}
 
 
@@ -122,3 +123,19 @@ def test_all_rows_at_the_minimum_are_returned(table):
     df = table("id int, x double", [(1, -2.0), (2, None), (3, -2.0), (4, 0.0)])
     assert sorted(select.rows_at_minimum(df, "x").collect()) == [(1, -2, 2), (3, -2, 2)]
     assert select.rows_at_minimum(df.filter("x IS NULL"), "x").collect() == []
+
+
+def test_huge_values_overflow_neither_mean_nor_deviation(table):
+    df = table("a double, b double, c double", [(1e200, 1e308, 0.0), (-1e200, 1e308, 0.0)])
+    found = {row[0]: row[2:4] for row in profile.describe_numbers(df, df.columns).collect()}
+    assert found == {"a": (0, pytest.approx(2**0.5 * 1e200)), "b": (1e308, 0), "c": (0, 0)}
+
+
+def test_keys_of_a_large_table_into_small_ones_are_checked_too(spark, table):
+    facts = spark.range(2_000_000).selectExpr("if(id = 5, 9, id % 2) AS a", "nullif(0, id) AS b")
+    primary = [(table("a bigint", [(0,), (1,)]), "a"), (table("b bigint", [(0,), (0,)]), "b")]
+    assert sorted(constraints.key_violations(primary, [(facts, ["a", "b"])]).collect()) == [
+        ("foreign_key", "a", 1),
+        ("not_null", "b", 1),
+        ("primary_key", "b", 1),
+    ]

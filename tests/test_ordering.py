@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from immolake.operators.ordering import fill_forward, number_rows, rank_descending
+from immolake.operators.ordering import fill_forward, fill_gaps, number_rows, rank_descending
 from immolake.session import temporary_settings
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -28,6 +28,8 @@ def test_values_are_carried_over_any_distance(table, any_size, backfill):
 
     expected = zip(ids, filled(common, backfill), filled(rare, backfill), [None] * len(ids))
     assert sorted(result.select(*df.columns).collect()) == list(expected)
+    one_column = fill_gaps(df, "rare", "id", backfill).drop("never")
+    assert sorted(one_column.collect()) == list(zip(ids, common, filled(rare, backfill)))
 
 
 def test_rows_are_numbered_without_gaps_across_tasks(spark, table):

@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from immolake.operators import dedup, impute, profile
 from immolake.operators.joins import lookup, stored_position
-from immolake.operators.ordering import fill_forward
-from immolake.operators.quantiles import exact_quantiles
+from immolake.operators.ordering import fill_forward, fill_gaps
+from immolake.operators.quantiles import exact_quantiles, pooled_quantiles
 from immolake.plans.cleaning import queries as cleaning
 from immolake.plans.ingest.bronze import load_bronze
 from immolake.plans.ingest.duckdb_sql import BRONZE_LOAD
 from immolake.plans.market import queries as market
+from immolake.plans.market.measures import measure
+from immolake.plans.market.report import View
 from immolake.plans.warehouse import queries as warehouse
+from immolake.plans.warehouse.star import Star
 from immolake.schema import BRONZE_TABLE
 from immolake.session import temporary_settings
 from immolake.sources.sizing import SMALL_TABLE_SETTING, stored_bytes
@@ -92,6 +95,35 @@ def test_a_median_sorts_only_a_sliver_of_a_large_group(spark, skewed, as_if_larg
     assert spark.read.parquet(*median.inputFiles()).count() < ROWS / 1000
 
 
+def test_overlapping_medians_copy_only_a_sliver_of_the_values(spark, skewed, table):
+    pools = [(part, pool) for pool in range(1, 16) for part in range(4) if pool >> part & 1]
+    parts = skewed.selectExpr("id", "int(id % 4) AS part")
+    members = table("part int, pool int", pools)
+    medians = pooled_quantiles(parts, "id", {"median": 0.5}, members, "pool")
+    assert medians.filter("pool = 15").first()["median"] == (ROWS - 1) / 2
+    assert spark.read.parquet(*medians.inputFiles()).count() < ROWS / 10
+
+
+def test_filling_dates_shuffles_the_wide_rows_of_gaps_only(spark, data_dir, as_if_large):
+    raw = read_table(spark, data_dir, "stg_annonces")
+    plan = fill_gaps(raw, "date_publication", "row_id")._jdf.queryExecution().optimizedPlan()
+    dated, gaps = (plan.children().apply(branch).toString() for branch in range(2))
+    assert not re.findall("Join|Window|Aggregate", dated) and "isnull(date_publication" in gaps
+
+
+def test_slicers_act_before_the_fact_sized_join_and_dates_reach_the_scan(spark, data_dir, plan_of):
+    view = View(slicers={"ville": "casablanca", "year": 2024})
+    card = measure(Star.from_folder(spark, data_dir), view, "anomaly_rate")
+    plan = card._jdf.queryExecution().optimizedPlan().toString()
+    joins = re.findall(r"Join \w+, \((\w+)#", plan)
+    assert joins == ["anomalie_id", "localisation_id", "date_id"]
+    assert "GreaterThanOrEqual(date_id" in plan_of(card)
+
+
+def test_an_export_is_flattened_only_once(spark, data_dir, plan_of):
+    assert "Join" not in plan_of(warehouse.flat_export(spark, data_dir))
+
+
 def test_a_table_is_broadcast_up_to_the_limit_only(spark, table, skewed, as_if_large, plan_of):
     names = table("key string, name string", [("hot", "a")])
     for limit, is_broadcast in {stored_bytes(names): True, stored_bytes(names) - 1: False}.items():

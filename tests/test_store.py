@@ -12,7 +12,9 @@ from immolake.sources.scratch import materialize, scratch_scope, shared_folder
 from immolake.sources.sizing import is_small, sized
 from immolake.sources.store import Store
 from immolake.sources.tables import read_table
+from tests.compare import csv_rows
 
+EXPORT = "gold.numbers_csv"
 TABLE = "silver.numbers"
 
 
@@ -51,6 +53,27 @@ def test_files_of_an_earlier_run_are_listed_and_never_removed(spark, store):
     assert spark.read.parquet(earlier.path).count() == 2
 
 
+@pytest.mark.parametrize("own_address", [False, True])
+def test_each_run_replaces_an_export_at_one_address(spark, store, tmp_path, own_address):
+    addresses = {EXPORT: str(tmp_path / "reports" / "flat")} if own_address else {}
+    runs = [Store(spark, store.root, addresses) for _ in range(2)]
+    first, second = (run.replace(EXPORT, spark.range(n, n + 1)) for n, run in enumerate(runs))
+
+    assert first.path == second.path == runs[0].location(EXPORT)
+    assert csv_rows(first.path) == [{"id": "1"}]
+    assert list(map(csv_rows, runs[1].superseded())) == [[{"id": "0"}]]
+    runs[1].drop_area("gold")
+    assert runs[1].location(EXPORT) is None and len(list(runs[1].superseded())) == 2
+
+
+def test_an_export_never_takes_the_place_of_other_files(spark, store, tmp_path):
+    (tmp_path / "busy").mkdir()
+    (tmp_path / "busy" / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        Store(spark, store.root, {EXPORT: str(tmp_path / "busy")}).replace(EXPORT, spark.range(1))
+    assert [path.name for path in (tmp_path / "busy").iterdir()] == ["notes.txt"]
+
+
 def test_appending_twice_under_one_label_adds_the_rows_once(spark, store):
     for label in ("a", "a", "b"):
         store.append(TABLE, spark.range(2), label)

@@ -8,9 +8,8 @@ from pyspark.errors import StreamingQueryException
 
 from immolake.plans.ingest.bronze import REJECTS_TABLE, load_bronze
 from immolake.schema import BRONZE_TABLE, TABLE_TYPES
-from immolake.streaming import jobs, listings, queries
+from immolake.streaming import jobs, queries
 from immolake.streaming.csv_ingest import FILE_AUDIT_TABLE, read_file_audit, start_csv_ingest
-from immolake.streaming.sinks import UpsertSink
 from tests import rough_tables
 
 RAW_TYPES = TABLE_TYPES["stg_annonces"]
@@ -32,7 +31,7 @@ class Feed:
 
     def resume(self):
         self.job.start(str(self.folder)).awaitTermination()
-        return self.job.result().collect()
+        return self.job.sink.store.read(self.job.sink.table).collect()
 
 
 def crash_once_after_writing(store, table, monkeypatch):
@@ -47,40 +46,58 @@ def crash_once_after_writing(store, table, monkeypatch):
 
         return write_and_crash
 
-    for method in ("append", "replace"):
+    for method in ("append", "replace_buckets"):
         monkeypatch.setattr(store, method, crashing(getattr(store, method)))
     return pytest.raises(StreamingQueryException, match="crashed on purpose")
 
 
-def test_a_repeat_is_suppressed_years_later_and_after_a_crash(store, tmp_path, monkeypatch):
+@pytest.mark.parametrize("crashed", ["table", "seen_table"])
+def test_a_repeat_is_suppressed_years_later_and_after_a_crash(
+    store, tmp_path, monkeypatch, crashed
+):
     feed = Feed(tmp_path / "feed", jobs.deduplicate(store))
     feed.deliver(*[{"titre": "Villa", "loaded_at": datetime(2023, 1, 1)}] * 200)
 
-    with crash_once_after_writing(store, feed.job.sink.table, monkeypatch):
+    with crash_once_after_writing(store, getattr(feed.job.sink, crashed), monkeypatch):
         feed.deliver(
             {"titre": "Villa", "loaded_at": datetime(2026, 1, 1)},
             {"titre": "villa", "loaded_at": datetime(2020, 1, 1)},
         )
 
     assert sorted(row.titre for row in feed.resume()) == ["Villa", "villa"]
+    assert [len(row.digest) for row in store.read(feed.job.sink.seen_table).collect()] == [32, 32]
+    assert not os.path.exists(f"{store.checkpoint(feed.job.sink.table)}/state")
 
 
-@pytest.mark.parametrize("merge_every", [1, 3])
-def test_an_older_version_never_overwrites_a_newer_one(store, tmp_path, monkeypatch, merge_every):
+def test_an_older_version_never_overwrites_a_newer_one(store, tmp_path, monkeypatch):
     def version(day, price):
         return {"annonce_id": "A", "loaded_at": datetime(2024, 1, day), "prix": price}
 
-    sink = UpsertSink(store, "live.latest", ["annonce_id"], merge_every)
-    feed = Feed(tmp_path / "feed", jobs.StreamJob(listings.latest_versions, sink))
+    feed = Feed(tmp_path / "feed", jobs.latest(store))
     assert feed.deliver(version(5, "50")) == [("A", 0, datetime(2024, 1, 5), None, 50, 50, 1)]
 
-    with crash_once_after_writing(store, sink.table, monkeypatch):
+    with crash_once_after_writing(store, feed.job.sink.table, monkeypatch):
         feed.deliver(version(1, "10"))
     assert feed.resume() == [("A", 0, datetime(2024, 1, 5), None, 50, 10, 2)]
 
     assert feed.deliver(version(5, None)) == [("A", 2, datetime(2024, 1, 5), None, None, 10, 3)]
 
 
+def test_a_batch_rewrites_only_its_own_buckets_and_leaves_one_row_per_id(store, tmp_path):
+    def versions(count, day):
+        return [{"annonce_id": f"L{n}", "loaded_at": datetime(2024, 1, day)} for n in range(count)]
+
+    feed = Feed(tmp_path / "feed", jobs.latest(store))
+    feed.deliver(*versions(200, 1))
+    before = store.buckets(feed.job.sink.table)
+
+    rows = feed.deliver(*versions(1, 2))
+
+    assert len(rows) == 200 and sum(row.rows_seen for row in rows) == 201
+    assert len(before.items() - store.buckets(feed.job.sink.table).items()) == 1
+    assert list(store.superseded()) == []
+
+
 def test_a_late_listing_corrects_its_month(store, tmp_path):
     def sale(day, price):
         return {"date_publication": day, "transaction": "Vente", "prix": price}
@@ -141,6 +158,8 @@ def test_arriving_files_are_loaded_once_and_after_the_rows_in_bronze(store, tmp_
     (inbox / "old.csv").write_text("prix\n3\n4\n")
     os.utime(inbox / "old.csv", (1e9, 1e9))
     (inbox / "wrong.csv").write_text("agence\nx\n")
+    (inbox / "_hidden.csv").write_text("prix\n5\n")
+    (inbox / "void.csv").touch()
     for table in (BRONZE_TABLE, FILE_AUDIT_TABLE):
         with crash_once_after_writing(store, table, monkeypatch):
             start_csv_ingest(store, str(inbox)).awaitTermination()
@@ -151,7 +170,9 @@ def test_arriving_files_are_loaded_once_and_after_the_rows_in_bronze(store, tmp_
     assert refused == ["Rabat,0,surplus", "agence", "x"]
     entries = read_file_audit(store).collect()
     assert sorted((os.path.basename(entry.file_name), *entry[1:4]) for entry in entries) == [
+        ("_hidden.csv", False, 0, 0),
         ("old.csv", True, 2, 0),
+        ("void.csv", False, 0, 0),
         ("wrong.csv", False, 0, 1),
         ("z.csv", True, 1, 1),
     ]

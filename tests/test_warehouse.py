@@ -2,7 +2,9 @@
 
 import uuid
 from collections import Counter
+from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from immolake.plans.warehouse.publish import publish_facts, publish_warehouse
 from immolake.plans.warehouse.star import Star
 from immolake.schema import SILVER_TABLE
 from immolake.sources.audit import read_audit
-from immolake.sources.database import Database
+from immolake.sources.database import KEY_FALLBACK, Database
 from immolake.sources.store import Store
 from immolake.sources.tables import read_table
 from tests import worked_example
@@ -174,21 +176,61 @@ def test_merging_the_same_places_again_adds_none(spark, store, rough_dir):
     first = queries.location_dimension_upsert(spark, rough_dir, store).collect()
     second = queries.location_dimension_upsert(spark, rough_dir, store).collect()
     assert sorted(row[:3] for row in first) == sorted(row[:3] for row in second)
+    assert sorted(store.read(queries.MERGED_PLACES).collect()) == sorted(row[:3] for row in first)
     assert any(row.is_new for row in first) and not any(row.is_new for row in second)
 
 
 def test_merging_the_same_facts_again_changes_none(spark, store, rough_dir, caplog):
-    first = queries.fact_upsert(spark, rough_dir, store).collect()
+    first = queries.fact_upsert(spark, rough_dir, store).drop("action").collect()
+    assert Counter(store.read(queries.MERGED_FACTS).collect()) == Counter(first)
     second = queries.fact_upsert(spark, rough_dir, store).collect()
-    assert Counter(row[:-1] for row in first) == Counter(row[:-1] for row in second)
+    assert Counter(store.read(queries.MERGED_FACTS).collect()) == Counter(first)
     assert {row.action for row in second} == {"kept", "updated"}
     assert "without a dimension row" in caplog.text
 
 
+def test_a_price_agrees_with_its_own_rounding(spark, folder_of):
+    prices = {"half": 250000.625, "more": 250000.624, "huge": 1e300}
+    folder = folder_of(
+        annonces_clean=[{"row_id": 1, "annonce_id": key, "prix": x} for key, x in prices.items()],
+        fact_annonces=[{"annonce_id": key, "prix": Decimal("250000.63")} for key in prices],
+    )
+    found = queries.silver_gold_reconciliation(spark, folder).select("annonce_id", "status")
+    assert dict(found.collect()) == {"more": "price_differs", "huge": "price_differs"}
+
+
+def test_each_file_of_facts_is_in_the_order_of_its_dates(loaded):
+    for path in Star.from_store(loaded).facts.inputFiles():
+        keys = pq.read_table(path)["date_id"].to_pylist()
+        assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize("keys", [["a", "a"], ["a", None]])
+def test_a_table_with_a_repeated_or_null_key_is_refused(table, database, keys):
+    with pytest.raises(ConstraintError, match="null or repeated"):
+        database.replace("names", table("name string", zip(keys)), "name")
+    assert not database.has_table("names")
+
+
+def test_ids_that_differ_in_trailing_blanks_are_kept_and_audited(loaded, database):
+    facts = changed(Star.from_store(loaded).facts, "L01", annonce_id="'L02 '")
+    assert publish_facts(facts, database) == 8
+    [entry] = database.read("load_logs").collect()
+    assert (entry.load_status, entry.error_message) == ("SUCCESS", KEY_FALLBACK)
+
+
+def test_a_stray_huge_key_does_not_put_all_rows_into_one_task(spark, database):
+    rows = spark.range(800).selectExpr("id", "if(id = 0, NULL, if(id = 1, 1e15::long, id)) AS key")
+    database.replace("numbers", rows, "id")
+    tasks = database.read("numbers", "key", rows).select(F.spark_partition_id()).collect()
+    assert len(tasks) == 800 and max(Counter(tasks).values()) < 150
+
+
 def test_the_whole_warehouse_is_published_unchanged(loaded, database):
     assert publish_warehouse(loaded, database) == 8
     for table, rows in gold_rows(loaded).items():
         assert Counter(database.read(table.removeprefix("gold.")).collect()) == rows
+        assert database.has_primary_key(table.removeprefix("gold."))
     entries = database.read("load_logs").select("log_id", "rows_loaded", "load_status")
     assert entries.collect() == [(1, 8, "SUCCESS")]
 
