@@ -17,7 +17,7 @@ from immolake.plans.estimation.valuation import fair_prices
 from immolake.plans.market.model import market_listings
 from immolake.plans.warehouse.star import Star
 from immolake.rules import DEFAULT_RULES, RENTAL, SALE, TRANSACTIONS, TYPE_KEYWORDS
-from immolake.sources.scratch import materialize
+from immolake.sources.scratch import materialize, materialize_alone
 from immolake.sources.tables import read_table
 
 # 2**14 registers give a distinct count a standard error of about 0.8%.
@@ -90,7 +90,8 @@ def repeated_outlier_trimming(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relisting_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw listing ids grouped by the property they advertise, so that reposts count once."""
-    return group_reposts(read_table(spark, data_dir, "stg_annonces"))
+    raw = read_table(spark, data_dir, "stg_annonces")
+    return materialize_alone(spark, lambda: group_reposts(raw))
 
 
 def _sound_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from immolake.plans.warehouse import gold
 from immolake.plans.warehouse.star import Star
 from immolake.rules import PRICE_CLASSES, SALE
 from immolake.schema import DETAIL_FLAGS
-from immolake.sources.scratch import materialize, scratch_path
+from immolake.sources.scratch import materialize, materialize_alone, scratch_path
 from immolake.sources.store import Store
 from immolake.sources.tables import read_table
 
@@ -79,7 +79,8 @@ def segment_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def slicer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures for every setting of the year, city, type and transaction slicers."""
     slicers = ("year", "ville", "type_bien", "transaction")
-    return dashboards.totals_for_all_slicings(Star.from_folder(spark, data_dir), slicers)
+    star = Star.from_folder(spark, data_dir)
+    return materialize_alone(spark, lambda: dashboards.totals_for_all_slicings(star, slicers))
 
 
 def city_price_vs_market(spark: SparkSession, data_dir: str) -> DataFrame:

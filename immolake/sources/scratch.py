@@ -6,7 +6,7 @@ that later steps can check.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -61,7 +61,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a scratch table and return that table."""
-    path = scratch_path(df.sparkSession, "table")
+    return _store(df, scratch_path(df.sparkSession, "table"))
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and free all scratch tables that it made on the way."""
+    path = scratch_path(spark, "table")
+    with scratch_scope(spark):
+        return _store(build(), path)
+
+
+def _store(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     table = df.sparkSession.read.schema(df.schema).parquet(path)
     _table_folders[table] = path
