@@ -4,7 +4,7 @@ import re
 from collections import Counter
 from collections.abc import Set
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 # A line is furniture or article prose by its markup, or open to be judged by differencing.
 FURNITURE, OPEN, PROSE = range(3)
@@ -25,6 +25,20 @@ _UNSEEN_TAGS = set(
 # The open blocks that a start tag ends, besides a paragraph.
 _ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
 
+# A comment, a tag or a declaration. Each may run to the end of the page, which keeps the scan
+# linear on broken markup, where the standard library's parser takes quadratic time.
+_MARKUP = re.compile(
+    r"""<(?: !-- (?:-?>|.*?(?:-->|\Z))
+           | (?P<closing>/?) (?P<tag>[a-zA-Z][^\s/>]*+)
+             (?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+) >?
+           | [!?/][^>]*+>? )""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+# These elements hold plain text up to their end tag, whatever it looks like.
+_RAW_ENDS = {tag: re.compile(rf"(?i)</{tag}|\Z") for tag in "script style title textarea".split()}
+
 # Words that sites commonly use in the class, id and role of an element.
 _FURNITURE_NAMES = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner nav navbar"
@@ -52,26 +66,41 @@ class _Element:
     is_furniture: bool = False
 
 
-class _Reader(HTMLParser):
-    """Collects the block elements in page order, and each line with the block that holds it."""
+class _Page:
+    """The block elements in page order, and each line with the block that holds it."""
 
-    def __init__(self):
-        super().__init__()
+    def __init__(self, html: str):
         self.current = _Element("", None)
         self.current.block = self.current
         self.blocks, self.lines, self.title = [self.current], [], ""
         self._open, self._parts, self._linked = Counter(), [], 0
-
-    def handle_starttag(self, tag: str, attrs: list) -> None:
+        at = 0
+        while markup := _MARKUP.search(html, at):
+            if markup.start() > at:
+                self._add_text(html[at : markup.start()])
+            closing, tag, attributes = markup.groups("")
+            tag, at = tag.lower(), markup.end()
+            if tag and not closing:
+                self._enter(tag, attributes)
+            if closing or (attributes.endswith("/") and tag in _UNSEEN_TAGS):
+                self._leave(tag)
+            elif tag in _RAW_ENDS:
+                at = _RAW_ENDS[tag].search(html, at).start()
+                self.title = self.title or (html[markup.end() : at] if tag == "title" else "")
+        self._add_text(html[at:])
+        self._end_line()
+
+    def _enter(self, tag: str, attributes: str) -> None:
         is_block = tag in _BLOCK_TAGS
         if is_block and not self.current.unseen:
-            self.end_line()
+            self._end_line()
             while tag != "br" and self.current.block.tag in ("p", *_ENDS.get(tag, "").split()):
-                self.handle_endtag(self.current.block.tag)
+                self._leave(self.current.block.tag)
         if tag in _VOID_TAGS:
             return
-        above, given = self.current, dict(attrs)
-        names = _names(given) if attrs and tag not in ("html", "body") else set()
+        above = self.current
+        given = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
+        names = _names(given) if given and tag not in ("html", "body") else set()
         is_header = (tag == "header" or "header" in names) and not above.in_article
         is_furniture = tag in _FURNITURE_TAGS or is_header or not names.isdisjoint(_FURNITURE_NAMES)
         is_article = tag in ("article", "main") or not names.isdisjoint(_ARTICLE_NAMES)
@@ -86,28 +115,22 @@ class _Reader(HTMLParser):
             self.current.block = self.current
             self.blocks.append(self.current)
 
-    def handle_endtag(self, tag: str) -> None:
+    def _leave(self, tag: str) -> None:
         while self._open[tag]:
             closed = self.current
             if closed.block is closed and not closed.unseen:
-                self.end_line()
+                self._end_line()
             self._open[closed.tag] -= 1
             self.current = closed.parent
             if closed.tag == tag:
                 break
 
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, data: str) -> None:
         if not self.current.unseen:
-            self._parts.append(data)
-            self._linked += len(data.strip()) if self.current.in_link else 0
-        elif self.current.tag == "title":
-            self.title = self.title or data.strip()
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Read ``<![...>`` as a comment, as browsers do, where the base class may raise."""
-        return self.parse_bogus_comment(i, report)
+            self._parts.append(unescape(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", data)))
+            self._linked += len(self._parts[-1].strip()) if self.current.in_link else 0
 
-    def end_line(self) -> None:
+    def _end_line(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
             self.lines.append((text, self.current.block, 3 * self._linked > 2 * len(text)))
         self._parts, self._linked = [], 0
@@ -115,10 +138,7 @@ class _Reader(HTMLParser):
 
 def read_lines(html: str, deleted: Set[int] = frozenset()) -> tuple[str, list[tuple[str, int]]]:
     """The page's title, and the text and role of each visible line that is not ``deleted``."""
-    page = _Reader()
-    page.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
-    page.close()
-    page.end_line()
+    page = _Page(html.removeprefix("\N{BYTE ORDER MARK}"))
     blocks, lines = page.blocks, [line for at, line in enumerate(page.lines) if at not in deleted]
 
     # An element around a headline and most of the text is a layout wrapper, whatever its name.
@@ -140,8 +160,8 @@ def read_lines(html: str, deleted: Set[int] = frozenset()) -> tuple[str, list[tu
     return page.title, [(text, role(block, is_links)) for text, block, is_links in lines]
 
 
-def _names(attributes: dict[str, str | None]) -> set[str]:
-    labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+def _names(attributes: dict[str, str]) -> set[str]:
+    labels = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
     return {word.lower() for word in _NAME_WORDS.findall(labels)}
 
 

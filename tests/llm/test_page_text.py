@@ -89,6 +89,15 @@ def test_broken_markup_is_read_without_failing(parts):
     assert all(text for text, _ in read_lines("".join(parts))[1])
 
 
+@pytest.mark.parametrize("unfinished", ["<a ", "<!--", '<a x="', "<script>", "<![x"])
+def test_unfinished_markup_is_neither_text_nor_slow(unfinished):
+    assert by_markup("1 < 2" + unfinished * 300_000) == "1 < 2"
+
+
+def test_a_reference_beyond_all_characters_is_replaced():
+    assert by_markup("&#" + "9" * 5000 + ";") == "\N{REPLACEMENT CHARACTER}"
+
+
 def test_each_page_is_differenced_within_its_own_section(extract, any_size, monkeypatch):
     monkeypatch.setattr(page_text, "_BLOCK_PAGES", 2)
     articles = {
