@@ -11,6 +11,7 @@ members of crowded buckets therefore count the shingles that no other member has
 their overlap with any partner, and those that cannot reach the threshold leave the bucket.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +23,7 @@ from immolake.llm.frames import map_texts, or_empty, restore, set_aside
 from immolake.llm.superminhash import band_keys, exact_shingles, hashed_shingles, signatures
 from immolake.llm.union_find import union_find
 from immolake.operators.joins import lookup
-from immolake.sources.scratch import materialize
+from immolake.sources.scratch import materialize, materialize_alone
 
 # In a larger bucket, counting shingles is cheaper than verifying the pairs that it rules out.
 _CROWDED = 8
@@ -51,7 +52,7 @@ def mark_near_duplicates(
     word is linked with nothing. Repeated rows get the same result, and a null key is kept only in
     a group without any other. An empty table stays empty.
     """
-    rows = _attach(docs, _groups(docs, similarity, key, text), key, text)
+    rows = _attach(docs, lambda: _groups(docs, similarity, key, text), key, text)
     return restore(rows, docs, n_shingles="size", component_id="component_id", kept="kept")
 
 
@@ -59,23 +60,23 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """The rows that ``mark_near_duplicates`` keeps, with their own columns only."""
-    contested = _groups(docs, similarity, key, text).filter("contested")
-    return restore(_attach(docs, contested, key, text).filter("kept"), docs)
+    rows = _attach(docs, lambda: _groups(docs, similarity, key, text).filter("rivals"), key, text)
+    return restore(rows.filter("kept"), docs)
 
 
 def _digest(text: str) -> Column:
     return F.unhex(F.sha2(or_empty(text), 256))
 
 
-def _attach(docs: DataFrame, groups: DataFrame, key: str, text: str) -> DataFrame:
+def _attach(docs: DataFrame, groups: Callable[[], DataFrame], key: str, text: str) -> DataFrame:
     rows = set_aside(docs, id=key, digest=_digest(text))
-    rows = lookup(rows, materialize(groups), ["digest"], spread_by="id")
+    rows = lookup(rows, materialize_alone(docs.sparkSession, groups), ["digest"], spread_by="id")
     component = F.coalesce("first_id", "id")
     return rows.withColumns({"component_id": component, "kept": component.eqNullSafe(F.col("id"))})
 
 
 def _groups(docs: DataFrame, similarity: Similarity, key: str, text: str) -> DataFrame:
-    """Per distinct text: ``digest``, ``size``, its group's ``first_id``, and if that has rivals."""
+    """Per distinct text: ``digest``, ``size``, its group's ``first_id``, and ``rivals`` or not."""
     texts = docs.select(F.col(key).alias("id"), or_empty(text).alias("text"))
     nodes = materialize(_nodes(texts, similarity))
     members = materialize(_bucket_members(nodes))

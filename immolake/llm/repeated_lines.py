@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from immolake.llm.frames import restore, set_aside
 from immolake.operators.joins import lookup
-from immolake.sources.scratch import materialize
+from immolake.sources.scratch import materialize, materialize_alone
 
 _DOCUMENT = ["id", "version"]
 _WINDOW = ["high", "low"]
@@ -40,7 +40,8 @@ def remove_repeated_lines(
     if window < 1:
         raise ValueError("a window needs at least one line")
     rows = set_aside(docs, id=key, version=F.xxhash64(text), text=text)
-    cuts = materialize(_merged_spans(_later_occurrences(materialize(_windows(rows, window)))))
+    windows = _windows(rows, window)
+    cuts = materialize_alone(docs.sparkSession, lambda: _merged_spans(_later_occurrences(windows)))
     rows = lookup(rows, cuts, _DOCUMENT, null_safe=True)
     rows = rows.withColumn("lines", F.when(F.isnotnull("spans"), F.split("text", "\n")))
     if drop_emptied:
@@ -73,7 +74,7 @@ def _windows(rows: DataFrame, window: int) -> DataFrame:
 
 
 def _later_occurrences(windows: DataFrame) -> DataFrame:
-    place = F.struct(*_DOCUMENT, "start")
+    windows, place = materialize(windows), F.struct(*_DOCUMENT, "start")
     firsts = windows.groupBy(_WINDOW).agg(F.min(place).alias("first"), F.count("*").alias("times"))
     repeated = materialize(firsts.filter("times > 1").drop("times"))
     matched = lookup(windows, repeated, _WINDOW, "inner", spread_by=place)

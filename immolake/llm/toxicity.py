@@ -21,7 +21,7 @@ from immolake.llm.label_model import LabelModel, fit_label_model, sigmoid
 from immolake.llm.terms import term_presence, term_totals
 from immolake.llm.voters import LEXICONS, PATTERNS, Voters, mine_lexicon, pattern_matches
 from immolake.operators.joins import lookup
-from immolake.sources.scratch import materialize
+from immolake.sources.scratch import discard, materialize
 
 # Each mined word list leaves out another share of the labelled texts.
 _MINED_LEXICONS = 6
@@ -87,6 +87,7 @@ def fit_toxicity(
     sample = materialize(map_texts(sample, relabel, "text string, label double"))
     terms = list(dict.fromkeys([*_telling_terms(sample, vocabulary_size), *voters.terms]))
     weights, intercept = _regress(*_collect_features(sample, terms, voters.patterns))
+    discard(known, labelled, sample)
     return ToxicityModel(voters, label_model, terms, weights, intercept)
 
 
