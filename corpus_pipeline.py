@@ -4,6 +4,9 @@ Every stage takes all that the one before it kept. The first four return the col
 ``documents`` and leave other columns behind; an empty table passes through all five.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,8 @@ from immolake.llm.mixing import plan_mix, repeating_weights, word_count
 from immolake.llm.near_duplicates import drop_near_duplicates
 from immolake.llm.queries import MIX_SHARE, MIX_WEIGHTS, learn_languages, load_tokenizer
 from immolake.llm.repeated_lines import remove_repeated_lines
-from immolake.sources.scratch import materialize
+from immolake.session import build_session
+from immolake.sources.scratch import discard, materialize_alone
 from immolake.sources.tables import read_table
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -78,5 +82,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, storing each result on shared storage."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        previous, docs = docs, materialize_alone(spark, partial(stage, spark, docs, sf_dir))
+        discard(previous)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the tokens")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
