@@ -6,9 +6,10 @@
 3. Members of a bucket that are still in different groups are verified against each other, unless
    their sizes rule a link out. So no bucket is capped and no candidate is passed over.
 
-A passage that many texts share fills buckets with texts that are not alike. Before step 2, the
-members of crowded buckets therefore count the shingles that no other member has. That bounds
-their overlap with any partner, and those that cannot reach the threshold leave the bucket.
+A shared passage, or many variants of one text, crowd a bucket with texts that are not alike enough.
+Before step 2, the members of crowded buckets are therefore dealt into finer buckets by their rarest
+shingles. This is the prefix and position filter of PPJoin (Xiao and others, WWW 2008), which loses
+no link among them.
 """
 
 from collections.abc import Callable
@@ -16,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from immolake.llm.frames import map_texts, or_empty, restore, set_aside
@@ -81,7 +82,7 @@ def _groups(docs: DataFrame, similarity: Similarity, key: str, text: str) -> Dat
     nodes = materialize(_nodes(texts, similarity))
     members = materialize(_bucket_members(nodes))
     suspects = materialize(_texts_of(members, nodes, texts))
-    members = materialize(_with_reach(members, suspects, similarity))
+    members = materialize(_uncrowded(members, suspects, similarity))
 
     links = _verified(_leader_pairs(members), suspects, similarity)
     roots = union_find(links)
@@ -96,7 +97,7 @@ def _groups(docs: DataFrame, similarity: Similarity, key: str, text: str) -> Dat
         "digest",
         "size",
         "if(size > 0, nvl(first_id, id), NULL) AS first_id",
-        "linked OR copies > 1 AS contested",
+        "linked OR copies > 1 AS rivals",
     )
 
 
@@ -137,28 +138,30 @@ def _texts_of(members: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFra
     return found.select("node", "crowded", "text").distinct()
 
 
-def _with_reach(members: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add ``reach``, the size of the largest set that a member could be linked with."""
+def _uncrowded(members: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
+    """Replace the crowded buckets, and add ``reach``: the largest set that a member could link.
+
+    Two sets meet in the bucket of the rarest shingle that they share. There a member's ``private``
+    shingles, those that are rarer still, cannot count towards the overlap.
+    """
     percent, words = similarity.percent, similarity.words
 
     def explode(batch: pa.RecordBatch) -> list:
         shingles, sizes = hashed_shingles(batch["text"], words)
-        return [np.repeat(batch["node"], sizes), shingles.view(np.int64)]
-
-    private = (
-        map_texts(suspects.filter("crowded"), explode, "node long, shingle long")
-        .groupBy("shingle")
-        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
-        .filter("holders = 1")
-        .groupBy("node")
-        .count()
-    )
+        return [shingles.view(np.int64), np.repeat(batch["node"], sizes), np.repeat(sizes, sizes)]
+
+    schema = "bucket long, node long, size long"
+    shingles = materialize(map_texts(suspects.filter("crowded"), explode, schema))
+    shared = materialize(shingles.groupBy("bucket").count().filter("count > 1"))
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
     return (
-        lookup(members, materialize(private), ["node"])
-        .withColumn("private", F.expr("if(crowded, nvl(count, 0), 0)"))
-        .filter(f"100 * (size - private) >= {percent} * size")
-        .withColumn("reach", F.expr(f"{100 + percent} * (size - private) div {percent} - size"))
-        .select("bucket", "node", "size", "private", "reach")
+        lookup(shingles, shared, ["bucket"], "inner", spread_by="node")
+        .select(*shingles.columns, F.row_number().over(commonest_first).alias("overlap"))
+        .filter(f"100L * overlap >= {percent} * size")
+        .union(members.filter("NOT crowded").select(*shingles.columns, "size"))
+        .withColumn("private", F.expr("size - overlap"))
+        .withColumn("reach", F.expr(f"{100 + percent} * overlap div {percent} - size"))
+        .drop("overlap")
     )
 
 
