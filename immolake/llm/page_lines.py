@@ -92,7 +92,7 @@ class _Page:
 
     def _enter(self, tag: str, attributes: str) -> None:
         is_block = tag in _BLOCK_TAGS
-        if is_block and not self.current.unseen:
+        if is_block and (self.current.tag in _PROSE_TAGS or not self.current.unseen):
             self._end_line()
             while tag != "br" and self.current.block.tag in ("p", *_ENDS.get(tag, "").split()):
                 self._leave(self.current.block.tag)
@@ -100,7 +100,7 @@ class _Page:
             return
         above = self.current
         given = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-        names = _names(given) if given and tag not in ("html", "body") else set()
+        names = _names(tag, given) if given and tag not in ("html", "body") else set()
         is_header = (tag == "header" or "header" in names) and not above.in_article
         is_furniture = tag in _FURNITURE_TAGS or is_header or not names.isdisjoint(_FURNITURE_NAMES)
         is_article = tag in ("article", "main") or not names.isdisjoint(_ARTICLE_NAMES)
@@ -160,8 +160,10 @@ def read_lines(html: str, deleted: Set[int] = frozenset()) -> tuple[str, list[tu
     return page.title, [(text, role(block, is_links)) for text, block, is_links in lines]
 
 
-def _names(attributes: dict[str, str]) -> set[str]:
-    labels = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+def _names(tag: str, attributes: dict[str, str]) -> set[str]:
+    """The words that label an element. A heading's id only repeats its text."""
+    sources = ("class", "role") if tag in _HEADINGS else ("class", "role", "id")
+    labels = " ".join(attributes.get(name, "") for name in sources)
     return {word.lower() for word in _NAME_WORDS.findall(labels)}
 
 
@@ -183,7 +185,9 @@ def _article_regions(blocks: list[_Element], body: list) -> set[_Element]:
     stories = [b for b in containers if b.tag == "main" or sizes[b] >= _ARTICLE_CHARS]
     headed = {block for block in (*major, *stories) if headlines[block]}
     if innermost := headed - _around(blocks, headed):
-        return {max((block for block in blocks if block in innermost), key=sizes.get)}
+        story = max((block for block in blocks if block in innermost), key=sizes.get)
+        around = _around(blocks, {story}) | {story}
+        return {next((b for b in reversed(containers) if b in around and b.is_article), story)}
     return {next((block for block in major if block.is_article), blocks[0])}
 
 

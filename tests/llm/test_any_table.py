@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from immolake.llm.bpe import encode_texts
@@ -16,6 +17,7 @@ from immolake.llm.queries import load_tokenizer
 from immolake.llm.repeated_lines import remove_repeated_lines
 from immolake.llm.sharding import assign_shards
 from immolake.llm.toxicity import fit_toxicity, score_toxicity
+from tests.compare import assert_same_rows
 
 SCHEMA = "doc_id long, text string, lang string, source string, toxic int, v array<long>"
 ROWS = [(1, "a\nb\nc", "x", "s", 1, [1]), (2, "a\nb\nc", "y", "s", 0, [2]), (None,) * 6]
@@ -66,6 +68,19 @@ def test_an_empty_table_stays_empty(frame, added):
     assert added in result.columns and result.collect() == []
 
 
+@pytest.mark.parametrize("added", ["component_id", "removed_lines", "shard", "keep_id"])
+def test_results_are_whole_although_tasks_fail_part_way(frame, added):
+    @F.udf("boolean")
+    def survives(key):
+        if key == 2 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost on purpose")
+        return True
+
+    docs = frame(SCHEMA, ROWS)
+    troubled = OPERATORS[added](docs.filter(survives("doc_id")))
+    assert_same_rows(troubled.collect(), OPERATORS[added](docs).collect())
+
+
 def test_search_ignores_extra_columns_and_takes_empty_tables(frame):
     full, empty = with_clashes(frame(SCHEMA, ROWS), "score"), frame(SCHEMA, [])
     index = build_index(full, "doc_id", "v")

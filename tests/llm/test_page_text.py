@@ -60,6 +60,7 @@ def test_the_alignment_is_a_longest_common_subsequence(ours, theirs):
         f"<form><div class=sidebar-layout><div>{STORY}</div><div>Elsewhere</div></div></form>",
         f"<ul><li><a href=/a>Home</a><li><a href=/b>About</a></ul>{STORY}<form>Name</form>",
         f"<article>{STORY}<p hidden>No<p style='display: none'>No</p><button>Like</button>",
+        "<p hidden>No" + STORY.replace("<h1>", "<h1 id='social-life'>"),
     ],
 )
 def test_declared_furniture_is_left_out(html):
@@ -74,6 +75,12 @@ def test_unnamed_comments_are_left_out_even_if_they_outweigh_the_story():
     assert by_markup(html) == f"Title\n{story.strip()}\nMore."
 
 
+def test_a_named_article_keeps_all_its_parts():
+    story = "Told at length. " * 40
+    html = f"<div class=post><div><h1>Title</h1>{story}</div><div>More.</div></div><div>Other</div>"
+    assert by_markup(html) == f"Title\n{story.strip()}\nMore."
+
+
 def test_blocks_references_and_white_space():
     html = (
         "<article><header><h1> A &amp;\n B </h1></header><p><b>un</b>closed&nbsp;&#233;&lt;i&gt;"
