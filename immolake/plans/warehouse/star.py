@@ -18,6 +18,7 @@ from immolake.schema import (
     PLACE_COLUMNS,
     PROPERTY_COLUMNS,
 )
+from immolake.sources.sizing import is_small
 from immolake.sources.store import Store
 from immolake.sources.tables import read_table
 
@@ -92,12 +93,14 @@ class Star:
             large["detail_id"] = self.table("subdim_anomalie_detail")
 
         rows = self._near_dates(conditions["date_id"]) if "date_id" in conditions else self.facts
-        rows = rows.withColumn("_position", stored_position())
+        position = None if is_small(rows) else "_position"
+        rows = rows.withColumn(position, stored_position()) if position else rows
         for key, table in (dict.fromkeys(conditions) | large | tables).items():
-            rows = lookup(rows, table, [key], how, spread_by="_position")
+            rows = lookup(rows, table, [key], how, spread_by=position)
             if key in conditions:
                 rows = rows.filter(conditions[key])
-        return (rows.filter(all_of(pending.values())) if pending else rows).drop("_position")
+        rows = rows.drop(position) if position else rows
+        return rows.filter(all_of(pending.values())) if pending else rows
 
     def _near_dates(self, condition: Column) -> DataFrame:
         """The facts within the range of date keys that meet a condition; scans skip by it."""
