@@ -9,9 +9,11 @@ from immolake.plans.duckdb_terms import (
     city,
     each,
     normalized,
+    number,
     outside_fences,
     typed,
 )
+from immolake.plans.ingest.duckdb_sql import BRONZE_LOAD
 
 _FILLED_DATE = """coalesce(
     last_value(date_publication IGNORE NULLS) OVER (ORDER BY row_id),
@@ -23,6 +25,10 @@ _IMPLIED_TRANSACTION = """CASE
     WHEN prix >= quantile_cont(if(transaction = 'vente', prix, NULL), 0.4::DOUBLE) OVER () * 2
         THEN 'vente' END"""
 
+_LABEL_BY_RANK = """CASE
+    WHEN prix <= quantile_cont(prix, 0.4::DOUBLE) OVER () THEN 'location'
+    WHEN prix >= quantile_cont(prix, 0.6::DOUBLE) OVER () THEN 'vente' END"""
+
 _ANOMALY_FLAGS = f"""
     {outside_fences("prix", "PARTITION BY transaction")} AS prix_outlier,
     {each(f"{outside_fences('#')} AS #_outlier", "surface, nb_chambres, nb_salles_bain, etage")},
@@ -64,12 +70,13 @@ def _modes(source: str, column: str, keys: str) -> str:
 _DISTRICT = "coalesce(quartier, usual, if(ville IS NULL, NULL, 'unknown'))"
 
 
-def _with_rooms(source: str) -> str:
+def _with_rooms(source: str, half_bathrooms: bool = False) -> str:
     median = "if(ville || type_bien IS NULL, NULL, median(#) OVER (PARTITION BY ville, type_bien))"
     filled = f"try_cast(trunc(coalesce(#, {median})) AS INT) AS #"
+    bathrooms = f"coalesce(#, {median}) AS #" if half_bathrooms else filled
     return f"""(
         SELECT * EXCLUDE (usual) REPLACE (
-            {each(filled, "nb_chambres, nb_salles_bain, etage")},
+            {each(filled, "nb_chambres, etage")}, {each(bathrooms, "nb_salles_bain")},
             try_cast(trunc(coalesce(annee_construction, usual)) AS INT) AS annee_construction)
         FROM {source}
         LEFT JOIN {_modes(source, "annee_construction", "ville, type_bien")}
@@ -94,6 +101,33 @@ def silver_of(first_copies: str) -> str:
 
 SILVER_CLEAN = silver_of(FIRST_COPIES)
 
+_RAW_TEXTS = "annonce_id, date_publication, titre, ville, quartier, type_bien, transaction"
+
+EXPLORATORY_CLEAN = f"""
+    WITH firsts AS (
+        FROM ({BRONZE_LOAD})
+        QUALIFY row_id = min(row_id) OVER (
+            PARTITION BY {_RAW_TEXTS}, {each(number("#"), NUMBERS)})),
+    ranked AS (SELECT *, {_LABEL_BY_RANK} AS label FROM {typed("firsts")}),
+    commoner AS (SELECT label FROM ranked GROUP BY label ORDER BY count(label) DESC, label LIMIT 1),
+    labelled AS (
+        SELECT * EXCLUDE (usual) REPLACE (
+            {_FILLED_DATE} AS date_publication,
+            {_DISTRICT} AS quartier,
+            coalesce(type_bien, {KEYWORD_TYPE}) AS type_bien,
+            coalesce(label, (FROM commoner)) AS transaction)
+        FROM ranked LEFT JOIN {_modes("ranked", "quartier", "ville")} USING (ville)),
+    like_silver AS (
+        SELECT row_id, {RAW}, {_ANOMALY_FLAGS}, {_FEATURES}, {_PRICE_CLASS}
+        FROM {_with_rooms("labelled", half_bathrooms=True)}),
+    pooled AS (SELECT * REPLACE ({outside_fences("prix")} AS prix_outlier) FROM like_silver)
+    SELECT * EXCLUDE (prix_par_m2_broken, day) REPLACE (
+        prix_outlier OR surface_outlier OR nb_chambres_outlier OR nb_salles_bain_outlier
+            OR logic_anomaly OR suspicious_price OR suspicious_surface AS is_anomaly,
+        try_cast(2026 - annee_construction::BIGINT AS INT) AS age_estime,
+        if(prix > 0, categorie_prix, NULL) AS categorie_prix)
+    FROM pooled"""
+
 DEDUP_RAW_LISTINGS = f"""
     SELECT min(row_id) AS row_id, {RAW}, count(*) AS copies FROM stg_annonces GROUP BY ALL"""
 
@@ -132,9 +166,7 @@ IMPUTE_ROOMS_AND_YEAR = f"""
 
 RELABEL_TRANSACTIONS_BY_PRICE = f"""
     WITH ranked AS (
-        SELECT row_id, prix, transaction AS declared,
-            CASE WHEN prix <= quantile_cont(prix, 0.4::DOUBLE) OVER () THEN 'location'
-                 WHEN prix >= quantile_cont(prix, 0.6::DOUBLE) OVER () THEN 'vente' END AS label
+        SELECT row_id, prix, transaction AS declared, {_LABEL_BY_RANK} AS label
         FROM {typed()}),
     commoner AS (SELECT label FROM ranked GROUP BY label ORDER BY count(label) DESC, label LIMIT 1)
     SELECT row_id, prix, transaction, transaction IS DISTINCT FROM declared AS changed
