@@ -5,10 +5,12 @@ the form in which training jobs map them into memory.
 """
 
 import json
+import re
 import unicodedata
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import chain, pairwise
+from itertools import pairwise
+from operator import methodcaller
 from pathlib import Path
 
 import numpy as np
@@ -29,9 +31,8 @@ _BARE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # at a space before one of them, so the pieces between such spaces can be encoded separately.
 _STARTS_VISIBLE = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 
-# A task remembers the ids of about this many pieces and words.
-_REMEMBERED = 600_000
 _ID = np.dtype("<u4")
+_PACKED = pa.large_binary()
 
 
 class Tokenizer:
@@ -47,34 +48,38 @@ class Tokenizer:
         self._inner_ids = np.array([ids[letter] for letter in alphabet])
         self._final_ids = np.array([ids[letter + word_end] for letter in alphabet])
 
-        self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        longest_first = map(regex.escape, sorted(self._added, key=len, reverse=True))
-        self._added_pattern = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
+        added = {token["content"]: token["id"] for token in spec["added_tokens"]}
+        longest_first = sorted(map(str.encode, added), key=len, reverse=True)
+        self._added_pattern = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
+        self._added_tokens = pa.array(list(added), pa.large_string())
+        self._added_ids = pa.array([n.to_bytes(4, "little") for n in added.values()], _PACKED)
         pattern = _word_pattern(_steps(spec["pre_tokenizer"], "pretokenizers"))
         self._word_pattern = regex.compile(pattern)
         self._normalizers = list(_normalizers(_steps(spec["normalizer"], "normalizers"), pattern))
-        self._piece_ids: dict[str, bytes] = {}
-        self._word_ids: dict[str | int, bytes] = {}
 
         # A file without a decoder asks for the tokens as they are spelled, with spaces between.
         self._separator = b"" if spec["decoder"] else b" "
         byte_of = {letter: byte for byte, letter in enumerate(alphabet)} if spec["decoder"] else {}
         spelled = {
             number: bytes(map(byte_of.get, name)) if set(name) <= byte_of.keys() else name.encode()
-            for name, number in (ids | self._added).items()
+            for name, number in (ids | added).items()
         }
         self._spellings = pa.array([spelled.get(number) for number in range(max(spelled) + 2)])
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The packed ids of each text. Only its distinct pieces are handled one by one."""
+        """The packed ids of each text. Equal pieces are cut, and equal words merged, once."""
         data, offsets = utf8_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == 0x20)
-        is_cut[spaces[_STARTS_VISIBLE[data[spaces + 1]]]] = is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = self._cuts(data, offsets)
         pieces = cut_bytes(data, cuts, pa.large_string()).dictionary_encode()
-        ids, ends = utf8_bytes(self._encoded(pieces.dictionary.to_pylist()).take(pieces.indices))
-        return cut_bytes(ids, ends[np.searchsorted(cuts, offsets)], pa.large_binary())
+        spelled = pieces.dictionary.to_numpy(zero_copy_only=False)
+        for normalize in self._normalizers:
+            spelled = map(normalize, spelled)
+        words = pa.array(map(self._word_pattern.findall, spelled), pa.list_(pa.string()))
+        distinct = words.flatten().dictionary_encode()
+        by_word = self._merged(distinct.dictionary).take(distinct.indices)
+        added = self._added_ids.take(pc.index_in(pieces.dictionary, self._added_tokens))
+        by_piece = pc.coalesce(added, _joined(by_word, words.offsets.to_numpy()))
+        return _joined(by_piece.take(pieces.indices), np.searchsorted(cuts, offsets))
 
     def decode(self, packed: pa.Array) -> pa.Array:
         """The text of each run of packed ids."""
@@ -87,49 +92,34 @@ class Tokenizer:
         joined = pc.binary_join(runs, self._separator).to_pylist()
         return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
-    def _encoded(self, pieces: list[str]) -> pa.Array:
-        if not 0 < len(self._piece_ids) + len(self._word_ids) < _REMEMBERED:
-            self._piece_ids = {}
-            self._word_ids = {token: token.to_bytes(4, "little") for token in self._added.values()}
-        packed, word_ids = list(map(self._piece_ids.get, pieces)), self._word_ids
-        unknown = {at: self._words(pieces[at]) for at, ids in enumerate(packed) if ids is None}
-        new = list(set(chain.from_iterable(unknown.values())).difference(word_ids))
-        word_ids.update(zip(new, self._merged([word.encode() for word in new])))
-        for at, words in unknown.items():
-            packed[at] = self._piece_ids[pieces[at]] = b"".join(map(word_ids.get, words))
-        return pa.array(packed, pa.large_binary())
-
-    def _words(self, text: str) -> list[str | int]:
-        """The normalized words of a text, with the id of each added token in its place."""
-        words = []
-        for at, part in enumerate(self._added_pattern.split(text)):
-            if at % 2:
-                words.append(self._added[part])
-                continue
-            for normalize in self._normalizers:
-                part = normalize(part)
-            words += self._word_pattern.findall(part)
-        return words
-
-    def _merged(self, words: Sequence[bytes]) -> list[bytes]:
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where the texts fall into pieces. Each added token is a piece of its own."""
+        is_cut = np.zeros(len(data) + 1, bool)
+        spaces = np.flatnonzero(data[:-1] == 0x20)
+        is_cut[spaces[_STARTS_VISIBLE[data[spaces + 1]]]] = True
+        searches = (self._added_pattern.finditer(data, *ends) for ends in pairwise(offsets))
+        added = np.array([token.span() for found in searches for token in found], int)
+        # A space before an added token starts no word; it ends the text before it.
+        is_cut[added.ravel()[::2] - 1] = False
+        is_cut[added] = is_cut[offsets] = True
+        return np.flatnonzero(is_cut)
+
+    def _merged(self, words: pa.Array) -> pa.Array:
         """The packed ids of each word. Words whose trees have one size are merged together."""
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
-        depths = np.frexp(lengths)[1]
-        packed = [b""] * len(words)
-        for depth in np.unique(depths[lengths > 0]).tolist():
-            chosen = np.flatnonzero(depths == depth).tolist()
-            data = np.frombuffer(b"".join([words[i] for i in chosen]), np.uint8)
-            symbols, last = self._inner_ids[data], np.cumsum(lengths[chosen]) - 1
+        depths = np.frexp(pc.binary_length(words).to_numpy())[1]
+        groups = [pa.array([], _PACKED)]
+        for depth in np.unique(depths).tolist():
+            data, offsets = utf8_bytes(words.filter(depths == depth))
+            symbols, last = self._inner_ids[data], offsets[1:] - 1
             symbols[last] = self._final_ids[data[last]]
-            rows = np.full((len(chosen), 1 << depth), EMPTY)
-            rows[np.arange(1 << depth) < lengths[chosen, None]] = symbols
+            rows = np.full((len(last), 1 << depth), EMPTY)
+            rows[np.arange(1 << depth) < np.diff(offsets)[:, None]] = symbols
 
             rows = self._merges.merge(rows)
-            left = rows != EMPTY
-            ids, ends = rows[left].astype(_ID).tobytes(), left.sum(axis=1).cumsum() * _ID.itemsize
-            for i, (start, end) in zip(chosen, pairwise([0, *ends.tolist()])):
-                packed[i] = ids[start:end]
-        return packed
+            is_token = rows != EMPTY
+            ends = np.append(0, is_token.sum(axis=1).cumsum() * _ID.itemsize)
+            groups.append(cut_bytes(rows[is_token].astype(_ID), ends, _PACKED))
+        return pa.concat_arrays(groups).take(depths.argsort(kind="stable").argsort())
 
 
 def encode_texts(
@@ -159,6 +149,12 @@ def decode_tokens(df: DataFrame, tokenizer: Tokenizer, token_ids: str = "token_i
     return with_computed(df, lambda ids: [tokenizer.decode(ids)], "decoded string", packed)
 
 
+def _joined(packed: pa.Array, offsets: np.ndarray) -> pa.Array:
+    """Join the runs of values that start and end at ``offsets``, without copying them."""
+    data, ends = utf8_bytes(packed)
+    return cut_bytes(data, ends[offsets], _PACKED)
+
+
 def _byte_alphabet() -> list[str]:
     """The character that spells each byte: itself if visible, else the next from U+0100 on."""
     spare = map(chr, range(256, 512))
@@ -176,7 +172,7 @@ def _normalizers(steps: list[dict], word_pattern: str) -> Iterator[Callable[[str
                 yield partial(unicodedata.normalize, form)
             case {"type": "Lowercase"}:
                 # Tokenizers lower each letter by itself, without the rule for a final sigma.
-                yield lambda text: text.replace("Σ", "σ").lower()
+                yield from (methodcaller("replace", "Σ", "σ"), str.lower)
             case {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}:
                 if word_pattern != _BARE_WORDS:
                     raise ValueError("white space can only be collapsed where words drop it")

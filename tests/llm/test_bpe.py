@@ -12,7 +12,6 @@ import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from immolake.llm import bpe
 from immolake.llm.bpe import Tokenizer, decode_tokens, encode_texts
 from immolake.llm.merge_trees import EMPTY, MergeTable
 from tests.llm import prose
@@ -58,8 +57,7 @@ def test_awkward_texts_match_the_library(both, texts):
     assert list(found) == [expected(library, text)[::2] for text in texts]
 
 
-def test_whole_texts_match_the_library_although_tasks_forget(both, documents, monkeypatch):
-    monkeypatch.setattr(bpe, "_REMEMBERED", 10)
+def test_whole_texts_match_the_library(both, documents):
     ours, library = both
     texts = [None, "", "Same", "Same", "ab" * 5000, *[prose.text(Random(0), 90_000)] * 4, "end"]
     found = encode_texts(documents(enumerate(texts)), ours, decode=True).drop("text").collect()
