@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +17,8 @@ from immolake.functions.columns import ColumnOrName, as_column, quoted
 _SLICE_BYTES = 1 << 20
 _ROW_BYTES = 256
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def or_empty(text: ColumnOrName) -> Column:
     """The text with null read as empty."""
@@ -62,10 +64,17 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, hand Python a few slices at a time instead of 64 MB."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 4 * _SLICE_BYTES)
+
+
 def map_texts(
     df: DataFrame, compute: Callable[[pa.RecordBatch], Sequence], schema: str, text: str = "text"
 ) -> DataFrame:
     """Turn each bounded slice of rows into the columns of ``schema``, with any number of rows."""
+    _limit_batches(df.sparkSession)
     fields = arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,6 +90,7 @@ def computed(compute: Callable[..., Sequence], schema: str, *inputs: ColumnOrNam
 
     The first input is the text. ``compute`` gets one array per input and returns one per field.
     """
+    _limit_batches(SparkSession.active())
     fields = arrow_schema(schema)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
