@@ -224,8 +224,9 @@ def _verified(pairs: DataFrame, suspects: DataFrame, similarity: Similarity) ->
             linked.append(100 * shared >= percent * (len(one) + len(other) - shared))
         return batch.select(["one", "other"]).filter(linked).columns
 
-    texts = suspects.select("node", "text")
-    pairs = materialize(pairs)
-    pairs = lookup(pairs, texts.toDF("other", "other_text"), ["other"], "inner", spread_by="one")
-    pairs = lookup(pairs, texts.toDF("one", "text"), ["one"], "inner", spread_by="other")
-    return materialize(map_texts(pairs, confirm, "one long, other long"))
+    rows = pairs = materialize(pairs)
+    for end, far_end, name in (("other", "one", "other_text"), ("one", "other", "text")):
+        texts = suspects.select("node", "text").toDF(end, name)
+        needed = lookup(texts, pairs.select(end).distinct(), [end], "left_semi")
+        rows = lookup(rows, needed, [end], "inner", spread_by=far_end)
+    return materialize(map_texts(rows, confirm, "one long, other long"))
