@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from immolake.llm.frames import map_texts, or_empty, restore, set_aside
 from immolake.llm.superminhash import band_keys, exact_shingles, hashed_shingles, signatures
 from immolake.llm.union_find import union_find
-from immolake.operators.joins import lookup
+from immolake.operators.joins import measured_lookup
 from immolake.sources.scratch import materialize, materialize_alone
 
 # In a larger bucket, counting shingles is cheaper than verifying the pairs that it rules out.
@@ -71,7 +71,8 @@ def _digest(text: str) -> Column:
 
 def _attach(docs: DataFrame, groups: Callable[[], DataFrame], key: str, text: str) -> DataFrame:
     rows = set_aside(docs, id=key, digest=_digest(text))
-    rows = lookup(rows, materialize_alone(docs.sparkSession, groups), ["digest"], spread_by="id")
+    found = materialize_alone(docs.sparkSession, groups)
+    rows = measured_lookup(rows, found, ["digest"], spread_by="id")
     component = F.coalesce("first_id", "id")
     return rows.withColumns({"component_id": component, "kept": component.eqNullSafe(F.col("id"))})
 
@@ -90,10 +91,10 @@ def _groups(docs: DataFrame, similarity: Similarity, key: str, text: str) -> Dat
     if not missed.isEmpty():
         roots = union_find(missed.union(roots.select("root", "node")))
 
-    nodes = materialize(lookup(nodes.drop("buckets"), roots, ["node"]))
+    nodes = materialize(measured_lookup(nodes.drop("buckets"), roots, ["node"]))
     firsts = nodes.dropna(subset="root").groupBy("root").agg(F.min("id").alias("first_id"))
     nodes = nodes.withColumns({"linked": F.isnotnull("root"), "root": F.coalesce("root", "node")})
-    return lookup(nodes, materialize(firsts), ["root"], spread_by="node").selectExpr(
+    return measured_lookup(nodes, materialize(firsts), ["root"], spread_by="node").selectExpr(
         "digest",
         "size",
         "if(size > 0, nvl(first_id, id), NULL) AS first_id",
@@ -126,14 +127,14 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     entries = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").count().filter("count > 1")
     shared = materialize(shared.selectExpr("bucket", f"count > {_CROWDED} AS crowded"))
-    return lookup(entries, shared, ["bucket"], "inner", spread_by="node")
+    return measured_lookup(entries, shared, ["bucket"], "inner", spread_by="node")
 
 
 def _texts_of(members: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """One copy of the text of each node that shares a bucket."""
     wanted = members.groupBy("node").agg(F.max("crowded").alias("crowded"))
-    wanted = materialize(lookup(nodes.select("node", "id", "digest"), wanted, ["node"], "inner"))
-    found = lookup(texts, wanted, ["id"], "inner", null_safe=True)
+    wanted = measured_lookup(nodes.select("node", "id", "digest"), wanted, ["node"], "inner")
+    found = measured_lookup(texts, materialize(wanted), ["id"], "inner", null_safe=True)
     found = found.filter(_digest("text") == F.col("digest"))
     return found.select("node", "crowded", "text").distinct()
 
@@ -155,7 +156,7 @@ def _uncrowded(members: DataFrame, suspects: DataFrame, similarity: Similarity)
     shared = materialize(shingles.groupBy("bucket").count().filter("count > 1"))
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
     return (
-        lookup(shingles, shared, ["bucket"], "inner", spread_by="node")
+        measured_lookup(shingles, shared, ["bucket"], "inner", spread_by="node")
         .select(*shingles.columns, F.row_number().over(commonest_first).alias("overlap"))
         .filter(f"100L * overlap >= {percent} * size")
         .union(members.filter("NOT crowded").select(*shingles.columns, "size"))
@@ -170,7 +171,7 @@ def _leader_pairs(members: DataFrame) -> DataFrame:
     leader = F.min(F.struct("private", "size", "node", "reach")).alias("leader")
     leaders = materialize(members.groupBy("bucket").agg(leader))
     return (
-        lookup(members, leaders, ["bucket"], "inner", spread_by="node")
+        measured_lookup(members, leaders, ["bucket"], "inner", spread_by="node")
         .filter("node != leader.node AND size <= leader.reach AND leader.size <= reach")
         .groupBy(F.col("leader.node").alias("one"), F.col("node").alias("other"))
         .count()
@@ -185,24 +186,26 @@ def _unsettled_pairs(members: DataFrame, roots: DataFrame) -> DataFrame:
     The members of a bucket that have one root form a *cell*. Cells are matched before members
     are, so a bucket of one group costs one row.
     """
-    members = lookup(members, roots, ["node"]).withColumn("root", F.coalesce("root", "node"))
+    members = measured_lookup(members, roots, ["node"])
+    members = members.withColumn("root", F.coalesce("root", "node"))
     members, cell = materialize(members), ["bucket", "root"]
     cells = members.groupBy(cell).agg(
         F.expr("struct(count(*) AS count, root, min(size) AS size, max(reach) AS reach) AS small")
     )
     cells = materialize(cells.drop("root"))
+    others = cells.toDF("bucket", "large")
     matches = materialize(
-        lookup(cells, cells.toDF("bucket", "large"), ["bucket"], "inner", spread_by="small.root")
+        measured_lookup(cells, others, ["bucket"], "inner", spread_by="small.root")
         .filter("small < large AND small.size <= large.reach AND large.size <= small.reach")
         .selectExpr("bucket", "small.root AS root", "large")
     )
     halves = materialize(
-        lookup(members, matches, cell, "inner", spread_by="node")
+        measured_lookup(members, matches, cell, "inner", spread_by="node")
         .filter("size <= large.reach AND large.size <= reach")
         .selectExpr("bucket", "large.root AS root", "struct(node, size, reach) AS partner")
     )
     return (
-        lookup(members, halves, cell, "inner", spread_by="node")
+        measured_lookup(members, halves, cell, "inner", spread_by="node")
         .filter("size <= partner.reach AND partner.size <= reach")
         .selectExpr("least(node, partner.node) AS one", "greatest(node, partner.node) AS other")
         .distinct()
@@ -227,6 +230,6 @@ def _verified(pairs: DataFrame, suspects: DataFrame, similarity: Similarity) ->
     rows = pairs = materialize(pairs)
     for end, far_end, name in (("other", "one", "other_text"), ("one", "other", "text")):
         texts = suspects.select("node", "text").toDF(end, name)
-        needed = lookup(texts, pairs.select(end).distinct(), [end], "left_semi")
-        rows = lookup(rows, needed, [end], "inner", spread_by=far_end)
+        needed = measured_lookup(texts, pairs.select(end).distinct(), [end], "left_semi")
+        rows = measured_lookup(rows, needed, [end], "inner", spread_by=far_end)
     return materialize(map_texts(rows, confirm, "one long, other long"))

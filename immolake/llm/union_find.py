@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from immolake.operators.components import connected_components
-from immolake.operators.joins import lookup
+from immolake.operators.joins import measured_lookup
 from immolake.sources.scratch import materialize
 
 
@@ -26,9 +26,10 @@ def union_find(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
         return forests
 
     trees = materialize(forests.groupBy("node").agg(F.min("root").alias("tree")))
-    bridges = lookup(forests, trees, ["node"]).filter("root != tree").select("root", "tree")
-    joined = connected_components(bridges.distinct()).toDF("tree", "root")
-    rooted = lookup(trees, joined, ["tree"], spread_by="node")
+    bridges = measured_lookup(forests, trees, ["node"]).filter("root != tree")
+    bridges = bridges.select("root", "tree").distinct()
+    joined = connected_components(bridges, measured_lookup).toDF("tree", "root")
+    rooted = measured_lookup(trees, joined, ["tree"], spread_by="node")
     return materialize(rooted.selectExpr("node", "nvl(root, tree) AS root"))
 
 

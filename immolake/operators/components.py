@@ -5,7 +5,8 @@ That shrinks any graph by a constant factor on average, so a chain of n nodes ta
 steps, and a finished component costs nothing more.
 """
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,20 +15,24 @@ from immolake.operators.joins import lookup
 from immolake.sources.scratch import discard, materialize
 from immolake.sources.sizing import sized
 
+Join = Callable[..., DataFrame]
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, join: Join = lookup) -> DataFrame:
     """Label each ``node`` of a two-column table of undirected edges with its ``component``.
 
     The label is one of the component's nodes. Every step is stored, which keeps plans short and
-    limits what a lost executor makes Spark repeat. Only the result stays on storage.
+    limits what a lost executor makes Spark repeat. Only the result stays on storage. ``join`` is
+    ``lookup`` or ``measured_lookup``.
     """
     edges = materialize(edges.toDF("one", "other"))
     merges = []
     while not (merges and edges.isEmpty()):
         # Using each order twice collapses a hub and all its leaves in two steps.
         merges.append(materialize(_leaders(edges, seed=len(merges) // 2)))
-        edges = _contract(edges, merges[-1])
-    components = materialize(reduce(_follow, reversed(merges)).toDF("node", "component"))
+        edges = _contract(edges, merges[-1], join)
+    last_leaders = reduce(partial(_follow, join=join), reversed(merges))
+    components = materialize(last_leaders.toDF("node", "component"))
     discard(edges, *merges)
     return components
 
@@ -41,11 +46,11 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.expr("min(first_end).id AS leader"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, leaders: DataFrame, join: Join) -> DataFrame:
     """Replace the stored edges by those that remain between their ends' leaders."""
 
     def lead(rows: DataFrame, end: str, far_end: str) -> DataFrame:
-        return lookup(rows, leaders.toDF(end, f"{end}_leader"), [end], "inner", spread_by=far_end)
+        return join(rows, leaders.toDF(end, f"{end}_leader"), [end], "inner", spread_by=far_end)
 
     half_led = sized(lead(edges, "one", "other"))
     contracted = materialize(
@@ -60,7 +65,7 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return contracted
 
 
-def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
+def _follow(later: DataFrame, earlier: DataFrame, join: Join) -> DataFrame:
     """Take the nodes of an earlier step on to where their leaders ended up."""
-    onward = lookup(earlier, later.toDF("leader", "last_leader"), ["leader"], spread_by="node")
+    onward = join(earlier, later.toDF("leader", "last_leader"), ["leader"], spread_by="node")
     return onward.selectExpr("node", "coalesce(last_leader, leader) AS leader")

@@ -9,11 +9,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from immolake.llm import near_duplicates
 from immolake.llm.near_duplicates import drop_near_duplicates, mark_near_duplicates
 from immolake.llm.superminhash import exact_shingles, hashed_shingles, signatures
 from immolake.llm.union_find import union_find
+from immolake.session import temporary_settings
+from immolake.sources.sizing import SMALL_TABLE_SETTING
 from tests.compare import assert_same_rows
 from tests.llm import prose
 
@@ -146,3 +149,22 @@ def test_hot_groups_and_passages_cost_about_one_comparison_per_text(documents, m
 
     assert sorted(row.doc_id for row in kept.collect()) == [0, *range(1000, 1500)]
     assert sum(compared) < 1000
+
+
+def test_near_copies_that_are_small_only_on_storage_are_not_broadcast(
+    spark, documents, monkeypatch
+):
+    limit, broadcast, sent = 200_000, F.broadcast, []
+    original = prose.text(Random(4), 30) + " " * 5000
+    docs = documents((n, f"{original}copy{n}") for n in range(300))
+
+    def measuring(table):
+        sent.append(table.toArrow().nbytes)
+        return broadcast(table)
+
+    monkeypatch.setattr(F, "broadcast", measuring)
+    with temporary_settings(spark, {SMALL_TABLE_SETTING: str(limit)}):
+        found = mark_near_duplicates(docs).select("doc_id", "component_id").collect()
+
+    assert_same_rows(found, [(n, 0) for n in range(300)])
+    assert 0 < max(sent) <= 2 * limit

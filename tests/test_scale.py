@@ -8,7 +8,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from immolake.operators import dedup, impute, profile
-from immolake.operators.joins import lookup, stored_position
+from immolake.operators.joins import lookup, measured_lookup, stored_position
 from immolake.operators.ordering import fill_forward, fill_gaps
 from immolake.operators.quantiles import exact_quantiles, pooled_quantiles
 from immolake.plans.cleaning import queries as cleaning
@@ -131,6 +131,17 @@ def test_a_table_is_broadcast_up_to_the_limit_only(spark, table, skewed, as_if_l
             assert ("Broadcast" in plan_of(lookup(skewed, names, ["key"]))) == is_broadcast
 
 
+@pytest.mark.parametrize("rows, width, is_broadcast", [(3, 10, True), (3000, 10_000, False)])
+def test_a_measured_table_is_broadcast_by_its_size_in_memory(
+    table, plan_of, rows, width, is_broadcast
+):
+    texts = table("key bigint, text string", [(key, "x" * width) for key in range(rows)])
+    nested = texts.selectExpr("key", "struct(text) AS value")
+    joined = measured_lookup(texts.select("key"), nested, ["key"], "inner")
+    assert stored_bytes(texts) < 100_000
+    assert ("Broadcast" in plan_of(joined)) == is_broadcast and joined.count() == rows
+
+
 @pytest.mark.parametrize(
     "query",
     [
