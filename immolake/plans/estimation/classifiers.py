@@ -12,7 +12,7 @@ from immolake.plans.cleaning.steps import standardize
 from immolake.plans.estimation.folds import FOLDS, listing_fold
 from immolake.schema import NUMERIC_COLUMNS, ROOM_COLUMNS
 from immolake.sources.scratch import discard, materialize
-from immolake.sources.sizing import sized, spread
+from immolake.sources.sizing import is_small, sized, spread
 
 _HASHED_TERMS = 2**20
 _SMOOTHING = 0.2
@@ -21,6 +21,9 @@ _SMOOTHING = 0.2
 # A word that all labels use then costs little, while one that marks a rare label still names it.
 _OWN_COUNT_SHARE = 0.02
 
+# A task holds a sum for every label of every row that it scores, so more rows need more tasks.
+_ROWS_PER_TASK = 100_000
+
 
 def _with_terms(listings: DataFrame, other_label: str) -> DataFrame:
     """Add ``terms``: hashes of the title's words and word pairs, and of numbers in coarse bands."""
@@ -55,10 +58,12 @@ def class_probabilities(raw: DataFrame, target: str, label: Column, *kept: Colum
             "row_id", label.alias("label"), *kept, listing_fold(), "terms"
         )
     )
-    terms = examples.select("row_id", "label", "fold", F.explode("terms").alias("term"))
-    model = _weights(examples.dropna(subset="label"), terms.dropna(subset="label"))
+    labelled = examples.dropna(subset="label")
+    model = _weights(labelled, _each_term(labelled, "label"))
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, examples.count() // _ROWS_PER_TASK + 1)
     scores = (
-        lookup(terms.drop("label"), model, ["fold", "term"], "inner", spread_by="row_id")
+        _weighted_terms(examples, model, tasks)
         .groupBy("row_id", "label")
         .agg(F.expr("ln(max(prior)) + double(sum(weight)) AS score"))
         .groupBy("row_id")
@@ -67,7 +72,26 @@ def class_probabilities(raw: DataFrame, target: str, label: Column, *kept: Colum
     )
     shares = "transform(odds, own -> own / aggregate(odds, 0D, (total, next) -> total + next))"
     found = scores.selectExpr("row_id", f"map_from_arrays(ranked.label, {shares}) AS probabilities")
-    return examples.drop("fold", "terms").join(found, "row_id", "left")
+    return examples.drop("fold", "terms").repartition(tasks, "row_id").join(found, "row_id", "left")
+
+
+def _each_term(examples: DataFrame, column: str) -> DataFrame:
+    return examples.select(column, "fold", F.explode("terms").alias("term"))
+
+
+def _weighted_terms(examples: DataFrame, model: DataFrame, tasks: int) -> DataFrame:
+    """The model's entries for each term of each row, dealt to so many ``tasks`` by ``row_id``.
+
+    A broadcast model leaves rows where they are, so they can be dealt before they multiply.
+    """
+
+    def weigh(rows: DataFrame) -> DataFrame:
+        terms = _each_term(rows, "row_id")
+        return lookup(terms, model, ["fold", "term"], "inner", spread_by="row_id")
+
+    if is_small(model):
+        return weigh(examples.repartition(tasks, "row_id"))
+    return weigh(examples).repartition(tasks, "row_id")
 
 
 def _counts_outside_fold(rows: DataFrame, keys: list[str], name: str) -> DataFrame:

@@ -1,14 +1,16 @@
 """Sketches against their error bounds, iterations against brute force, models on held-out rows."""
 
 import math
+import re
 import statistics
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from immolake.plans.duckdb_terms import KEYWORD_TYPE, LISTINGS, each, normalized, typed
-from immolake.plans.estimation import queries
+from immolake.plans.estimation import classifiers, queries
 from immolake.session import temporary_settings
 from tests import brute_force
 from tests.compare import assert_same_rows, fetch
@@ -149,6 +151,26 @@ def test_hundreds_of_property_types_can_all_be_learned(spark, folder_of):
     assert len(found) == 8000 and all(row.predicted == row.label for row in found)
 
 
+@pytest.mark.parametrize("query", [queries.learned_property_type, queries.learned_transaction])
+def test_a_task_scores_a_bounded_share_of_the_rows(
+    spark, folder_of, any_size, monkeypatch, capsys, query
+):
+    monkeypatch.setattr(classifiers, "_ROWS_PER_TASK", 100, raising=False)
+    kinds = [
+        {"type_bien": "villa", "transaction": "vente", "titre": "Villa à vendre"},
+        {"type_bien": "bureau", "transaction": "location", "titre": "Bureau à louer"},
+    ]
+    rows = [{**kinds[n % 2], "row_id": n} for n in range(3000)]
+
+    scored = query(spark, folder_of(stg_annonces=rows))
+    scored.explain()
+    found = scored.withColumn("task", F.spark_partition_id()).collect()
+
+    assert len(found) == 3000 and all(row.predicted == row.label for row in found)
+    assert max(Counter(row.task for row in found).values()) < 150
+    assert not re.findall(r"hashpartitioning\(row_id.*ENSURE_REQUIREMENTS", capsys.readouterr().out)
+
+
 def test_fair_prices_beat_the_median_price(spark, larger_data_dir):
     rows = queries.learned_fair_price(spark, larger_data_dir).collect()
     groups = sorted_prices(rows, "transaction")
