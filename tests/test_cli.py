@@ -1,5 +1,7 @@
 """The command line, as a scheduler would call it."""
 
+import logging
+
 import pytest
 
 from immolake.cli import main
@@ -11,6 +13,15 @@ from tests import worked_example
 from tests.compare import csv_rows
 
 
+@pytest.fixture(autouse=True)
+def restore_log_level():
+    """``main`` turns on progress messages for the whole process, which later tests would see."""
+    logger = logging.getLogger("immolake")
+    level = logger.level
+    yield
+    logger.setLevel(level)
+
+
 @pytest.fixture
 def run(store, capsys):
     def command(*arguments):
